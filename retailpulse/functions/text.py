@@ -10,6 +10,7 @@ import html as _html
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Word tokens: letters/digits joined by - . / or followed by :digits / ,digits; any other
 # non-space character is a token of its own ('$', '(', emoji).
@@ -71,7 +72,7 @@ def strip_tags(c) -> Column:
     return F.regexp_replace(col_of(c), r"(?s)<[^>]*>", "")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _unescape(s: pd.Series) -> pd.Series:
     return s.map(lambda v: _html.unescape(v) if isinstance(v, str) else v)
 

@@ -28,10 +28,12 @@ RAW_COLUMNS = [f.name for f in RAW_COMMENTS.fields]
 def best_row_per_name(raw: DataFrame, cols: list[str]) -> DataFrame:
     """One row per non-null name: the one with the largest score, then largest ups.
 
-    Returned columns are prefixed 'p_' and keyed by p_name.
+    Remaining ties (different rows stored under one name) go to the largest id,
+    then body, so the choice is the same on every run.  Returned columns are
+    prefixed 'p_' and keyed by p_name.
     """
     pick = F.max_by(F.struct(*[F.col(c) for c in cols]),
-                    F.struct(F.col("score"), F.col("ups")))
+                    F.struct(F.col("score"), F.col("ups"), F.col("id"), F.col("body")))
     g = raw.where(F.col("name").isNotNull()).groupBy("name").agg(pick.alias("p"))
     return g.select(F.col("name").alias("p_name"), *[F.col(f"p.{c}").alias(f"p_{c}") for c in cols])
 
@@ -95,7 +97,8 @@ def attach_parent(raw: DataFrame) -> DataFrame:
     so do the parent's.  A post parent or a parent that never landed gives nulls.
     """
     me = raw.where(F.col("id").isNotNull()).groupBy("id").agg(
-        F.max_by(F.col("parent_id"), F.struct(F.col("score"), F.col("ups"))).alias("parent_id"))
+        F.max_by(F.col("parent_id"), F.struct(F.col("score"), F.col("ups"), F.col("name"),
+                                              F.col("parent_id"))).alias("parent_id"))
     parents = best_row_per_name(raw, ["id", "body", "ups"])
     j = with_parent(me, parents, ["id", "body", "ups"])
     return j.select(F.col("id").alias("comment_id"), F.col("parent_id").alias("parent_name"),

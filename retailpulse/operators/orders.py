@@ -186,7 +186,7 @@ def order_flow_clean(flow: DataFrame) -> DataFrame:
         F.col("buy_ratio").alias("buy_ratio"))).alias("w"))
     return best.select(
         "process_datetime", "symbol",
-        F.trim(F.col("w.r.v")).try_cast("int").alias("rank_num"),
+        int_text(F.col("w.r.v")).try_cast("int").alias("rank_num"),
         F.col("w.b.v").alias("buy_order_quantity"), F.col("w.s.v").alias("sell_order_quantity"),
         F.col("w.buy_ratio").alias("buy_ratio"))
 
