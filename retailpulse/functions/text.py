@@ -1,16 +1,11 @@
 """Text column expressions: key cleaning, white space, tokens, HTML.
 
-Everything except entity decoding is a built-in Spark expression.  HTML entity
-decoding needs the full named-entity table, so it is an Arrow-batched pandas UDF
-around the standard library's decoder, applied only to short extracted cells.
+Everything is a built-in Spark expression (no Python per row), so these stay
+inside whole-stage code generation.
 """
 
-import html as _html
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Word tokens: letters/digits joined by - . / or followed by :digits / ,digits; any other
 # non-space character is a token of its own ('$', '(', emoji).
@@ -72,15 +67,50 @@ def strip_tags(c) -> Column:
     return F.regexp_replace(col_of(c), r"(?s)<[^>]*>", "")
 
 
-@F.pandas_udf(T.StringType())
-def _unescape(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: _html.unescape(v) if isinstance(v, str) else v)
+# Named HTML entities decoded by name (the common ones on real pages); other names are
+# left as written.  Numeric entities (&#233; and &#xE9;) are decoded for any code point.
+NAMED_ENTITIES = {
+    "amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\u00a0",
+    "ndash": "\u2013", "mdash": "\u2014", "lsquo": "\u2018", "rsquo": "\u2019",
+    "ldquo": "\u201c", "rdquo": "\u201d", "hellip": "\u2026", "bull": "\u2022",
+    "middot": "\u00b7", "copy": "\u00a9", "reg": "\u00ae", "trade": "\u2122",
+    "euro": "\u20ac", "pound": "\u00a3", "yen": "\u00a5", "cent": "\u00a2", "deg": "\u00b0",
+    "times": "\u00d7", "divide": "\u00f7", "plusmn": "\u00b1", "para": "\u00b6",
+    "sect": "\u00a7", "laquo": "\u00ab", "raquo": "\u00bb", "uarr": "\u2191", "darr": "\u2193",
+}
+_ENTITY_PARTS = r"&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|&[A-Za-z][A-Za-z0-9]{1,31};|[^&]+|&"
+
+
+def _code_point_text(n: Column) -> Column:
+    """The character with code point n (U+FFFD for invalid values), via UTF-16 bytes."""
+    valid = (n > 0) & (n <= 0x10FFFF) & ~((n >= 0xD800) & (n <= 0xDFFF))
+    bmp = F.lpad(F.hex(n), 4, "0")
+    m = n - 0x10000
+    hi = F.hex(F.lit(0xD800) + F.floor(m / 1024).cast("int"))
+    lo = F.hex(F.lit(0xDC00) + F.pmod(m, F.lit(1024)))
+    units = F.when(n <= 0xFFFF, bmp).otherwise(F.concat(hi, lo))
+    return F.when(valid, F.decode(F.unhex(units), "UTF-16BE")).otherwise(F.lit("\ufffd"))
 
 
 def decode_entities(c) -> Column:
-    """HTML entities (&amp;, &#39;, &nbsp;, ...) decoded; text without '&' is passed through."""
+    """HTML entities decoded inside the JVM: numeric ones and the common named ones.
+
+    The text is cut into entity and non-entity pieces; each entity piece is
+    replaced by its character and the pieces joined again.  Text without '&' is
+    passed through untouched.
+    """
     x = col_of(c)
-    return F.when(x.contains("&"), _unescape(x)).otherwise(x)
+    names = F.create_map(*[v for k, ch in NAMED_ENTITIES.items() for v in (F.lit(k), F.lit(ch))])
+    parts = F.regexp_extract_all(x, F.lit(_ENTITY_PARTS), 0)
+
+    def piece(p):
+        dec = F.when(p.rlike(r"^&#[0-9]+;$"), F.regexp_extract(p, r"([0-9]+)", 1).try_cast("int"))
+        hexa = F.when(p.rlike(r"^&#[xX]"), F.conv(F.regexp_extract(p, r"^&#[xX]([0-9a-fA-F]+)", 1), 16, 10)
+                      .try_cast("int"))
+        num = F.coalesce(dec, hexa)
+        named = F.when(p.rlike(r"^&[A-Za-z]"), F.try_element_at(names, F.regexp_extract(p, r"^&([A-Za-z0-9]+);$", 1)))
+        return F.coalesce(F.when(num.isNotNull(), _code_point_text(num)), named, p)
+    return F.when(x.contains("&"), F.array_join(F.transform(parts, piece), "")).otherwise(x)
 
 
 def json_string_array(c) -> Column:

@@ -40,15 +40,21 @@ CONTEXT_RULES = [("RH", "restoration hardware", True), ("RH", "$", False), ("RH"
 NOUN_TAGS = ["NN", "NNS", "NNP", "NNPS"]
 
 
-def comment_rows(raw: DataFrame, parents_raw: DataFrame | None = None) -> DataFrame:
-    """Comment rows ready for extraction: one per distinct raw row with name and body.
-
-    Adds row_key (a hash of the whole row, to tell apart re-fetched rows of one
-    id), the context text, and created (stored wall time).  Parents are looked up
-    in parents_raw (default: raw itself), e.g. the landed store for a stream batch.
+def comment_rows(raw: DataFrame, parents_raw: DataFrame | None = None, dedup: bool = True) -> DataFrame:
+    """Comment rows ready for extraction: raw rows with name and body.
+
+    Adds row_key (a 64-bit hash of the whole row; together with comment_id it
+    tells apart re-fetched rows of one id), the context text, and created
+    (stored wall time).  With dedup=True exact repeated rows are dropped here;
+    candidate-level callers pass dedup=False and drop repeats on the far smaller
+    candidate rows instead, avoiding a shuffle of every comment body.  Parents are
+    looked up in parents_raw (default: raw itself), e.g. the landed store for a
+    stream batch.
     """
-    rows = raw.where(F.col("name").isNotNull() & F.col("body").isNotNull()).dropDuplicates()
-    rows = rows.withColumn("row_key", F.xxhash64(*[F.col(c) for c in RAW_COLUMNS]))
+    rows = raw.where(F.col("name").isNotNull() & F.col("body").isNotNull())
+    if dedup:
+        rows = rows.dropDuplicates()
+    rows = rows.withColumn("row_key", row_key())
     src = raw if parents_raw is None else parents_raw
     parents = best_row_per_name(src.where(F.col("body").isNotNull()), ["body"])
     j = with_parent(rows, parents, ["body"])
@@ -57,6 +63,11 @@ def comment_rows(raw: DataFrame, parents_raw: DataFrame | None = None) -> DataFr
                     comment_time("created_utc").alias("created"), context.alias("context"))
 
 
+def row_key() -> Column:
+    """64-bit hash of a whole raw comment row (NULLs included)."""
+    return F.xxhash64(*[F.col(c) for c in RAW_COLUMNS])
+
+
 def _rule_symbols(rules) -> list[str]:
     return sorted({r[0] for r in rules})
 
@@ -109,7 +120,8 @@ def candidate_rows(raw: DataFrame, universe: DataFrame, rules=CONTEXT_RULES,
 
     token_filter, when given, runs on the token rows before matching (the noun gate).
     """
-    rows = comment_rows(raw, parents_raw).withColumn("rule_ok", _rule_allowed(F.col("context"), rules))
+    rows = comment_rows(raw, parents_raw, dedup=False).withColumn(
+        "rule_ok", _rule_allowed(F.col("context"), rules))
     t = token_rows(rows)
     if token_filter is not None:
         t = token_filter(t)
@@ -118,6 +130,8 @@ def candidate_rows(raw: DataFrame, universe: DataFrame, rules=CONTEXT_RULES,
     m = t.join(u, t["token"] == u["u_symbol"], "inner").drop("u_symbol")
     if ruled:
         m = m.where(~F.col("token").isin(*ruled) | F.array_contains("rule_ok", F.col("token")))
+    # exact repeated rows give identical candidates: keep one per (comment, row, position)
+    m = m.dropDuplicates(["comment_id", "row_key", "pos"])
     return m.withColumnRenamed("token", "ticker").drop("rule_ok")
 
 
@@ -147,7 +161,7 @@ def mentions_from_candidates(cands: DataFrame) -> DataFrame:
     """One row per comment row and distinct ticker."""
     return (cands.select("row_key", "comment_id", "ticker", F.col("created").alias("created_utc"),
                          "comment_author")
-                 .dropDuplicates(["row_key", "ticker"]).drop("row_key"))
+                 .dropDuplicates(["comment_id", "row_key", "ticker"]).drop("row_key"))
 
 
 def comment_mentions(raw: DataFrame, universe: DataFrame, rules=CONTEXT_RULES) -> DataFrame:
@@ -157,14 +171,18 @@ def comment_mentions(raw: DataFrame, universe: DataFrame, rules=CONTEXT_RULES) -
 
 
 def mention_records(raw: DataFrame, universe: DataFrame, parents_raw: DataFrame | None = None) -> DataFrame:
-    """Stored mention rows: the 18-field comment record plus ticker, one per comment row and ticker."""
-    cands = candidate_rows(raw, universe, parents_raw=parents_raw)
-    pairs = cands.select("row_key", "ticker").distinct()
-    deduped = raw.where(F.col("name").isNotNull() & F.col("body").isNotNull()).dropDuplicates()
-    deduped = deduped.withColumn("row_key", F.xxhash64(*[F.col(c) for c in RAW_COLUMNS]))
-    records = normalize_comments(deduped, keep=["row_key"],
-                                   parents_raw=raw if parents_raw is None else parents_raw)
-    return records.join(pairs, "row_key").drop("row_key")
+    """Stored mention rows: the 18-field comment record plus ticker, one per comment row and ticker.
+
+    Only rows that mention a ticker are deduplicated and normalized.
+    """
+    pairs = candidate_rows(raw, universe, parents_raw=parents_raw).select(
+        "comment_id", "row_key", "ticker").distinct()
+    keyed = raw.where(F.col("name").isNotNull() & F.col("body").isNotNull()).withColumn("row_key", row_key())
+    hit = keyed.join(pairs.select(F.col("comment_id").alias("id"), "row_key").distinct(),
+                     ["id", "row_key"], "left_semi").dropDuplicates()
+    records = normalize_comments(hit, keep=["row_key"],
+                                 parents_raw=raw if parents_raw is None else parents_raw)
+    return records.join(pairs, ["comment_id", "row_key"]).drop("row_key")
 
 
 def counts_from_candidates(cands: DataFrame) -> DataFrame:
@@ -362,7 +380,7 @@ def custom_tagger_mentions(raw: DataFrame, universe: DataFrame, tagger_factory,
     m = m.withColumnRenamed("token", "ticker").withColumn("action", action_of())
     return (m.select("row_key", "comment_id", "ticker", F.col("created").alias("created_utc"),
                      "comment_author", "action")
-             .dropDuplicates(["row_key", "ticker"]).drop("row_key"))
+             .dropDuplicates(["comment_id", "row_key", "ticker"]).drop("row_key"))
 
 
 # ---------------------------------------------------------------- sentiment

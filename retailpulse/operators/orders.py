@@ -1,9 +1,9 @@
 """Broker top-orders: saved pages to typed rows, loading, cleaning and chart alignment.
 
 Pages are parsed with built-in regular expressions (the top-orders table is a
-flat table of eight cells per row), so the whole parse runs inside the JVM; only
-HTML entity decoding of short cell texts goes through an Arrow-batched UDF.
-One page is one row, so parsing is a narrow map with no shuffle.
+flat table of eight cells per row) and entities are decoded with built-in array
+functions, so the whole parse runs inside the JVM.  One page is one row, so
+parsing is a narrow map with no shuffle.
 """
 
 from pyspark.sql import DataFrame, Window
