@@ -85,9 +85,15 @@ def run_alert_job(spark: SparkSession, mentions_path: str, portfolio_path: str,
                            read_path(spark, portfolio_path, "portfolio"),
                            read_path(spark, ledger_path, "alert_ledger"),
                            read_path(spark, analysts_path, "analysts"), day, as_of)
-    out = out.persist()
+    if out.limit(1).count() == 0:
+        return out
+    run = folder_stamp(as_of)
     tagged = (out.withColumn("alert_day", out["alert_datetime"].cast("date"))
-                 .withColumn("run", F.lit(folder_stamp(as_of))))
+                 .withColumn("run", F.lit(run)))
     overwrite_partitions(tagged, outbox_path, ["alert_day", "run"])
-    append_table(A.ledger_rows(out, as_of), ledger_path)
-    return out
+    # what was emitted, read back: the ledger records exactly the outbox rows
+    emitted = (spark.read.parquet(outbox_path)
+               .where((F.col("alert_day") == F.lit(parse_day(day))) & (F.col("run") == run))
+               .drop("alert_day", "run"))
+    append_table(A.ledger_rows(emitted, as_of), ledger_path)
+    return emitted
