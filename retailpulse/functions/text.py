@@ -45,13 +45,15 @@ def tokens(text) -> Column:
     """Ordered word tokens of a text, cleaned for ticker matching.
 
     A token holding ':' keeps its piece after the first ':' (up to the next one),
-    outer parentheses are stripped and empty tokens are dropped.
+    outer parentheses are stripped and empty tokens are dropped.  With
+    TOKEN_PATTERN a parenthesis is always a one-character token of its own (word
+    tokens never hold one), so stripping them is dropping '(' and ')' tokens;
+    that avoids a regular expression per token.
     """
     raw = F.regexp_extract_all(col_of(text), F.lit(TOKEN_PATTERN), 0)
     unprefixed = F.transform(
         raw, lambda t: F.when(t.contains(":"), F.split_part(t, F.lit(":"), F.lit(2))).otherwise(t))
-    stripped = F.transform(unprefixed, lambda t: F.regexp_replace(t, r"^[()]+|[()]+$", ""))
-    return F.filter(stripped, lambda t: t != "")
+    return F.filter(unprefixed, lambda t: ~t.isin("", "(", ")"))
 
 
 def html_escape(c) -> Column:

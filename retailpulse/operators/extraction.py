@@ -27,7 +27,7 @@ from retailpulse.functions.text import cut, strip_ws, tokens
 from retailpulse.functions.times import comment_time
 from retailpulse.operators.comments import (BODY_CHARS, RAW_COLUMNS, best_row_per_name,
                                             normalize_comments, with_parent)
-from retailpulse.session import bounded_broadcast
+from retailpulse.session import bounded_broadcast, spread
 
 # Trading intents, in the order they are tried.
 ACTION_KEYWORDS = ["put", "call", "pump", "dump"]
@@ -51,7 +51,7 @@ def comment_rows(raw: DataFrame, parents_raw: DataFrame | None = None, dedup: bo
     looked up in parents_raw (default: raw itself), e.g. the landed store for a
     stream batch.
     """
-    rows = raw.where(F.col("name").isNotNull() & F.col("body").isNotNull())
+    rows = spread(raw.where(F.col("name").isNotNull() & F.col("body").isNotNull()))
     if dedup:
         rows = rows.dropDuplicates()
     rows = rows.withColumn("row_key", row_key())
@@ -88,18 +88,19 @@ def token_rows(rows: DataFrame, with_neighbours: bool = True) -> DataFrame:
     ``transform`` then index that column instead of re-tokenizing per element.
     """
     rows = rows.withColumn("toks", tokens("context"))
-    toks = F.col("toks")
+    if with_neighbours:
+        rows = rows.withColumn("low", F.transform("toks", F.lower))
+    low = F.col("low")
 
     def entry(t, i):
         fields = [i.alias("pos"), t.alias("token")]
         if with_neighbours:
-            fields += [F.lower(F.get(toks, i + 1)).alias("n1"),
-                       F.lower(F.get(toks, i - 1)).alias("m1"),
-                       F.lower(F.get(toks, i - 2)).alias("m2")]
+            fields += [F.get(low, i + 1).alias("n1"), F.get(low, i - 1).alias("m1"),
+                       F.get(low, i - 2).alias("m2")]
         return F.struct(*fields)
     extra = [c for c in ["rule_ok"] if c in rows.columns]
     ex = rows.select("row_key", "comment_id", "comment_author", "created", *extra,
-                     F.explode(F.transform(toks, entry)).alias("t"))
+                     F.explode(F.transform("toks", entry)).alias("t"))
     return ex.select("row_key", "comment_id", "comment_author", "created", *extra, "t.*")
 
 

@@ -13,6 +13,7 @@ from retailpulse.functions.numbers import int_text, num_text
 from retailpulse.functions.text import (absolute_url, clean_key, decode_entities, strip_tags,
                                         strip_ws)
 from retailpulse.functions.times import text_day
+from retailpulse.session import spread
 
 TOP_ORDERS_TABLE_ID = "topOrdersTable"
 # Root of the broker site; news links on the page are site-relative.
@@ -38,8 +39,8 @@ def order_table_rows(pages: DataFrame, table_id: str = TOP_ORDERS_TABLE_ID) -> D
         "html", rf"(?is)<table\b[^>]*\bid\s*=\s*[\"']?{table_id}[\"']?[^>]*>(.*?)</table\s*>", 1)
     body = F.regexp_extract(table, r"(?is)<tbody\b[^>]*>(.*?)</tbody\s*>", 1)
     rows = F.regexp_extract_all(body, F.lit(r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"), 1)
-    exploded = pages.select("page_file", "process_datetime",
-                            F.posexplode(rows).alias("row_pos", "row_html"))
+    exploded = spread(pages).select("page_file", "process_datetime",
+                                    F.posexplode(rows).alias("row_pos", "row_html"))
     cells = F.regexp_extract_all("row_html", F.lit(r"(?is)<td\b[^>]*>(.*?)</td\s*>"), 1)
     return exploded.select("page_file", "process_datetime", F.col("row_pos").cast("int"),
                            cells.alias("cells"))

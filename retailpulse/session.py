@@ -72,3 +72,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin df over the cluster when it arrives in fewer partitions than cores.
+
+    CPU-heavy per-row steps (tokenizing comments, parsing pages) would otherwise
+    run in as many tasks as the input has splits: one task for a table stored as
+    a single row group.  A large table read from many files already has enough
+    partitions and is returned unchanged, so this costs nothing at scale.
+    Round-robin repartitioning sorts locally first, so a retried task sends the
+    same rows to the same partitions.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
