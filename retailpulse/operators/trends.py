@@ -74,8 +74,16 @@ def typed_mentions_daily(daily: DataFrame) -> DataFrame:
         bad_fields.alias("bad_fields"))
 
 
-def _report_rows(daily: DataFrame) -> DataFrame:
-    """Typed daily rows the weekly reports read: valid day and non-null ticker."""
+def _report_rows(daily: DataFrame, first_day: _dt.date | None = None) -> DataFrame:
+    """Typed daily rows the weekly reports read: valid day and non-null ticker.
+
+    first_day, when given, also bounds the stored date text from below.  The text
+    starts with an ISO date, so every row on or after first_day compares >= its
+    ISO text; the bound drops nothing the report needs and reaches the Parquet
+    scan, where row-group statistics skip older data.
+    """
+    if first_day is not None:
+        daily = daily.where(F.col("stock_match_date") >= F.lit(first_day.isoformat()))
     t = typed_mentions_daily(daily)
     return (t.where(F.col("day").isNotNull() & F.col("ticker").isNotNull())
              .select("ticker", "day",
@@ -90,6 +98,11 @@ def _date_lits(days) -> list:
     return [F.lit(parse_day(d)) for d in days]
 
 
+def _prior_start(as_of) -> _dt.date:
+    """First calendar day that can fall in the prior week of as_of."""
+    return (parse_wall(as_of) - _dt.timedelta(days=14)).date()
+
+
 def _tag_mentions_single(rows: DataFrame, as_of, blackout) -> DataFrame:
     """Rows tagged 'current' (day >= T, blackout excluded) or 'prior' (T-7d <= day < T)."""
     a = parse_wall(as_of)
@@ -146,7 +159,7 @@ def weekly_mentions(daily: DataFrame, as_of=DEFAULT_AS_OF, blackout=BLACKOUT_DAY
     One row per (ticker, period) with at least one row; a sum is null when all of
     its values are null.  No stop list or threshold.
     """
-    tagged = _with_row_count(_tag_mentions_single(_report_rows(daily), as_of, blackout))
+    tagged = _with_row_count(_tag_mentions_single(_report_rows(daily, _prior_start(as_of)), as_of, blackout))
     return (tagged.groupBy("ticker", "period")
                   .agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS]))
 
@@ -183,12 +196,14 @@ def weekly_mention_change(daily: DataFrame, as_of=DEFAULT_AS_OF, blackout=BLACKO
     Before any threshold, stop list or top-k.  A change is null when last week's
     sum is missing, null or 0; tickers seen only last week give no row.
     """
-    return _fused_change(_tag_mentions_single(_report_rows(daily), as_of, blackout), ["ticker"])
+    return _fused_change(_tag_mentions_single(_report_rows(daily, _prior_start(as_of)), as_of, blackout),
+                         ["ticker"])
 
 
 def weekly_mention_change_grid(daily: DataFrame, start, end, blackout=BLACKOUT_DAYS) -> DataFrame:
     """weekly_mention_change for every midnight as_of from start to end, keyed by as_of."""
-    return _fused_change(_tag_mentions_grid(_report_rows(daily), start, end, blackout),
+    first = parse_day(start) - _dt.timedelta(days=14)
+    return _fused_change(_tag_mentions_grid(_report_rows(daily, first), start, end, blackout),
                          ["as_of", "ticker"])
 
 
