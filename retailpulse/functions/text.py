@@ -98,8 +98,8 @@ def decode_entities(c) -> Column:
     """HTML entities decoded inside the JVM: numeric ones and the common named ones.
 
     The text is cut into entity and non-entity pieces; each entity piece is
-    replaced by its character and the pieces joined again.  Text without '&' is
-    passed through untouched.
+    replaced by its character and the pieces joined again.  The input expression
+    is referenced once, so callers may pass an expensive expression.
     """
     x = col_of(c)
     names = F.create_map(*[v for k, ch in NAMED_ENTITIES.items() for v in (F.lit(k), F.lit(ch))])
@@ -111,8 +111,10 @@ def decode_entities(c) -> Column:
                       .try_cast("int"))
         num = F.coalesce(dec, hexa)
         named = F.when(p.rlike(r"^&[A-Za-z]"), F.try_element_at(names, F.regexp_extract(p, r"^&([A-Za-z0-9]+);$", 1)))
-        return F.coalesce(F.when(num.isNotNull(), _code_point_text(num)), named, p)
-    return F.when(x.contains("&"), F.array_join(F.transform(parts, piece), "")).otherwise(x)
+        decoded = F.coalesce(F.when(num.isNotNull(), _code_point_text(num)), named, p)
+        # most pieces are plain text: one prefix test, no entity expressions
+        return F.when(p.startswith("&") & (F.length(p) > 1), decoded).otherwise(p)
+    return F.array_join(F.transform(parts, piece), "")
 
 
 def json_string_array(c) -> Column:

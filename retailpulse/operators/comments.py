@@ -144,8 +144,9 @@ def thread_roots(raw: DataFrame, max_rounds: int = 64) -> DataFrame:
     after its tail plus one lap (complete=false).  Each round cuts lineage with a
     reliable checkpoint so a lost executor does not replay earlier rounds.
     """
+    # a name stored under several rows links through its smallest parent id
     links = (raw.where(F.col("name").isNotNull()).groupBy("name")
-                .agg(F.first("parent_id", ignorenulls=True).alias("parent_id")))
+                .agg(F.min("parent_id").alias("parent_id")))
     names = links.select(F.col("name").alias("n"))
     cap = names.count()
     # one link from every name; finished when the target is terminal

@@ -46,25 +46,22 @@ def order_table_rows(pages: DataFrame, table_id: str = TOP_ORDERS_TABLE_ID) -> D
                            cells.alias("cells"))
 
 
-def _text(fragment) -> F.Column:
-    """Entity-decoded, trimmed text content of an HTML fragment."""
-    return strip_ws(decode_entities(strip_tags(fragment)))
+_SPAN = r"(?is)<span\b[^>]*>(.*?)</span\s*>"
 
 
-def _span(cell) -> F.Column:
-    inner = F.regexp_extract(cell, r"(?is)<span\b[^>]*>(.*?)</span\s*>", 1)
-    has = cell.rlike(r"(?is)<span\b[^>]*>.*?</span\s*>")
-    return F.when(has, _text(inner))
+def _clean(c) -> F.Column:
+    """Entity-decoded text with outer white space removed."""
+    return strip_ws(decode_entities(c))
 
 
-def _attr(tag_html, attr: str) -> F.Column:
-    value = F.regexp_extract(tag_html, rf"(?is)\b{attr}\s*=\s*\"([^\"]*)\"", 1)
-    has = tag_html.rlike(rf"(?is)\b{attr}\s*=\s*\"")
-    return F.when(has, strip_ws(decode_entities(value)))
+def _attr_value(tag_html: F.Column, attr: str) -> F.Column:
+    """The double-quoted attribute value in a tag, or null when the attribute is absent."""
+    found = F.regexp_extract_all(tag_html, F.lit(rf"(?is)\b{attr}\s*=\s*\"([^\"]*)\""), 1)
+    return F.get(found, 0)
 
 
-def _blank_null(c: F.Column) -> F.Column:
-    return F.when(c != "", c)
+def _blank_null(c: str) -> F.Column:
+    return F.when(F.col(c) != "", F.col(c))
 
 
 def parse_order_rows(rows: DataFrame, site: str = BROKER_SITE) -> DataFrame:
@@ -76,32 +73,45 @@ def parse_order_rows(rows: DataFrame, site: str = BROKER_SITE) -> DataFrame:
     separators; cell 5's image title reads 'B% Buys, S% Sells'; cell 7's link
     gives the news title and a site-relative href.  Quantities are also kept as
     wide integers (buy_qty_wide, sell_qty_wide) for range checks.
+
+    The work is staged in projections (raw pieces, then decoded text, then typed
+    fields) so every piece of a cell is extracted and decoded once.
     """
-    c = [F.get(F.col("cells"), i) for i in range(8)]
-    price_text = _text(c[3])
-    img = F.regexp_extract(c[5], r"(?is)(<img\b[^>]*>)", 1)
-    ratio_title = _attr(img, "title")
-    link = F.regexp_extract(c[7], r"(?is)(<a\b[^>]*>)", 1)
-    buy_text = F.regexp_replace(_span(c[4]), ",", "")
-    sell_text = F.regexp_replace(_span(c[6]), ",", "")
-    buy_wide = F.when(buy_text.rlike(r"^[+-]?[0-9]{1,30}$"), buy_text.try_cast("decimal(38,0)"))
-    sell_wide = F.when(sell_text.rlike(r"^[+-]?[0-9]{1,30}$"), sell_text.try_cast("decimal(38,0)"))
-    href = _attr(link, "href")
-    return rows.select(
+    def span(i):
+        # first span's inner HTML, or null when the cell has no span
+        return F.get(F.regexp_extract_all(F.get(F.col("cells"), i), F.lit(_SPAN), 1), 0)
+    cell = [F.get(F.col("cells"), i) for i in range(8)]
+    img = F.get(F.regexp_extract_all(cell[5], F.lit(r"(?is)(<img\b[^>]*>)"), 1), 0)
+    link = F.get(F.regexp_extract_all(cell[7], F.lit(r"(?is)(<a\b[^>]*>)"), 1), 0)
+    pieces = rows.select(
+        "page_file", "row_pos", "process_datetime",
+        strip_tags(span(0)).alias("r_rank"), strip_tags(span(1)).alias("r_symbol"),
+        strip_tags(cell[2]).alias("r_company"), strip_tags(span(3)).alias("r_price"),
+        strip_tags(cell[3]).alias("r_price_cell"), strip_tags(span(4)).alias("r_buys"),
+        strip_tags(span(6)).alias("r_sells"), _attr_value(img, "title").alias("r_ratio"),
+        _attr_value(link, "title").alias("r_news"), _attr_value(link, "href").alias("r_href"))
+    texts = pieces.select(
+        "page_file", "row_pos", "process_datetime",
+        *[_clean(c).alias(c[2:]) for c in ["r_rank", "r_symbol", "r_company", "r_price", "r_price_cell",
+                                            "r_ratio", "r_news", "r_href"]],
+        F.regexp_replace(_clean("r_buys"), ",", "").alias("buys"),
+        F.regexp_replace(_clean("r_sells"), ",", "").alias("sells"))
+    wide = r"^[+-]?[0-9]{1,30}$"
+    return texts.select(
         "page_file", "row_pos", "process_datetime",
-        _span(c[0]).alias("rank"),
-        _span(c[1]).alias("symbol"),
-        _blank_null(_text(c[2])).alias("company_name"),
-        num_text(_span(c[3])).alias("abs_price_change"),
-        (num_text(F.regexp_extract(price_text, r"\(\s*([+-]?[0-9.]+)\s*%\s*\)", 1)) / 100.0)
+        "rank", "symbol",
+        _blank_null("company").alias("company_name"),
+        num_text("price").alias("abs_price_change"),
+        (num_text(F.regexp_extract("price_cell", r"\(\s*([+-]?[0-9.]+)\s*%\s*\)", 1)) / 100.0)
         .alias("rel_price_change"),
-        int_text(buy_text).try_cast("int").alias("buy_order_quantity"),
-        (num_text(F.regexp_extract(ratio_title, r"([0-9.]+)\s*%\s*Buys", 1)) / 100.0).alias("buy_ratio"),
-        (num_text(F.regexp_extract(ratio_title, r"([0-9.]+)\s*%\s*Sells", 1)) / 100.0).alias("sell_ratio"),
-        int_text(sell_text).try_cast("int").alias("sell_order_quantity"),
-        _blank_null(_attr(link, "title")).alias("news_title"),
-        absolute_url(site, _blank_null(href)).alias("new_url"),
-        buy_wide.alias("buy_qty_wide"), sell_wide.alias("sell_qty_wide"))
+        int_text("buys").try_cast("int").alias("buy_order_quantity"),
+        (num_text(F.regexp_extract("ratio", r"([0-9.]+)\s*%\s*Buys", 1)) / 100.0).alias("buy_ratio"),
+        (num_text(F.regexp_extract("ratio", r"([0-9.]+)\s*%\s*Sells", 1)) / 100.0).alias("sell_ratio"),
+        int_text("sells").try_cast("int").alias("sell_order_quantity"),
+        _blank_null("news").alias("news_title"),
+        absolute_url(site, _blank_null("href")).alias("new_url"),
+        F.when(F.col("buys").rlike(wide), F.col("buys").try_cast("decimal(38,0)")).alias("buy_qty_wide"),
+        F.when(F.col("sells").rlike(wide), F.col("sells").try_cast("decimal(38,0)")).alias("sell_qty_wide"))
 
 
 def reject_reason(df: DataFrame) -> F.Column:
@@ -123,34 +133,41 @@ def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def new_order_rows(accepted: DataFrame, existing: DataFrame) -> DataFrame:
-    """Accepted parsed rows whose (capture time, symbol) is neither stored nor seen before.
+def new_order_rows(parsed: DataFrame, existing: DataFrame) -> DataFrame:
+    """Parsed rows to insert: accepted, and (capture time, symbol) neither stored nor seen before.
 
     Symbols compare upper-cased and right-trimmed; a null symbol never matches, so
     such rows are always new.  Among new rows sharing a key the one from the
-    lexically first page, then lowest row position, wins.
+    lexically first page, then lowest row position, wins; rejected rows (a non-null
+    `reason` column, when present) never win or block a key.  One pass: an anti
+    join against the stored keys (null keys never match), then row_number per key,
+    where a row without a key is a group of its own so keyless rows never gather in
+    one task.  The reject test is applied after the window, so the optimizer cannot
+    push it below the parse and evaluate the parse twice.
     """
-    keyed = accepted.withColumn("symbol_key", clean_key("symbol"))
+    keyed = parsed.withColumn("symbol_key", clean_key("symbol"))
+    if "reason" not in keyed.columns:
+        keyed = keyed.withColumn("reason", F.lit(None).cast("string"))
     stored = (existing.select("process_datetime", clean_key("symbol").alias("symbol_key"))
               .where(F.col("symbol_key").isNotNull() & F.col("process_datetime").isNotNull())
               .distinct())
-    with_key = keyed.where(F.col("symbol_key").isNotNull() & F.col("process_datetime").isNotNull())
-    no_key = keyed.where(F.col("symbol_key").isNull() | F.col("process_datetime").isNull())
-    fresh = with_key.join(stored, ["process_datetime", "symbol_key"], "left_anti")
-    # one winner per key: the smallest (page_file, row_pos), found by an aggregate
-    # (map-side partial, no full sort of a hot key) and joined back
-    first = fresh.groupBy("process_datetime", "symbol_key").agg(
-        F.min(F.struct("page_file", "row_pos")).alias("w"))
-    winners = fresh.join(first, ["process_datetime", "symbol_key"]).where(
-        (F.col("page_file") == F.col("w.page_file")) & (F.col("row_pos") == F.col("w.row_pos")))
-    return winners.drop("w").unionByName(no_key).drop("symbol_key")
+    fresh = keyed.join(stored, ["process_datetime", "symbol_key"], "left_anti")
+    has_key = F.col("symbol_key").isNotNull() & F.col("process_datetime").isNotNull()
+    group = F.when(has_key, F.struct(F.col("process_datetime").cast("string").alias("a"),
+                                     F.col("symbol_key").alias("b"))) \
+             .otherwise(F.struct(F.col("page_file").alias("a"), F.col("row_pos").cast("string").alias("b")))
+    w = Window.partitionBy(group).orderBy(F.col("reason").isNotNull().asc(), F.col("page_file").asc(),
+                                          F.col("row_pos").asc())
+    ranked = fresh.withColumn("_n", F.row_number().over(w))
+    return ranked.where((F.col("_n") == 1) & F.col("reason").isNull()).drop("_n", "symbol_key", "reason")
 
 
 def order_page_ingest(pages: DataFrame, existing: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows to insert with the stored table's twelve columns, rejected rows with reasons)."""
     parsed = parse_order_rows(order_table_rows(pages))
-    accepted, rejected = split_rejects(parsed)
-    inserted = new_order_rows(accepted, existing)
+    parsed = parsed.withColumn("reason", reject_reason(parsed))
+    inserted = new_order_rows(parsed, existing)
+    rejected = parsed.where(F.col("reason").isNotNull()).select("page_file", "row_pos", "reason")
     return inserted.select(*ORDER_FLOW_COLUMNS), rejected
 
 

@@ -92,8 +92,10 @@ def test_thread_roots_match_walk(spark):
     rows = _rows(root)
     parent = {}
     for r in rows:
-        if r["name"] is not None and r["name"] not in parent:
-            parent[r["name"]] = r["parent_id"]
+        if r["name"] is not None:
+            cur = parent.get(r["name"], r["parent_id"])
+            parent[r["name"]] = r["parent_id"] if cur is None else (
+                cur if r["parent_id"] is None else min(cur, r["parent_id"]))
     want = {}
     for n in parent:
         seen, cur, depth = {n}, parent[n], 1
