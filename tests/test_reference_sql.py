@@ -24,6 +24,9 @@ JOBS = {
     "last_alert": alerts.last_alert,
     "suppress_alerted": alerts.suppress_alerted,
     "alert_history_replay": alerts.alert_history_replay,
+    "flow_mention_alignment": reports.flow_mention_alignment,
+    "weekly_mention_change": reports.weekly_mention_change,
+    "alert_candidates": alerts.alert_candidates,
 }
 SQL = reference_sql()
 
@@ -41,4 +44,4 @@ def test_matches_reference_sql(spark, name, scale):
 
 
 def test_every_sql_file_has_a_job():
-    assert set(SQL) <= set(JOBS) | {"growth_movers", "portfolio_attention", "weekly_mention_change"}
+    assert set(SQL) <= set(JOBS)

@@ -131,3 +131,16 @@ def test_portfolio_attention_keeps_every_holding(spark):
     out = TR.portfolio_attention(d, p, si(spark, []), AS_OF).collect()
     assert [(r.position, r.analyst, r.ticker, r.segment_rank) for r in out] == [
         ("LONG", "A1", "MOON", 1), ("LONG", "A1", "MOON", 2)]
+
+
+def test_order_history_equals_single_runs_on_stored_table(spark):
+    from retailpulse.sources.tables import read_table
+    from tests.support import data_root
+    flow = read_table(spark, data_root("sf0.01"), "order_flow")
+    hist = TR.order_flow_weekly_history(flow, "2020-10-01", "2021-01-31")
+    cols = ["symbol", "average_rank", "wow_rank_change", "total_weekly_buy", "total_weekly_sell", "buy_sell_ratio",
+            "wow_buy_sell_ratio_change"]
+    for day in ["2020-10-01", "2020-11-17", "2020-12-24", "2021-01-31"]:
+        single = TR.order_flow_weekly(flow, f"{day} 00:00:00").select(*cols)
+        h = hist.where(F.col("as_of") == F.lit(f"{day} 00:00:00").cast("timestamp_ntz")).select(*cols)
+        assert sorted(map(tuple, single.collect()), key=repr) == sorted(map(tuple, h.collect()), key=repr), day
