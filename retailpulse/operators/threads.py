@@ -63,3 +63,35 @@ def thread_snapshot(threads: DataFrame, as_of="2021-02-20 12:00:00", k: int = TO
     keep_comment = (F.col("post_type") != "comment") | (F.col("created_utc") >= ntz_lit(a - _dt.timedelta(hours=24)))
     rows = rows.where(keep_comment & (F.col("created_utc") >= ntz_lit(day_start)))
     return rows.select(*SNAPSHOT_COLUMNS).dropDuplicates()
+
+
+def thread_rows_as_comments(threads: DataFrame) -> DataFrame:
+    """Posts and comments of every fetch in the landed comment layout, fetch times dropped.
+
+    A post's title is its body and it has no parent; comments keep their parent
+    links, so a reply to another fetched comment gets that comment's text as
+    context.  The same comment fetched on several days gives identical rows.
+    """
+    posts = threads.select(
+        "name", "id", F.lit(None).cast("string").alias("parent_id"), F.col("title").alias("body"), "author",
+        "likes", "ups", "downs", "score", "created_utc", "permalink", F.col("title").alias("link_title"),
+        F.lit("post").alias("post_type"))
+    comments = threads.select(F.col("title").alias("t_title"), F.inline("comments")).select(
+        "name", "id", "parent_id", "body", "author", "likes", "ups", "downs", "score", "created_utc",
+        F.lit(None).cast("string").alias("permalink"), F.col("t_title").alias("link_title"),
+        F.lit("comment").alias("post_type"))
+    return posts.unionByName(comments)
+
+
+def thread_mentions(threads: DataFrame, universe: DataFrame) -> DataFrame:
+    """Ticker mentions in hot-thread posts (titles) and their comments, one per item and ticker.
+
+    Items fetched on several days count once.  The extraction rules are those of
+    the comment stream (context from a parent comment, listing match, RH rule).
+    """
+    from retailpulse.operators import extraction as X
+    rows = thread_rows_as_comments(threads)
+    kinds = rows.select(F.col("id").alias("comment_id"), "post_type").distinct()
+    m = X.comment_mentions(rows.drop("post_type"), universe)
+    return (m.join(kinds, "comment_id", "left")
+             .select("comment_id", "post_type", "ticker", "created_utc", "comment_author").distinct())

@@ -50,3 +50,18 @@ def test_flatten_keeps_repeats(spark):
     flat = TH.flatten_threads(spark.createDataFrame(rows, THREADS)).collect()
     assert [r.post_type for r in flat].count("comment") == 2
     assert flat[0].fetched_utc == dt.datetime(2021, 2, 20, 5, 0, 0)
+
+
+def test_thread_mentions_count_items_once(spark):
+    # made-up fetches: the same post and comment fetched on two days
+    from retailpulse.schemas import SYMBOLS
+    from retailpulse.sources.tables import symbol_universe
+    fetches = [post("p", 1, "2021-02-19 06:00:00", f"2021-02-{d} 05:00:00",
+                    [comment("c1", "2021-02-19 07:00:00", body="GME calls"),
+                     ("t1_c2", "c2", "t1_c1", "more", "u", None, 1, 0, 1, ep("2021-02-19 08:00:00"))])
+               for d in (20, 21)]
+    rows = [(r[0], "AMC up " + r[1], *r[2:]) for r in fetches]
+    threads = spark.createDataFrame(rows, THREADS)
+    uni = symbol_universe(spark.createDataFrame([("GME", "x", "y"), ("AMC", "x", "y")], SYMBOLS))
+    got = sorted((r.comment_id, r.post_type, r.ticker) for r in TH.thread_mentions(threads, uni).collect())
+    assert got == [("c1", "comment", "GME"), ("c2", "comment", "GME"), ("p", "post", "AMC")]
