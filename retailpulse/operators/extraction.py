@@ -206,15 +206,21 @@ def comment_ticker_sets(raw: DataFrame, universe: DataFrame, rules=CONTEXT_RULES
 
 
 def first_ticker(raw: DataFrame, universe: DataFrame, rules=CONTEXT_RULES) -> DataFrame:
-    """For comments without a ticker candidate: the first listed token (no context rule)."""
-    rows = comment_rows(raw)
-    t = token_rows(rows, with_neighbours=False)
+    """For comments without a ticker candidate: the first listed token (no context rule).
+
+    Comment ids come from the comment rows that have any token (one row per
+    comment, not per token); the first listed token is an aggregate over the few
+    tokens that match the listing.
+    """
+    rows = comment_rows(raw).withColumn("toks", tokens("context"))
+    ids = rows.where(F.size("toks") > 0).select("comment_id").distinct()
+    listed_tokens = rows.select("comment_id", F.posexplode("toks").alias("pos", "token"))
     u = _universe_side(universe)
-    listed = t.join(u, t["token"] == u["u_symbol"], "inner")
+    listed = listed_tokens.join(u, listed_tokens["token"] == u["u_symbol"], "inner")
     firsts = listed.groupBy("comment_id").agg(F.min(F.struct("pos", "token")).alias("f"))
     with_cands = ticker_candidates(raw, universe, rules).select("comment_id").distinct()
-    ids = t.select("comment_id").distinct().join(with_cands, "comment_id", "left_anti")
-    return ids.join(firsts, "comment_id", "left").select("comment_id", F.col("f.token").alias("ticker"))
+    return (ids.join(with_cands, "comment_id", "left_anti").join(firsts, "comment_id", "left")
+               .select("comment_id", F.col("f.token").alias("ticker")))
 
 
 def daily_mention_counts(mentions: DataFrame) -> DataFrame:

@@ -10,13 +10,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Settings a job session wants: adaptive execution (partition coalescing and skew-join
-# splitting at run time) and zone-less parsing of stored wall times.
+# Settings a job session wants: adaptive execution (partition coalescing towards
+# 256 MB shuffle partitions and skew-join splitting at run time), zone-less parsing
+# of stored wall times, and RocksDB for streaming state (dedup ids and windowed
+# counts stay off the JVM heap however many keys a day holds).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
