@@ -1,6 +1,5 @@
 """Comment records, parents, publishing, reply-chain roots and approximate counts."""
 
-import datetime as dt
 from collections import Counter
 
 import duckdb

@@ -1,10 +1,7 @@
 """Comment extraction jobs against a row-by-row Python restatement of the rules."""
 
-import datetime as dt
-
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from retailpulse.operators import extraction as X
 from retailpulse.sources.tables import read_table, symbol_universe

@@ -5,12 +5,10 @@ plain-Python reading of the saved pages with the standard library's HTML parser.
 """
 
 import datetime as dt
-import html
 import re
 from html.parser import HTMLParser
 
 import duckdb
-import pytest
 
 from retailpulse.operators import orders as O
 from retailpulse.plans.ingest import run_order_page_ingest

@@ -5,7 +5,6 @@ from collections import defaultdict
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from retailpulse.operators import extraction as X
 from retailpulse.operators import trends as TR

@@ -2,7 +2,7 @@
 
 import pytest
 
-from retailpulse.plans import alerts, comments, ingest, reference_sql, reports
+from retailpulse.plans import alerts, comments, reference_sql, reports
 from tests.support import data_root, diff, duck, rows_of_duck, rows_of_spark
 
 JOBS = {
@@ -34,7 +34,7 @@ SQL = reference_sql()
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_reference_sql(spark, name, scale):
-    root = data_root(scale) if scale != "odd" else data_root("odd")
+    root = data_root(scale)
     df = JOBS[name](spark, root)
     if name == "typed_mentions_daily":
         df = df.drop("bad_fields")

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from retailpulse.functions.numbers import int_text, pct_change, round2_fraction

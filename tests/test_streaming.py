@@ -4,13 +4,11 @@ import os
 import shutil
 
 import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from retailpulse.operators import alerts as A
 from retailpulse.operators import extraction as X
 from retailpulse.operators import orders as O
-from retailpulse.schemas import RAW_COMMENTS
 from retailpulse.sources.tables import read_table, symbol_universe
 from retailpulse.streaming import jobs as J
 from tests.support import data_root
