@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailpulse.functions.text import cut, strip_ws, tokens
-from retailpulse.functions.times import comment_time
+from retailpulse.functions.times import comment_time, day_text
 from retailpulse.operators.comments import (BODY_CHARS, RAW_COLUMNS, best_row_per_name,
                                             normalize_comments, with_parent)
 from retailpulse.session import bounded_broadcast, spread
@@ -170,13 +170,15 @@ def comment_mentions(raw: DataFrame, universe: DataFrame, rules=CONTEXT_RULES) -
         "comment_id", "ticker", "created_utc", "comment_author")
 
 
-def mention_records(raw: DataFrame, universe: DataFrame, parents_raw: DataFrame | None = None) -> DataFrame:
+def mention_records(raw: DataFrame, universe: DataFrame, parents_raw: DataFrame | None = None,
+                    candidates: DataFrame | None = None) -> DataFrame:
     """Stored mention rows: the 18-field comment record plus ticker, one per comment row and ticker.
 
-    Only rows that mention a ticker are deduplicated and normalized.
+    Only rows that mention a ticker are deduplicated and normalized.  candidates,
+    when given, are the already computed ticker occurrences of raw.
     """
-    pairs = candidate_rows(raw, universe, parents_raw=parents_raw).select(
-        "comment_id", "row_key", "ticker").distinct()
+    cands = candidates if candidates is not None else candidate_rows(raw, universe, parents_raw=parents_raw)
+    pairs = cands.select("comment_id", "row_key", "ticker").distinct()
     keyed = raw.where(F.col("name").isNotNull() & F.col("body").isNotNull()).withColumn("row_key", row_key())
     hit = keyed.join(pairs.select(F.col("comment_id").alias("id"), "row_key").distinct(),
                      ["id", "row_key"], "left_semi").dropDuplicates()
@@ -252,19 +254,18 @@ def trending_tickers_approx(mentions: DataFrame, k: int = 20, rsd: float = 0.01)
 def daily_mentions_build(raw: DataFrame, universe: DataFrame, rules=CONTEXT_RULES) -> DataFrame:
     """The daily mention table the weekly reports read, built from raw comments.
 
-    Per (day, ticker): distinct comments and non-null authors from the mentions,
-    plus the day's action counts (0 when none).  One extraction feeds both.
+    Per (day, ticker): distinct comments and non-null authors among the mentions,
+    and how many ticker occurrences carry each action (0 when none).  All of it is
+    one aggregation over the candidate occurrences, so the comments are tokenized
+    once.
     """
-    cands = candidate_rows(raw, universe, rules)
-    m = mentions_from_candidates(cands)
-    counts = m.groupBy(F.to_date("created_utc").alias("day"), "ticker").agg(
+    cands = candidate_rows(raw, universe, rules).withColumn("action", action_of())
+    g = cands.groupBy(F.to_date("created").alias("day"), "ticker").agg(
         F.count_distinct("comment_id").alias("post_count"),
-        F.count_distinct("comment_author").alias("author_count"))
-    acts = counts_from_candidates(cands).withColumnRenamed("publish_date", "day")
-    j = counts.join(acts, ["day", "ticker"], "left")
-    from retailpulse.functions.times import day_text
-    return j.select(day_text("day").alias("stock_match_date"), "ticker", "post_count", "author_count",
-                    *[F.coalesce(F.col(kw), F.lit(0)).cast("long").alias(kw) for kw in ACTION_KEYWORDS])
+        F.count_distinct("comment_author").alias("author_count"),
+        *[F.count_if(F.col("action") == kw).alias(kw) for kw in ACTION_KEYWORDS])
+    return g.select(day_text("day").alias("stock_match_date"), "ticker", "post_count", "author_count",
+                    *[F.col(kw).cast("long") for kw in ACTION_KEYWORDS])
 
 
 # ---------------------------------------------------------------- part-of-speech gate

@@ -126,13 +126,17 @@ def run_comment_mentions(spark: SparkSession, comments_path: str, symbols_path:
     """Batch job: landed comments (declared schema) to the mentions table and daily action counts.
 
     Mentions are appended partitioned by day; action counts are appended per run,
-    to be summed per (publish_date, ticker) by readers.
+    to be summed per (publish_date, ticker) by readers.  Both come from one set of
+    ticker occurrences, kept in the cache between the two writes (a lost block is
+    recomputed from the same input).
     """
     raw = read_path(spark, comments_path, "raw_comments")
     universe = _universe(read_path(spark, symbols_path, "symbols"))
-    m = X.mention_records(raw, universe)
+    cands = X.candidate_rows(raw, universe).persist()
+    m = X.mention_records(raw, universe, candidates=cands)
     append_table(m.withColumn("day", F.to_date("created_utc")), mentions_out, ["day"])
-    append_table(X.action_counts(raw, universe), counts_out)
+    append_table(X.counts_from_candidates(cands), counts_out)
+    cands.unpersist()
 
 
 def run_daily_mentions_build(spark: SparkSession, comments_path: str, symbols_path: str,

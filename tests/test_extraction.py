@@ -69,3 +69,19 @@ def test_ticker_sets_are_sorted_json(case):
     for r in sets.limit(200).collect():
         assert r.tickers == sorted(set(r.tickers))
         assert r.ticker_json == "[" + ",".join(f'"{t}"' for t in r.tickers) + "]"
+
+
+def test_daily_mentions_build(case):
+    raw, uni, rows, u = case
+    mentions = B.comment_mentions(rows, u)
+    posts, authors = {}, {}
+    for (cid, t, created, author) in mentions:
+        k = (created.date(), t)
+        posts.setdefault(k, set()).add(cid)
+        if author is not None:
+            authors.setdefault(k, set()).add(author)
+    acts = {(d, t): v for (d, t, *v) in B.action_counts(rows, u)}
+    want = {(f"{d} 00:00:00.0000000", t, len(ids), len(authors.get((d, t), ())), *acts.get((d, t), [0, 0, 0, 0]))
+            for (d, t), ids in posts.items()}
+    got = {tuple(r) for r in X.daily_mentions_build(raw, uni).collect()}
+    assert got == want
