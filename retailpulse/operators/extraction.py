@@ -209,19 +209,22 @@ def comment_ticker_sets(raw: DataFrame, universe: DataFrame, rules=CONTEXT_RULES
 def first_ticker(raw: DataFrame, universe: DataFrame, rules=CONTEXT_RULES) -> DataFrame:
     """For comments without a ticker candidate: the first listed token (no context rule).
 
-    Comment ids come from the comment rows that have any token (one row per
-    comment, not per token); the first listed token is an aggregate over the few
-    tokens that match the listing.
+    One pass: every token is looked up in the (broadcast) listing, then one
+    aggregate per comment id tells whether any token is a candidate and which
+    listed token comes first.  A comment's tokens sit in one partition after the
+    explode, so the map-side partial aggregate leaves about one row per comment to
+    shuffle.
     """
-    rows = comment_rows(raw).withColumn("toks", tokens("context"))
-    ids = rows.where(F.size("toks") > 0).select("comment_id").distinct()
-    listed_tokens = rows.select("comment_id", F.posexplode("toks").alias("pos", "token"))
+    rows = comment_rows(raw).withColumn("rule_ok", _rule_allowed(F.col("context"), rules))
+    t = rows.select("comment_id", "rule_ok", F.posexplode(tokens("context")).alias("pos", "token"))
     u = _universe_side(universe)
-    listed = listed_tokens.join(u, listed_tokens["token"] == u["u_symbol"], "inner")
-    firsts = listed.groupBy("comment_id").agg(F.min(F.struct("pos", "token")).alias("f"))
-    with_cands = ticker_candidates(raw, universe, rules).select("comment_id").distinct()
-    return (ids.join(with_cands, "comment_id", "left_anti").join(firsts, "comment_id", "left")
-               .select("comment_id", F.col("f.token").alias("ticker")))
+    j = t.join(u, t["token"] == u["u_symbol"], "left")
+    listed = F.col("u_symbol").isNotNull()
+    ruled = _rule_symbols(rules)
+    cand = listed & (~F.col("token").isin(*ruled) | F.array_contains("rule_ok", F.col("token"))) if ruled else listed
+    g = j.groupBy("comment_id").agg(F.max(cand).alias("has_candidate"),
+                                    F.min(F.when(listed, F.struct("pos", "token"))).alias("f"))
+    return g.where(~F.col("has_candidate")).select("comment_id", F.col("f.token").alias("ticker"))
 
 
 def daily_mention_counts(mentions: DataFrame) -> DataFrame:
