@@ -32,6 +32,14 @@ def event_time(col) -> Column:
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), c))
 
 
+def local_time(col, zone: str = "America/Los_Angeles") -> Column:
+    """Epoch seconds as wall time in a named zone (daylight saving applied), TIMESTAMP_NTZ.
+
+    A fixed offset such as '-08:00' gives a constant shift.
+    """
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), epoch_to_wall(col))
+
+
 def comment_time(col="created_utc") -> Column:
     """Epoch seconds of a forum comment as the stored local wall time (minus 8 hours)."""
     return epoch_to_wall(col, COMMENT_CLOCK_SHIFT_HOURS)

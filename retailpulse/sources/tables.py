@@ -53,24 +53,26 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def table_stream(spark: SparkSession, path: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored table read as a stream of newly landed Parquet files, with its declared schema.
+                 max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """A stored table read as a stream of newly landed files, with its declared schema.
 
-    path is normally a folder that files land in; a single-file table is streamed
-    by watching its folder for that file name.
+    path is normally a folder that files land in (Parquet, or JSON lines with
+    fmt="json"); a single-file table is streamed by watching its folder for that
+    file name.
     """
-    reader = spark.readStream.schema(schemas.BY_NAME[name])
+    reader = spark.readStream.schema(schemas.BY_NAME[name]).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, path):
         folder, _, fname = path.rstrip("/").rpartition("/")
-        return reader.option("pathGlobFilter", fname).parquet(folder)
-    return reader.parquet(path)
+        return reader.option("pathGlobFilter", fname).load(folder)
+    return reader.load(path)
 
 
-def comment_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed raw comments as an unbounded stream (Parquet files arriving in a folder)."""
-    return table_stream(spark, path, "raw_comments", max_files_per_trigger)
+def comment_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                   fmt: str = "parquet") -> DataFrame:
+    """Landed raw comments as an unbounded stream (Parquet or JSON-lines files arriving in a folder)."""
+    return table_stream(spark, path, "raw_comments", max_files_per_trigger, fmt)
 
 
 def comment_json_source(spark: SparkSession, path: str) -> DataFrame:
