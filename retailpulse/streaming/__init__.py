@@ -23,7 +23,9 @@ def comment_stream_dedup(spark: SparkSession, root: str, delay: str = J.DEFAULT_
     """Landed comments streamed and deduplicated by id within the delay."""
     run = run_folder(spark, "comment_stream_dedup")
     _await(J.run_comment_dedup(spark, table_path(root, "raw_comments"), f"{run}/out", f"{run}/checkpoint", delay))
-    return spark.read.parquet(f"{run}/out").select("id", "name", "body", "ups", "score", "created_utc")
+    out = J.read_output(spark, f"{run}/out", "id string, name string, body string, ups bigint, score bigint, "
+                                           "created_utc double")
+    return out.select("id", "name", "body", "ups", "score", "created_utc")
 
 
 def _comment_stream(spark: SparkSession, root: str) -> str:
@@ -37,7 +39,8 @@ def _comment_stream(spark: SparkSession, root: str) -> str:
 def comment_mention_stream(spark: SparkSession, root: str) -> DataFrame:
     """Mentions stored by the comment stream: one row per (comment id, ticker)."""
     run = _comment_stream(spark, root)
-    return spark.read.parquet(f"{run}/mentions").select("comment_id", "ticker", "created_utc")
+    out = J.read_output(spark, f"{run}/mentions", "comment_id string, ticker string, created_utc timestamp_ntz")
+    return out.select("comment_id", "ticker", "created_utc")
 
 
 def stream_action_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -58,13 +61,8 @@ def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "stream_alerts")
     _await(J.run_alert_stream(spark, table_path(root, "mentions"), table_path(root, "portfolio"),
                               table_path(root, "alert_ledger"), f"{run}/fired", f"{run}/checkpoint"))
-    try:
-        fired = spark.read.parquet(f"{run}/fired")
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-            raise
-        return spark.createDataFrame([], "day date, analyst string, position string, ticker string, "
-                                         "ticker_count bigint")
+    fired = J.read_output(spark, f"{run}/fired", "day date, analyst string, position string, ticker string, "
+                                                 "ticker_count bigint")
     return fired.select("day", "analyst", "position", "ticker", "ticker_count")
 
 
@@ -73,9 +71,11 @@ def order_page_stream(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "order_page_stream")
     _await(J.run_order_page_stream(spark, table_path(root, "order_pages"), table_path(root, "order_flow"),
                                    f"{run}/inserted", f"{run}/quarantine", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/inserted").select(
-        "process_datetime", "rank", "symbol", "buy_order_quantity", "sell_order_quantity", "buy_ratio",
-        "sell_ratio")
+    cols = ["process_datetime", "rank", "symbol", "buy_order_quantity", "sell_order_quantity", "buy_ratio",
+            "sell_ratio"]
+    out = J.read_output(spark, f"{run}/inserted", "process_datetime timestamp_ntz, rank string, symbol string, "
+                        "buy_order_quantity int, sell_order_quantity int, buy_ratio double, sell_ratio double")
+    return out.select(*cols)
 
 
 __all__ = ["comment_stream_dedup", "comment_mention_stream", "stream_action_counts",
