@@ -65,3 +65,45 @@ def test_thread_mentions_count_items_once(spark):
     uni = symbol_universe(spark.createDataFrame([("GME", "x", "y"), ("AMC", "x", "y")], SYMBOLS))
     got = sorted((r.comment_id, r.post_type, r.ticker) for r in TH.thread_mentions(threads, uni).collect())
     assert got == [("c1", "comment", "GME"), ("c2", "comment", "GME"), ("p", "post", "AMC")]
+
+
+def _snapshot_by_hand(rows, as_of):
+    """Plain-Python restatement of the snapshot rules (test helper)."""
+    limit = ep(as_of)
+    fetches = [r for r in rows if r["fetched_utc"] <= limit]
+    if not fetches:
+        return set()
+    last = max(r["fetched_utc"] for r in fetches)
+    posts = {}
+    for r in fetches:
+        if r["fetched_utc"] == last:
+            posts.setdefault(r["name"], r)
+    top = sorted(posts.values(), key=lambda r: (r["listing_rank"] is None, r["listing_rank"] or 0,
+                                                r["id"] is None, r["id"] or ""))[:10]
+    a = dt.datetime.strptime(as_of, "%Y-%m-%d %H:%M:%S")
+    day_start = ep((a.date() - dt.timedelta(days=1)).isoformat() + " 00:00:00")
+    out = set()
+    for p in top:
+        if p["created_utc"] >= day_start:
+            out.add((p["name"], p["title"], p["id"], "post"))
+        for c in p["comments"] or []:
+            if c["created_utc"] >= ep(as_of) - 86400 and c["created_utc"] >= day_start:
+                out.add((c["name"], c["body"], c["id"], "comment"))
+    return out
+
+
+def test_snapshot_matches_hand_rules_on_stored_fetches(spark):
+    import duckdb
+    from retailpulse.sources.tables import read_table
+    from tests.support import data_root
+    root = data_root("sf0.1")
+    con = duckdb.connect()
+    rel = con.execute(f"SELECT * FROM read_parquet('{root}/threads.parquet')")
+    cols = [d[0] for d in rel.description]
+    rows = [dict(zip(cols, r)) for r in rel.fetchall()]
+    fetch_times = sorted({r["fetched_utc"] for r in rows})
+    threads = read_table(spark, root, "threads")
+    for f in fetch_times[-3:] + fetch_times[len(fetch_times) // 2: len(fetch_times) // 2 + 1]:
+        as_of = (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=f + 3600)).strftime("%Y-%m-%d %H:%M:%S")
+        got = {(r.name, r.body, r.id, r.post_type) for r in TH.thread_snapshot(threads, as_of).collect()}
+        assert got == _snapshot_by_hand(rows, as_of), as_of
