@@ -28,6 +28,23 @@ def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.BY_NAME[name]).parquet(path)
 
 
+def read_jdbc(spark: SparkSession, url: str, table: str, name: str, properties: dict | None = None,
+              partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+              num_partitions: int | None = None) -> DataFrame:
+    """A stored relation read from a SQL database over JDBC, cast to its declared schema.
+
+    Give a numeric partition column with bounds to read in parallel slices.
+    """
+    r = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        r = r.option(k, v)
+    if partition_column:
+        r = (r.option("partitionColumn", partition_column).option("lowerBound", lower)
+              .option("upperBound", upper).option("numPartitions", num_partitions))
+    df = r.load()
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.BY_NAME[name].fields])
+
+
 def symbol_universe(symbols: DataFrame) -> DataFrame:
     """Distinct listed ticker symbols used for matching.
 
