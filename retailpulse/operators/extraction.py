@@ -80,11 +80,14 @@ def _rule_allowed(context: Column, rules) -> Column:
     return F.array_compact(F.array(*[F.when(c, F.lit(s)) for s, c in sorted(conds.items())]))
 
 
-def token_rows(rows: DataFrame, with_neighbours: bool = True) -> DataFrame:
+def token_rows(rows: DataFrame, with_neighbours: bool = True, keep=None) -> DataFrame:
     """One row per comment row and cleaned token, with pos and lower-cased neighbours.
 
     The token array is computed once as a column; the neighbour lookups inside
     ``transform`` then index that column instead of re-tokenizing per element.
+    keep, when given, is a predicate on the token struct applied before the
+    explode (positions and neighbours are already fixed), so tokens that cannot
+    matter never become rows.
     """
     rows = rows.withColumn("toks", tokens("context"))
     if with_neighbours:
@@ -98,8 +101,11 @@ def token_rows(rows: DataFrame, with_neighbours: bool = True) -> DataFrame:
                        F.get(low, i - 2).alias("m2")]
         return F.struct(*fields)
     extra = [c for c in ["rule_ok"] if c in rows.columns]
+    structs = F.transform("toks", entry)
+    if keep is not None:
+        structs = F.filter(structs, keep)
     ex = rows.select("row_key", "comment_id", "comment_author", "created", *extra,
-                     F.explode(F.transform("toks", entry)).alias("t"))
+                     F.explode(structs).alias("t"))
     return ex.select("row_key", "comment_id", "comment_author", "created", *extra, "t.*")
 
 
@@ -113,6 +119,21 @@ def _universe_side(universe: DataFrame) -> DataFrame:
     return bounded_broadcast(universe.select(F.col("symbol").alias("u_symbol")))
 
 
+def could_be_listed(universe: DataFrame):
+    """An exact token pre-filter derived from the listing: a token longer than every
+    listed symbol, or (when no symbol has lower-case letters) one with lower-case
+    letters, cannot equal a listed symbol.  Two numbers are read from the listing."""
+    shape = universe.agg(F.max(F.length("symbol")).alias("n"),
+                         F.max((F.col("symbol") != F.upper("symbol")).cast("int")).alias("low")).first()
+    max_len = shape["n"] or 0
+    any_lower = bool(shape["low"])
+
+    def keep(s):
+        ok = F.length(s["token"]) <= max_len
+        return ok if any_lower else ok & (s["token"] == F.upper(s["token"]))
+    return keep
+
+
 def candidate_rows(raw: DataFrame, universe: DataFrame, rules=CONTEXT_RULES,
                    token_filter: Callable[[DataFrame], DataFrame] | None = None,
                    parents_raw: DataFrame | None = None) -> DataFrame:
@@ -122,7 +143,7 @@ def candidate_rows(raw: DataFrame, universe: DataFrame, rules=CONTEXT_RULES,
     """
     rows = comment_rows(raw, parents_raw, dedup=False).withColumn(
         "rule_ok", _rule_allowed(F.col("context"), rules))
-    t = token_rows(rows)
+    t = token_rows(rows, keep=could_be_listed(universe))
     if token_filter is not None:
         t = token_filter(t)
     u = _universe_side(universe)
