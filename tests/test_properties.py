@@ -100,3 +100,17 @@ def test_noun_gate_and_custom_tagger(spark):
     assert verbs.count() == 0
     lex = X.custom_tagger_mentions(raw, uni, X.lexicon_tagger_factory())
     assert {(r.comment_id, r.ticker) for r in lex.collect()} == gated
+
+
+PIECES = list("abcXYZé9 0-./:,()$¢'\n\tÉß") + ["📈", "GME", "RH", "9:30", "NYSE:AMC"]
+TEXT = st.lists(st.sampled_from(PIECES), max_size=40).map("".join)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(TEXT, min_size=1, max_size=8))
+def test_tokens_equal_plain_tokenizer(spark, texts):
+    from retailpulse.functions.text import tokens
+    from tests.bruteforce import clean_tokens
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: list(r.toks) for r in df.select("i", tokens("t").alias("toks")).collect()}
+    assert got == {i: clean_tokens(t) for i, t in enumerate(texts)}
