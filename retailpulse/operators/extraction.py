@@ -230,14 +230,19 @@ def comment_ticker_sets(raw: DataFrame, universe: DataFrame, rules=CONTEXT_RULES
 def first_ticker(raw: DataFrame, universe: DataFrame, rules=CONTEXT_RULES) -> DataFrame:
     """For comments without a ticker candidate: the first listed token (no context rule).
 
-    One pass: every token is looked up in the (broadcast) listing, then one
-    aggregate per comment id tells whether any token is a candidate and which
-    listed token comes first.  A comment's tokens sit in one partition after the
-    explode, so the map-side partial aggregate leaves about one row per comment to
-    shuffle.
+    One pass: the tokens that could be listed are looked up in the (broadcast)
+    listing, then one aggregate per comment id tells whether any token is a
+    candidate and which listed token comes first.  Every comment with tokens
+    keeps at least one row (explode_outer), so comments without a listed token
+    still appear, with a null ticker.  A comment's rows sit in one partition, so
+    the map-side partial aggregate leaves about one row per comment to shuffle.
     """
     rows = comment_rows(raw).withColumn("rule_ok", _rule_allowed(F.col("context"), rules))
-    t = rows.select("comment_id", "rule_ok", F.posexplode(tokens("context")).alias("pos", "token"))
+    rows = rows.withColumn("toks", tokens("context")).where(F.size("toks") > 0)
+    keep = could_be_listed(universe)
+    entries = F.filter(F.transform("toks", lambda t, i: F.struct(i.alias("pos"), t.alias("token"))), keep)
+    t = rows.select("comment_id", "rule_ok", F.explode_outer(entries).alias("e")).select(
+        "comment_id", "rule_ok", "e.pos", "e.token")
     u = _universe_side(universe)
     j = t.join(u, t["token"] == u["u_symbol"], "left")
     listed = F.col("u_symbol").isNotNull()
