@@ -35,9 +35,15 @@ def _day_bounds(day):
 
 
 def mentions_on_day(mentions: DataFrame, day, col: str = "created_utc") -> DataFrame:
-    """Rows of one calendar day, as a half-open time range the Parquet scan can prune by."""
+    """Rows of one calendar day, as a half-open time range the Parquet scan can prune by.
+
+    A table written partitioned by day is also pruned to that day's partition.
+    """
     lo, hi = _day_bounds(day)
-    return mentions.where((F.col(col) >= lo) & (F.col(col) < hi))
+    out = mentions.where((F.col(col) >= lo) & (F.col(col) < hi))
+    if "day" in mentions.columns:
+        out = out.where(F.col("day") == F.lit(parse_day(day)))
+    return out
 
 
 def _holdings(portfolio: DataFrame) -> DataFrame:

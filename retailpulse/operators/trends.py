@@ -84,6 +84,9 @@ def _report_rows(daily: DataFrame, first_day: _dt.date | None = None) -> DataFra
     """
     if first_day is not None:
         daily = daily.where(F.col("stock_match_date") >= F.lit(first_day.isoformat()))
+        if "day" in daily.columns:
+            # a table written partitioned by day: the same bound prunes whole partitions
+            daily = daily.where(F.col("day") >= F.lit(first_day))
     t = typed_mentions_daily(daily)
     return (t.where(F.col("day").isNotNull() & F.col("ticker").isNotNull())
              .select("ticker", "day",

@@ -52,3 +52,21 @@ def test_caller_tagger_runs_per_partition(spark):
 def test_extraction_tokenizes_once(spark):
     p = formatted(comments.daily_mentions_build(spark, data_root(ROOT)))
     assert p.count("Generate (") == 1
+
+
+def test_day_partitioned_tables_are_pruned(spark, work_dir):
+    from retailpulse.operators import alerts as A
+    from retailpulse.operators import trends as TR
+    from retailpulse.plans.comments import run_comment_mentions, run_daily_mentions_build
+    from retailpulse.sources.tables import read_path
+    root = data_root(ROOT)
+    m_out, c_out, d_out = (f"{work_dir}/pruned/{x}" for x in ("mentions", "counts", "daily"))
+    run_comment_mentions(spark, f"{root}/raw_comments.parquet", f"{root}/symbols.parquet", m_out, c_out)
+    run_daily_mentions_build(spark, f"{root}/raw_comments.parquet", f"{root}/symbols.parquet", d_out)
+    ev = A.alert_evidence(read_path(spark, m_out, "mentions"), "2021-02-26")
+    assert "PartitionFilters: [isnotnull(day" in formatted(ev) and "(day#" in formatted(ev)
+    wk = TR.weekly_mention_change(read_path(spark, d_out, "mentions_daily"), "2021-03-01 00:00:00")
+    p = formatted(wk)
+    assert "PartitionFilters: [isnotnull(day" in p
+    assert wk.count() == TR.weekly_mention_change(read_path(spark, d_out, "mentions_daily").drop("day"),
+                                                  "2021-03-01 00:00:00").count()
