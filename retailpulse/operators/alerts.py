@@ -116,6 +116,8 @@ def alert_history_replay(mentions: DataFrame, portfolio: DataFrame, ledger: Data
     lo, _ = _day_bounds(start)
     _, hi = _day_bounds(end)
     m = mentions.where((F.col("created_utc") >= lo) & (F.col("created_utc") < hi))
+    if "day" in mentions.columns:
+        m = m.where(F.col("day").between(F.lit(parse_day(start)), F.lit(parse_day(end)))).drop("day")
     pairs = m.select(F.to_date("created_utc").alias("day"), "ticker", "comment_id").distinct()
     counts = _qualify(_counts_by_holding(pairs, portfolio, ["day"]), threshold, stop)
     sent = ledger.select(F.to_date("alert_datetime").alias("day"), "analyst", "ticker").distinct()
