@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from retailpulse.functions.times import folder_stamp, parse_day
 from retailpulse.operators import alerts as A
+from retailpulse.session import cut_lineage
 from retailpulse.sources.sinks import append_table, overwrite_partitions
 from retailpulse.sources.tables import read_path, read_table
 
@@ -97,3 +98,20 @@ def run_alert_job(spark: SparkSession, mentions_path: str, portfolio_path: str,
                .drop("alert_day", "run"))
     append_table(A.ledger_rows(emitted, as_of), ledger_path)
     return emitted
+
+
+def run_ledger_append(spark: SparkSession, mentions_path: str, portfolio_path: str, ledger_path: str,
+                      day=DAY, as_of=None) -> DataFrame:
+    """Record today's new alerts in the ledger without rendering messages.
+
+    The rows are checkpointed (reliably, under the shared checkpoint folder)
+    before the ledger they were computed from is appended to; a second run for
+    the same day finds them and appends nothing.
+    """
+    as_of = as_of or f"{parse_day(day)} 23:59:59"
+    new = A.ledger_rows(A.suppress_alerted(read_path(spark, mentions_path, "mentions"),
+                                           read_path(spark, portfolio_path, "portfolio"),
+                                           read_path(spark, ledger_path, "alert_ledger"), day), as_of)
+    new = cut_lineage(new)
+    append_table(new, ledger_path)
+    return new

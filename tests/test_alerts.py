@@ -87,3 +87,21 @@ def test_replay_matches_daily_runs(spark):
         single = A.suppress_alerted(m, p, l, day, threshold=2)
         r = replay.where(F.col("day") == F.lit(day).cast("date")).drop("day")
         assert sorted(map(tuple, single.collect())) == sorted(map(tuple, r.collect()))
+
+
+def test_ledger_append_twice_is_the_same_ledger(spark, work_dir):
+    from retailpulse.plans.alerts import run_ledger_append
+    ms = [mention(f"c{i}", "AMC") for i in range(6)]
+    m, p, l, a = frames(spark, ms, [("AMC", "AN1", "PASS"), ("AMC", "AN1", "LONG")],
+                        ledger=[(dt.datetime(2021, 2, 25, 8), "AN1", "LONG", "AMC", 5)])
+    base = os.path.join(work_dir, "ledger_twice")
+    paths = {}
+    for name, df in (("mentions", m), ("portfolio", p), ("ledger", l)):
+        paths[name] = os.path.join(base, name)
+        df.write.mode("overwrite").parquet(paths[name])
+    first = run_ledger_append(spark, paths["mentions"], paths["portfolio"], paths["ledger"], DAY)
+    assert [(r.analyst, r.position, r.ticker, r.comment_num) for r in first.collect()] == [("AN1", "LONG", "AMC", 6)]
+    before = sorted(map(tuple, spark.read.parquet(paths["ledger"]).collect()))
+    assert run_ledger_append(spark, paths["mentions"], paths["portfolio"], paths["ledger"], DAY).count() == 0
+    assert sorted(map(tuple, spark.read.parquet(paths["ledger"]).collect())) == before
+    assert len(before) == 2
