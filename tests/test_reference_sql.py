@@ -36,8 +36,6 @@ SQL = reference_sql()
 def test_matches_reference_sql(spark, name, scale):
     root = data_root(scale)
     df = JOBS[name](spark, root)
-    if name == "typed_mentions_daily":
-        df = df.drop("bad_fields")
     got = rows_of_spark(df)
     want = rows_of_duck(duck(root), SQL[name], df.columns)
     assert got == want, diff(got, want)
