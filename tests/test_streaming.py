@@ -173,3 +173,17 @@ def test_daily_mention_stream_and_page_stream(spark, work_dir):
                                                  read_table(spark, root, "order_flow"))[0].select(*cols).collect()),
                   key=repr)
     assert got == want
+
+
+def test_dedup_query_keeps_first_arrival_of_whole_table(spark):
+    from retailpulse import streaming
+    root = data_root(ROOT)
+    rows = duckdb.connect().execute(
+        f"SELECT id, name, body, ups, score, created_utc FROM read_parquet('{root}/raw_comments.parquet')").fetchall()
+    want, seen = [], set()
+    for r in rows:
+        if r[0] is None or r[0] not in seen:
+            want.append(r)
+            seen.add(r[0])
+    got = [tuple(x) for x in streaming.comment_stream_dedup(spark, root).collect()]
+    assert sorted(map(repr, got)) == sorted(map(repr, want))
