@@ -105,3 +105,13 @@ def test_ledger_append_twice_is_the_same_ledger(spark, work_dir):
     assert run_ledger_append(spark, paths["mentions"], paths["portfolio"], paths["ledger"], DAY).count() == 0
     assert sorted(map(tuple, spark.read.parquet(paths["ledger"]).collect())) == before
     assert len(before) == 2
+
+
+def test_message_body_lists_evidence_in_rank_order(spark):
+    ms = [mention("c1", "GME", 9, ups=None), mention("c2", "GME", 10, ups=5), mention("c3", "GME", 11, ups=5),
+          mention("c4", "GME", 12, ups=1), mention("c5", "GME", 13, ups=2)]
+    m, p, l, a = frames(spark, ms, [("GME", "AN1", "LONG")])
+    body = A.mention_alerts(m, p, l, a, DAY).first().body_html
+    order = [body.index(f"c{i}&lt;") for i in (3, 2, 5, 4, 1)]
+    assert order == sorted(order)
+    assert body.count("<tr>") == 6
