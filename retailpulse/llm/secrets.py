@@ -25,6 +25,7 @@ STRONG = (
 )
 # A text without any of these (in lower case) has no match of the first pattern.
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
+USER_WORDS = ("user", "login", "account", "client_id")
 WEAK = (
     ("user", re.compile(r"""\b(?:user(?:name)?|login|account|client_id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.@-]{3,}""",
                         re.IGNORECASE | re.ASCII)),
@@ -45,21 +46,27 @@ Span = tuple[int, int, str]
 def strong_spans(text: str) -> list[Span]:
     """(start, end, kind) of the matches that count alone, kind by kind."""
     found = []
-    lower = text.lower()
+    lower, longest = text.lower(), _longest_word(text)
     for kind, pattern, least in STRONG:
-        if kind == "assign" and not any(w in lower for w in ASSIGN_WORDS) or kind == "access" and "AKIA" not in text:
+        if longest < least or kind == "assign" and not any(w in lower for w in ASSIGN_WORDS):
             continue
         found += [(m.start(), m.end(), kind) for m in pattern.finditer(text) if len(m[1]) >= least]
     return found
 
 
+def _longest_word(text: str) -> int:
+    return max(map(len, text.split()), default=0)
+
+
 def linked_spans(text: str, strong: list[Span], reach: int) -> list[Span]:
     """Weak parts with complementary parts within ``reach`` characters.
 
     An endpoint alone beside a strong secret is linked; so is an identifier beside a
     secret, and a secret beside an identifier.  Two endpoints are not.
     """
-    weak = [(m.start(), m.end(), kind) for kind, pattern in WEAK for m in pattern.finditer(text)]
+    lower, longest = text.lower(), _longest_word(text)
+    possible = {"user": any(w in lower for w in USER_WORDS), "key": longest >= 40, "endpoint": "://" in text}
+    weak = [(m.start(), m.end(), kind) for kind, pattern in WEAK if possible[kind] for m in pattern.finditer(text)]
     if not weak:
         return []
     # A part may lie in a longer strong match; that is one finding, not two parts.
