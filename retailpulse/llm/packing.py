@@ -15,58 +15,81 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailpulse.llm.textbytes import text_blocks, word_hashes, word_spans
 from retailpulse.session import cut_lineage
 
 END_OF_TEXT = 1
-_WORDS_KEPT = 400_000
+_WORDS_KEPT = 2_000_000
+_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_STOP = np.isin(np.arange(256), [ord("."), ord(",")])
 
 
 class WordTokenizer:
-    """Token ids of texts, for tokenizers that never join what white space parts.
+    """Token ids of texts, for tokenizers that join nothing across white space and lower A-Z.
 
     Most words of a corpus come again and again, so every distinct word is tokenized once
-    and its ids are looked up from then on.
+    and its ids are looked up by its hash from then on.
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.mark = "|"
+        [self.mark_id] = self._encode(self.mark)
         self._forget()
 
+    def _encode(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def _forget(self) -> None:
-        self.slots: dict[str, int] = {}
-        self.ids = np.zeros(0, np.uint32)
+        self.hashes = np.zeros(0, np.uint64)  # in order; starts and lengths go with them
         self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
 
-    def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.slots.update(zip(words, range(len(self.slots), len(self.slots) + len(words))))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for own in found for i in own), np.uint32, lengths.sum())])
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts one after the other, and the number of ids of each text."""
-        texts = pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), "\n", " ")
-        split = pc.split_pattern(texts, " ")
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        if len(self.slots) > _WORDS_KEPT:
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Note the ids of new words, given in the order of their hashes."""
+        # One call for all, with a mark between words, as a call costs more than a word.
+        plain = [word for word in words if self.mark not in word]
+        ids = np.array(self._encode(f" {self.mark} ".join([*plain, ""])), np.uint32)
+        marks = np.flatnonzero(ids == self.mark_id)
+        ids, lengths = np.delete(ids, marks), np.diff(np.concatenate([[-1], marks])) - 1
+        if len(plain) < len(words):
+            parts = iter(np.split(ids, np.cumsum(lengths)[:-1]))
+            parts = [next(parts) if self.mark not in word else np.array(self._encode(word), np.uint32) for word in words]
+            ids, lengths = np.concatenate(parts).astype(np.uint32), np.array([len(part) for part in parts])
+        at = np.searchsorted(self.hashes, hashes)
+        self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(lengths) - lengths)
+        self.lengths = np.insert(self.lengths, at, lengths)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.ids = np.concatenate([self.ids, ids])
+
+    def encode(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts of a block one after the other, and the number of ids of each."""
+        # A full stop or comma between a letter and a space is a token of its own.
+        stop = np.zeros(len(data), bool)
+        stop[1:-1] = _STOP[data[1:-1]] & _LETTER[data[:-2]] & _SPACE[data[2:]]
+        starts, ends = word_spans(offsets, data, np.flatnonzero(stop))
+        hashes, first, word = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        if len(self.hashes) > _WORDS_KEPT:
             self._forget()
-        if new := [w for w in distinct if w not in self.slots]:
-            self._learn(new)
-        slot = np.fromiter((self.slots[w] for w in distinct), np.int64, len(distinct))[words.indices.to_numpy()]
-        lengths = self.lengths[slot]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.ids[np.arange(total) + np.repeat(self.starts[slot] - ends + lengths, lengths)]
-        bounds = np.concatenate([[0], ends])[split.offsets.to_numpy()]
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.ones(len(hashes), bool)
+        new[at < len(self.hashes)] = self.hashes[at[at < len(self.hashes)]] != hashes[at < len(self.hashes)]
+        if new.any():
+            raw = data.tobytes()
+            self._learn(hashes[new], [raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+            at = np.searchsorted(self.hashes, hashes)
+        at = at[word]
+        lengths = self.lengths[at]
+        done = np.cumsum(lengths)
+        ids = self.ids[np.arange(lengths.sum()) + np.repeat(self.starts[at] - done + lengths, lengths)]
+        bounds = np.concatenate([[0], done])[np.searchsorted(starts, offsets)]
         return ids, np.diff(bounds)
 
 
@@ -75,10 +98,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokenizer(tokenizer)
         for batch in batches:
-            # A few hundred texts at a time bound the memory their ids take.
-            for first in range(0, len(batch), 500):
-                part = batch.slice(first, 500)
-                ids, lengths = words.encode(part.column("text"))
+            for first, offsets, data in text_blocks(batch.column("text")):
+                ids, lengths = words.encode(offsets, data)
+                part = batch.slice(first, len(lengths))
                 rows, at = [], 0
                 for row, n in enumerate(lengths.tolist()):
                     own = np.append(ids[at:at + n], np.uint32(END_OF_TEXT)).astype("<u4")

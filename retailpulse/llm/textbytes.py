@@ -82,32 +82,44 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a block in order, and the number of words of each text.
+def word_spans(offsets: np.ndarray, data: np.ndarray, apart: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """First and last byte (exclusive) of the words of a block, in order.
 
-    A word is a run of bytes other than ASCII white space; A-Z count as a-z.
+    A word is a run of bytes other than ASCII white space.  apart: positions where a word
+    begins even without a space before it.
     """
     inside = ~_SPACE[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
-    before = np.concatenate([[False], inside[:-1]]) if len(data) else inside
-    starts = np.flatnonzero(inside & (~before | edge[:-1]))
-    after = np.concatenate([inside[1:], [False]]) if len(data) else inside
-    ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
-    sums = prefix_sums(_LOWER[data], _WORD_CODES)
-    return span_hashes(sums, starts, ends), np.diff(np.searchsorted(starts, offsets))
+    if apart is not None:
+        edge[apart] = True
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= ~inside[:-1] | edge[1:-1]
+    last[:-1] &= ~inside[1:] | edge[1:-1]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each word, A-Z read as a-z."""
+    return span_hashes(prefix_sums(_LOWER[data], _WORD_CODES), starts, ends)
+
+
+def words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a block in order, and the number of words of each text."""
+    starts, ends = word_spans(offsets, data)
+    return word_hashes(data, starts, ends), np.diff(np.searchsorted(starts, offsets))
 
 
-def shingles(word_hashes: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def shingles(hashes: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the runs of ``size`` words of each text, repeats included, and their number.
 
     A text of fewer words gives its whole word sequence as one shingle; one without
     words gives none.
     """
-    if not len(word_hashes):
-        return word_hashes, counts * 0
-    padded = np.concatenate([word_hashes, np.zeros(size, np.uint64)])
-    n = len(word_hashes)
+    if not len(hashes):
+        return hashes, counts * 0
+    padded = np.concatenate([hashes, np.zeros(size, np.uint64)])
+    n = len(hashes)
     run = np.zeros(n, np.uint64)
     left = np.repeat(np.cumsum(counts), counts) - np.arange(n)
     for k in range(size):
