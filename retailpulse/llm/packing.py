@@ -24,8 +24,9 @@ from retailpulse.session import cut_lineage
 END_OF_TEXT = 1
 _WORDS_KEPT = 2_000_000
 _LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
-_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-_STOP = np.isin(np.arange(256), [ord("."), ord(",")])
+# ASCII signs that end a run of letters.  The bar is left out, as it stands in the names of
+# special tokens.
+_SIGN = np.isin(np.arange(256), [c for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "|"])
 
 
 class WordTokenizer:
@@ -71,10 +72,9 @@ class WordTokenizer:
 
     def encode(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a block one after the other, and the number of ids of each."""
-        # A full stop or comma between a letter and a space is a token of its own.
-        stop = np.zeros(len(data), bool)
-        stop[1:-1] = _STOP[data[1:-1]] & _LETTER[data[:-2]] & _SPACE[data[2:]]
-        starts, ends = word_spans(offsets, data, np.flatnonzero(stop))
+        # Tokens never go on from a letter to a sign, so "end." is "end" and ".".
+        signs = np.flatnonzero(_SIGN[data[1:]] & _LETTER[data[:-1]]) + 1
+        starts, ends = word_spans(offsets, data, signs)
         hashes, first, word = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.hashes) > _WORDS_KEPT:
             self._forget()
