@@ -52,7 +52,7 @@ def _filings(signature: np.ndarray) -> np.ndarray:
 
 def _lists(values: np.ndarray) -> pa.Array:
     rows, width = values.shape
-    return pa.ListArray.from_arrays(pa.array(np.arange(0, (rows + 1) * width, width or 1)[:rows + 1], pa.int32()),
+    return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * width, pa.int32()),
                                     pa.array(values.ravel().view(np.int64)))
 
 
@@ -64,7 +64,7 @@ def document_signatures(docs: DataFrame, size: int) -> DataFrame:
     """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, offsets, data in text_blocks(batch.column("text")):
+            for first, offsets, data in text_blocks(batch.column("text"), 1 << 19):
                 every, counts = shingles(*words(offsets, data), size)
                 # Distinct shingles of each text, in order: sorted by text, then hash.
                 text = np.repeat(np.arange(len(counts)), counts)
@@ -178,7 +178,7 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, size: int, similarity:
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, offsets, data in text_blocks(batch.column("text")):
+            for first, offsets, data in text_blocks(batch.column("text"), 1 << 19):
                 every, counts = shingles(*words(offsets, data), size)
                 own = [np.unique(s).tobytes() for s in np.split(every, np.cumsum(counts)[:-1])]
                 part = batch.slice(first, len(counts)).drop_columns(["text"])
