@@ -4,6 +4,8 @@ Everything is a built-in Spark expression (no Python per row), so these stay
 inside whole-stage code generation.
 """
 
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -69,18 +71,14 @@ def strip_tags(c) -> Column:
     return F.regexp_replace(col_of(c), r"(?s)<[^>]*>", "")
 
 
-# Named HTML entities decoded by name (the common ones on real pages); other names are
-# left as written.  Numeric entities (&#233; and &#xE9;) are decoded for any code point.
-NAMED_ENTITIES = {
-    "amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\u00a0",
-    "ndash": "\u2013", "mdash": "\u2014", "lsquo": "\u2018", "rsquo": "\u2019",
-    "ldquo": "\u201c", "rdquo": "\u201d", "hellip": "\u2026", "bull": "\u2022",
-    "middot": "\u00b7", "copy": "\u00a9", "reg": "\u00ae", "trade": "\u2122",
-    "euro": "\u20ac", "pound": "\u00a3", "yen": "\u00a5", "cent": "\u00a2", "deg": "\u00b0",
-    "times": "\u00d7", "divide": "\u00f7", "plusmn": "\u00b1", "para": "\u00b6",
-    "sect": "\u00a7", "laquo": "\u00ab", "raquo": "\u00bb", "uarr": "\u2191", "darr": "\u2193",
-}
-_ENTITY_PARTS = r"&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|&[A-Za-z][A-Za-z0-9]{1,31};|[^&]+|&"
+# Names as HTML defines them: most end in ";", and some old ones also count without it,
+# even at the start of a longer name ("&notit;" reads as "\u00acit;").
+_OLD_NAMES = "|".join(sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True))
+_NAME_TABLE = "\x01".join(f"{name}\x02{text}" for name, text in html5.items())
+_ENTITY_PARTS = r"&#[0-9]+;?|&#[xX][0-9a-fA-F]+;?|&[A-Za-z][A-Za-z0-9]*;?|[^&]+|&"
+# Numbers 128 to 159 are read as Windows-1252 bytes, where that has a character.
+_CONTROLS = "".join(map(chr, range(128, 160)))
+_WINDOWS = "".join(bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160))
 
 
 def _code_point_text(n: Column) -> Column:
@@ -95,23 +93,25 @@ def _code_point_text(n: Column) -> Column:
 
 
 def decode_entities(c) -> Column:
-    """HTML entities decoded inside the JVM: numeric ones and the common named ones.
+    """HTML entities decoded inside the JVM: numeric ones and all named ones.
 
     The text is cut into entity and non-entity pieces; each entity piece is
     replaced by its character and the pieces joined again.  The input expression
     is referenced once, so callers may pass an expensive expression.
     """
     x = col_of(c)
-    names = F.create_map(*[v for k, ch in NAMED_ENTITIES.items() for v in (F.lit(k), F.lit(ch))])
+    names = F.str_to_map(F.lit(_NAME_TABLE), F.lit("\x01"), F.lit("\x02"))
     parts = F.regexp_extract_all(x, F.lit(_ENTITY_PARTS), 0)
 
     def piece(p):
-        dec = F.when(p.rlike(r"^&#[0-9]+;$"), F.regexp_extract(p, r"([0-9]+)", 1).try_cast("int"))
-        hexa = F.when(p.rlike(r"^&#[xX]"), F.conv(F.regexp_extract(p, r"^&#[xX]([0-9a-fA-F]+)", 1), 16, 10)
-                      .try_cast("int"))
+        dec = F.when(p.rlike(r"^&#[0-9]"), F.coalesce(F.regexp_extract(p, r"([0-9]+)", 1).try_cast("int"), F.lit(-1)))
+        hexa = F.when(p.rlike(r"^&#[xX]"), F.coalesce(
+            F.conv(F.regexp_extract(p, r"^&#[xX]([0-9a-fA-F]+)", 1), 16, 10).try_cast("int"), F.lit(-1)))
         num = F.coalesce(dec, hexa)
-        named = F.when(p.rlike(r"^&[A-Za-z]"), F.try_element_at(names, F.regexp_extract(p, r"^&([A-Za-z0-9]+);$", 1)))
-        decoded = F.coalesce(F.when(num.isNotNull(), _code_point_text(num)), named, p)
+        old = F.regexp_extract(p, f"^&({_OLD_NAMES})", 1)
+        decoded = F.coalesce(F.when(num.isNotNull(), F.translate(_code_point_text(num), _CONTROLS, _WINDOWS)),
+                             F.try_element_at(names, F.substr(p, F.lit(2))),
+                             F.when(old != "", F.concat(F.try_element_at(names, old), F.substr(p, F.length(old) + 2))), p)
         # most pieces are plain text: one prefix test, no entity expressions
         return F.when(p.startswith("&") & (F.length(p) > 1), decoded).otherwise(p)
     return F.array_join(F.transform(parts, piece), "")

@@ -35,8 +35,9 @@ def order_table_rows(pages: DataFrame, table_id: str = TOP_ORDERS_TABLE_ID) -> D
     cells holds the untouched inner HTML of the row's <td> elements, in order.
     Pages without the table give no rows; other tables are ignored.
     """
+    own_id = rf"(?-i:\"{table_id}\"|'{table_id}'|{table_id}(?=[\s>]))"
     table = F.regexp_extract(
-        "html", rf"(?is)<table\b[^>]*\bid\s*=\s*[\"']?{table_id}[\"']?[^>]*>(.*?)</table\s*>", 1)
+        "html", rf"(?is)<table(?:\s[^>]*?)?\sid\s*=\s*{own_id}[^>]*>(.*?)</table\s*>", 1)
     body = F.regexp_extract(table, r"(?is)<tbody\b[^>]*>(.*?)</tbody\s*>", 1)
     rows = F.regexp_extract_all(body, F.lit(r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"), 1)
     exploded = spread(pages).select("page_file", "process_datetime",
@@ -96,7 +97,11 @@ def parse_order_rows(rows: DataFrame, site: str = BROKER_SITE) -> DataFrame:
                                             "r_ratio", "r_news", "r_href"]],
         F.regexp_replace(_clean("r_buys"), ",", "").alias("buys"),
         F.regexp_replace(_clean("r_sells"), ",", "").alias("sells"))
-    wide = r"^[+-]?[0-9]{1,30}$"
+
+    def wide(c):
+        # digits beyond what a decimal holds are out of any range
+        return F.when(F.col(c).rlike(r"^[+-]?[0-9]+$"),
+                      F.coalesce(F.col(c).try_cast("decimal(38,0)"), F.lit("9" * 38).cast("decimal(38,0)")))
     return texts.select(
         "page_file", "row_pos", "process_datetime",
         "rank", "symbol",
@@ -110,8 +115,7 @@ def parse_order_rows(rows: DataFrame, site: str = BROKER_SITE) -> DataFrame:
         int_text("sells").try_cast("int").alias("sell_order_quantity"),
         _blank_null("news").alias("news_title"),
         absolute_url(site, _blank_null("href")).alias("new_url"),
-        F.when(F.col("buys").rlike(wide), F.col("buys").try_cast("decimal(38,0)")).alias("buy_qty_wide"),
-        F.when(F.col("sells").rlike(wide), F.col("sells").try_cast("decimal(38,0)")).alias("sell_qty_wide"))
+        wide("buys").alias("buy_qty_wide"), wide("sells").alias("sell_qty_wide"))
 
 
 def reject_reason(df: DataFrame) -> F.Column:

@@ -4,6 +4,11 @@ Pages built here are made up for the tests; the parse is also checked against a
 plain-Python reading of the saved pages with the standard library's HTML parser.
 """
 
+from html import unescape
+from html.entities import html5
+
+from retailpulse.functions.text import decode_entities
+from retailpulse.operators.orders import order_table_rows, parse_order_rows, split_rejects
 import datetime as dt
 import re
 from html.parser import HTMLParser
@@ -147,3 +152,34 @@ def test_ingest_new_rows_and_rerun(spark, work_dir):
     again = run_order_page_ingest(spark, pages, flow, f"{work_dir}/ingest/q", f"{work_dir}/ingest/loaded")
     assert again.count() == 0
     assert spark.read.parquet(flow).count() == 3
+
+
+def test_entities_decode_as_html_defines_them(spark):
+    names = [f"a&{name} b" for name in html5]
+    odd = ["&notit; x", "&#233;&#xE9;&#xe9 &#0233;", "&#128;&#129;&#0;&#99999999999;", "& &; &# &unknown; &amp;amp;", "plain"]
+    df = spark.createDataFrame(list(enumerate(names + odd)), "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(decode_entities("t")).collect()]
+    assert got[:len(names)] == [unescape(t) for t in names]
+    assert got[len(names):] == ["\u00acit; x", "\u00e9\u00e9\u00e9 \u00e9", "\u20ac\x81\ufffd\ufffd", "& &; &# &unknown; &amp;", "plain"]
+
+
+def test_only_the_table_with_the_exact_id_is_read(spark):
+    # Decoy tables made up for this test.
+    def table(attributes, text):
+        return f"<table {attributes}><tbody><tr><td>{text}</td></tr></tbody></table>"
+    decoys = table('id="topOrdersTableOld"', "old") + table('data-id="topOrdersTable"', "data") + table('id="TOPORDERSTABLE"', "case")
+    pages = [decoys + table(real, "real") for real in ('class="x" id="topOrdersTable"', "id='topOrdersTable' width=1", "id=topOrdersTable")]
+    df = spark.createDataFrame([(str(i), None, p) for i, p in enumerate([*pages, decoys])],
+                               "page_file string, process_datetime timestamp, html string")
+    rows = order_table_rows(df).collect()
+    assert sorted((r["page_file"], r["cells"]) for r in rows) == [("0", ["real"]), ("1", ["real"]), ("2", ["real"])]
+
+
+def test_quantities_of_any_length_are_quarantined(spark):
+    cells = ["<span>1</span>", "<span>ABC</span>", "Abc", "", "<span>{}</span>", "", "<span>5</span>", ""]
+    quantities = ["12", "9" * 12, "9" * 35, "9" * 60, "-" + "9" * 60]
+    rows = [("p", i, None, [c.format(q) for c in cells]) for i, q in enumerate(quantities)]
+    df = spark.createDataFrame(rows, "page_file string, row_pos int, process_datetime timestamp, cells array<string>")
+    accepted, rejected = split_rejects(parse_order_rows(df))
+    assert [r["row_pos"] for r in accepted.collect()] == [0]
+    assert {r["reason"] for r in rejected.collect()} == {"out_of_range:buy_order_quantity"} and rejected.count() == 4
