@@ -341,12 +341,28 @@ def lexicon_frame(spark, entries: Iterable[tuple[str, str, str]] = DEFAULT_LEXIC
     return spark.createDataFrame(list(entries), "word string, lemma string, pos string")
 
 
+def with_regular_forms(lexicon: DataFrame) -> DataFrame:
+    """The lexicon plus -s, -ed and -ing forms of its verbs that it does not list itself."""
+    verb = F.col("lemma")
+    stem = F.regexp_replace(verb, "e$", "")
+    third = F.when(verb.rlike("[^aeiou]y$"), F.regexp_replace(verb, "y$", "ies")) \
+             .when(verb.rlike("(s|x|z|ch|sh|o)$"), F.concat(verb, F.lit("es"))).otherwise(F.concat(verb, F.lit("s")))
+    past = F.when(verb.rlike("[^aeiou]y$"), F.regexp_replace(verb, "y$", "ied")).otherwise(F.concat(stem, F.lit("ed")))
+    # a single vowel before the last consonant doubles that consonant: get, getting
+    doubled = F.when(verb.rlike("^[^aeiou]*[aeiou][^aeiouwxy]$"), F.concat(verb, F.right(verb, F.lit(1)))).otherwise(stem)
+    forms = F.array(third, past, F.concat(stem, F.lit("ing")), F.concat(doubled, F.lit("ed")), F.concat(doubled, F.lit("ing")))
+    regular = (lexicon.where(F.col("pos").startswith("VB") & (F.col("word") == verb))
+               .select(F.explode(forms).alias("word"), "lemma", "pos").dropDuplicates(["word"]))
+    return lexicon.unionByName(regular.join(lexicon.select("word"), "word", "left_anti"))
+
+
 def noun_gate_filter(lexicon: DataFrame, noun_tags=NOUN_TAGS) -> Callable[[DataFrame], DataFrame]:
     """Token filter: keep tokens whose lower-cased word is unknown or tagged as a noun.
 
-    The lexicon is joined by a size-checked broadcast on the lower-cased token.
+    The lexicon and the regular forms of its verbs are joined by a size-checked
+    broadcast on the lower-cased token, so an inflected verb is read as its lemma.
     """
-    lex = bounded_broadcast(lexicon.select(F.col("word").alias("lx_word"), F.col("pos").alias("lx_pos")))
+    lex = bounded_broadcast(with_regular_forms(lexicon).select(F.col("word").alias("lx_word"), F.col("pos").alias("lx_pos")))
 
     def apply(t: DataFrame) -> DataFrame:
         j = t.join(lex, F.lower(t["token"]) == lex["lx_word"], "left")

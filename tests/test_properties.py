@@ -114,3 +114,9 @@ def test_tokens_equal_plain_tokenizer(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i: list(r.toks) for r in df.select("i", tokens("t").alias("toks")).collect()}
     assert got == {i: clean_tokens(t) for i, t in enumerate(texts)}
+
+
+def test_inflected_verbs_are_not_nouns(spark):
+    forms = {r["word"]: r["pos"] for r in X.with_regular_forms(X.lexicon_frame(spark)).collect()}
+    assert {forms[w] for w in ("holds", "holding", "buys", "buying", "selling", "getting", "goes", "sees")} == {"VB"}
+    assert forms["going"] == "VBG" and "moon" not in forms  # listed entries stay; unlisted words count as nouns
