@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from retailpulse.functions.numbers import int_text, num_text
 from retailpulse.functions.text import (absolute_url, clean_key, decode_entities, strip_tags,
                                         strip_ws)
-from retailpulse.functions.times import text_day
+from retailpulse.functions.times import ntz_lit, parse_day, text_day
 from retailpulse.session import spread
 
 TOP_ORDERS_TABLE_ID = "topOrdersTable"
@@ -283,8 +283,12 @@ def attention_vs_flow(flow: DataFrame, daily: DataFrame, start="2020-12-16",
     sells are the group's value when all non-null values agree, else null; sums
     run over joined rows, so two captures on a day double them.
     """
-    o = _flow_side(flow).withColumn("rank_i", int_text("rank").try_cast("int"))
-    m = _mention_side(daily).where(F.col("mention_day") >= F.lit(start).cast("date"))
+    # The bounds on stored columns reach the scans; a day never sorts before its own text.
+    first_day = parse_day(start).isoformat()
+    o = _flow_side(flow.where(F.col("process_datetime") >= ntz_lit(first_day)))
+    o = o.withColumn("rank_i", int_text("rank").try_cast("int"))
+    m = _mention_side(daily.where(F.col("stock_match_date") >= F.lit(first_day)))
+    m = m.where(F.col("mention_day") >= F.lit(first_day).cast("date"))
     if symbols is not None:
         o = o.where(F.col("symbol").isin(*[s.upper().rstrip() for s in symbols]))
         how = "inner"

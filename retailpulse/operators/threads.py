@@ -2,9 +2,9 @@
 
 A fetch row holds a post and every comment of it (at any depth) as a flat array
 linked by parent_id, so flattening is one narrow ``inline`` with no shuffle.
-The snapshot picks the latest fetch not after the run time with an aggregate and
-an equi-join on that one value, takes its ten top posts with an ordered limit,
-and only then expands their comments.
+The snapshot finds the time of the latest fetch not after the run time, which
+filters the scan, ranks the names of that fetch's posts, and reads and expands the
+comments of the ten top ones only.
 """
 
 import datetime as _dt
@@ -44,9 +44,8 @@ def latest_fetch(threads: DataFrame, as_of) -> DataFrame:
     """Rows of the latest fetch whose fetch time is not after as_of (UTC wall time)."""
     limit = wall_epoch(as_of)
     eligible = threads.where(F.col("fetched_utc") <= F.lit(limit))
-    last = eligible.agg(F.max("fetched_utc").alias("last_fetch"))
-    # a one-row side: broadcasting it is bounded by construction
-    return eligible.join(F.broadcast(last), eligible["fetched_utc"] == last["last_fetch"]).drop("last_fetch")
+    last = eligible.agg(F.max("fetched_utc"))
+    return threads.where(F.col("fetched_utc") == last.scalar())
 
 
 def thread_snapshot(threads: DataFrame, as_of="2021-02-20 12:00:00", k: int = TOP_POSTS) -> DataFrame:
@@ -57,8 +56,13 @@ def thread_snapshot(threads: DataFrame, as_of="2021-02-20 12:00:00", k: int = TO
     post within one fetch count once, and exact repeated output rows appear once.
     """
     a = parse_wall(as_of)
-    fetch = latest_fetch(threads, a).dropDuplicates(["fetched_utc", "name"])
-    top = fetch.orderBy(F.col("listing_rank").asc_nulls_last(), F.col("id").asc_nulls_last()).limit(k)
+    fetch = latest_fetch(threads, a)
+    names = (fetch.groupBy(F.col("name").alias("top_name"))
+             .agg(F.min(F.struct(F.col("listing_rank").isNull(), "listing_rank", F.col("id").isNull(), "id")).alias("place"))
+             .orderBy("place").limit(k))
+    # k names at most; each post is then expanded where its name hashes to
+    top = (fetch.join(F.broadcast(names), F.col("name").eqNullSafe(F.col("top_name")), "left_semi")
+           .dropDuplicates(["name"]))
     rows = flatten_threads(top).drop("fetched_utc")
     day_start = _dt.datetime(a.year, a.month, a.day) - _dt.timedelta(days=1)
     keep_comment = (F.col("post_type") != "comment") | (F.col("created_utc") >= ntz_lit(a - _dt.timedelta(hours=24)))

@@ -27,6 +27,14 @@ def test_reports_broadcast_dimensions_and_push_dates(spark):
     assert "WindowGroupLimit" in p and "In(Position, [LONG,PASS,PIPELINE,SHORT])" in p
 
 
+def test_charts_and_snapshots_prune_their_scans(spark):
+    p = formatted(reports.attention_vs_flow(spark, data_root(ROOT)))
+    assert "GreaterThanOrEqual(process_datetime,2020-12-16T00:00)" in p
+    assert "GreaterThanOrEqual(stock_match_date,2020-12-16)" in p
+    scans = [part for part in plan(ingest.thread_snapshot(spark, data_root(ROOT))).split("FileScan")[1:] if "comments#" in part]
+    assert scans and all("fetched_utc" in s.split("DataFilters: [")[1] and "ubquery" in s.split("DataFilters: [")[1] for s in scans)
+
+
 def test_alerts_prune_to_one_day_and_limit_before_shuffle(spark):
     p = formatted(alerts.alert_evidence(spark, data_root(ROOT)))
     assert "GreaterThanOrEqual(created_utc,2021-02-26T00:00)" in p and "LessThan(created_utc,2021-02-27T00:00)" in p
