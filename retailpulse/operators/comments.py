@@ -132,7 +132,7 @@ def parse_comment_message(value) -> F.Column:
     return F.from_json(value, COMMENT_RECORD)
 
 
-def thread_roots(raw: DataFrame, max_rounds: int = 64) -> DataFrame:
+def thread_roots(raw: DataFrame) -> DataFrame:
     """For every comment name, the post (or missing id) at the root of its reply chain.
 
     Links name -> parent_id are followed by pointer doubling: each round joins the
@@ -154,19 +154,19 @@ def thread_roots(raw: DataFrame, max_rounds: int = 64) -> DataFrame:
                       .select("name", F.col("parent_id").alias("target"),
                               F.lit(1).cast("long").alias("depth"),
                               (F.col("n").isNull()).alias("done")))
-    for _ in range(max_rounds):
-        if cur.where(~F.col("done")).limit(1).count() == 0:
-            break
+    while not cur.where(~F.col("done")).isEmpty():
         other = cur.select(F.col("name").alias("b_name"), F.col("target").alias("b_target"),
                            F.col("depth").alias("b_depth"), F.col("done").alias("b_done"))
-        nxt = cur.join(other, (F.col("target") == F.col("b_name")) & ~F.col("done"), "left")
+        # finished chains stay out of the join: many end at the same post
+        nxt = cur.where(~F.col("done")).join(other, F.col("target") == F.col("b_name"), "left")
         depth = F.col("depth") + F.coalesce(F.col("b_depth"), F.lit(0))
         cur = cut_lineage(nxt.select(
             "name",
             F.when(F.col("b_name").isNotNull(), F.col("b_target")).otherwise(F.col("target")).alias("target"),
             depth.alias("depth"),
             # a chain longer than the number of names has entered a cycle
-            (F.col("done") | F.coalesce(F.col("b_done"), F.lit(False)) | (depth > cap)).alias("done")))
+            (F.coalesce(F.col("b_done"), F.lit(False)) | (depth > cap)).alias("done"))
+            .unionByName(cur.where("done")))
     finished = cur.where(F.col("depth") <= cap)
     roots = finished.select("name", F.col("target").alias("root_id"),
                             F.col("depth").cast("int").alias("depth"),
