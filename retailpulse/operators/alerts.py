@@ -157,6 +157,16 @@ def ledger_rows(alerts: DataFrame, as_of) -> DataFrame:
                          "ticker", F.col("ticker_count").cast("long").alias("comment_num"))
 
 
+def unrecorded_alerts(sent: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Ledger rows for those sent alerts whose day, analyst and ticker the ledger lacks."""
+    known = ledger.select(F.to_date("alert_datetime").alias("k_day"), F.col("analyst").alias("k_analyst"),
+                          F.col("ticker").alias("k_ticker"))
+    same = ((F.to_date("alert_datetime") == F.col("k_day")) & F.col("analyst").eqNullSafe(F.col("k_analyst"))
+            & F.col("ticker").eqNullSafe(F.col("k_ticker")))
+    return sent.join(known, same, "left_anti").select(
+        "alert_datetime", "analyst", "position", "ticker", F.col("ticker_count").cast("long").alias("comment_num"))
+
+
 def alert_ledger_after(mentions: DataFrame, portfolio: DataFrame, ledger: DataFrame,
                        day=DEFAULT_DAY, as_of=None, threshold: int = ALERT_THRESHOLD) -> DataFrame:
     """The full ledger after a run: every existing row plus today's new alerts.

@@ -71,16 +71,29 @@ def mention_alerts(spark: SparkSession, root: str, day=DAY, as_of=None) -> DataF
                             day, as_of)
 
 
+def record_sent_alerts(spark: SparkSession, outbox_path: str, ledger_path: str, day=DAY) -> None:
+    """Record a day's outbox rows in the ledger, unless it holds them already."""
+    try:
+        sent = spark.read.parquet(outbox_path)
+    except Exception as e:  # nothing was ever sent
+        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+            raise
+        return
+    sent = sent.where(F.col("alert_day") == F.lit(parse_day(day)))
+    new = cut_lineage(A.unrecorded_alerts(sent, read_path(spark, ledger_path, "alert_ledger")))
+    if not new.isEmpty():
+        append_table(new, ledger_path)
+
+
 def run_alert_job(spark: SparkSession, mentions_path: str, portfolio_path: str, ledger_path: str,
                   analysts_path: str, outbox_path: str, day=DAY, as_of=None) -> DataFrame:
     """One alert pass: write today's outbox rows, then record them in the ledger.
 
-    The outbox is partitioned by (alert_day, run); a retried run overwrites only
-    its own partition, so it never duplicates messages.  The ledger append is
-    computed from the same ledger state as the outbox (the ledger is written
-    last), and a later run for the same day finds today's ledger rows and emits
-    nothing.
+    The outbox is partitioned by (alert_day, run).  Every run first records what the
+    day's outbox holds and the ledger lacks, so alerts of a run that ended between its
+    two writes are not sent again, neither by its retry nor by a later run.
     """
+    record_sent_alerts(spark, outbox_path, ledger_path, day)
     as_of = as_of or f"{parse_day(day)} 23:59:59"
     out = A.mention_alerts(read_path(spark, mentions_path, "mentions"),
                            read_path(spark, portfolio_path, "portfolio"),
@@ -92,12 +105,10 @@ def run_alert_job(spark: SparkSession, mentions_path: str, portfolio_path: str,
     tagged = (out.withColumn("alert_day", out["alert_datetime"].cast("date"))
                  .withColumn("run", F.lit(run)))
     overwrite_partitions(tagged, outbox_path, ["alert_day", "run"])
-    # what was emitted, read back: the ledger records exactly the outbox rows
-    emitted = (spark.read.parquet(outbox_path)
-               .where((F.col("alert_day") == F.lit(parse_day(day))) & (F.col("run") == run))
-               .drop("alert_day", "run"))
-    append_table(A.ledger_rows(emitted, as_of), ledger_path)
-    return emitted
+    record_sent_alerts(spark, outbox_path, ledger_path, day)
+    return (spark.read.parquet(outbox_path)
+            .where((F.col("alert_day") == F.lit(parse_day(day))) & (F.col("run") == run))
+            .drop("alert_day", "run"))
 
 
 def run_ledger_append(spark: SparkSession, mentions_path: str, portfolio_path: str, ledger_path: str,

@@ -9,7 +9,7 @@ read back as a DataFrame.
 from pyspark.sql import DataFrame, SparkSession
 
 from retailpulse.session import run_folder
-from retailpulse.sources.tables import table_path
+from retailpulse.sources.tables import read_table, table_path
 from retailpulse.streaming import jobs as J
 
 
@@ -57,10 +57,11 @@ def stream_daily_mentions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Alerts fired by the streaming alert job over the stored mentions."""
+    """Alerts fired by the streaming alert job over the stored mentions, with a copy of the ledger."""
     run = run_folder(spark, "stream_alerts")
+    read_table(spark, root, "alert_ledger").write.parquet(f"{run}/ledger")
     _await(J.run_alert_stream(spark, table_path(root, "mentions"), table_path(root, "portfolio"),
-                              table_path(root, "alert_ledger"), f"{run}/fired", f"{run}/checkpoint"))
+                              f"{run}/ledger", f"{run}/fired", f"{run}/checkpoint"))
     fired = J.read_output(spark, f"{run}/fired", "day date, analyst string, position string, ticker string, "
                                                  "ticker_count bigint")
     return fired.select("day", "analyst", "position", "ticker", "ticker_count")

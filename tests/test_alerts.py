@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from retailpulse.operators import alerts as A
@@ -76,6 +77,25 @@ def test_alert_job_second_run_emits_nothing(spark, work_dir):
     assert unrouted.recipients == []
 
 
+def test_alerts_of_a_run_that_ended_early_are_not_sent_again(spark, work_dir, monkeypatch):
+    m, p, l, a = frames(spark, [mention(f"c{i}", "GME") for i in range(5)], [("GME", "AN1", "LONG")])
+    base = os.path.join(work_dir, "early")
+    paths = [os.path.join(base, name) for name in ("mentions", "portfolio", "ledger", "analysts", "outbox")]
+    for df, path in zip((m, p, l, a), paths):
+        df.write.parquet(path)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as broken:
+        broken.setattr("retailpulse.plans.alerts.append_table", stop)
+        with pytest.raises(RuntimeError):
+            run_alert_job(spark, *paths, DAY, f"{DAY} 12:00:00")
+    assert spark.read.parquet(paths[4]).count() == 1
+    assert run_alert_job(spark, *paths, DAY, f"{DAY} 13:00:00").count() == 0
+    assert spark.read.parquet(paths[4]).count() == 1
+    assert [r.comment_num for r in spark.read.parquet(paths[2]).collect()] == [5]
+
+
 def test_replay_matches_daily_runs(spark):
     from tests.support import data_root
     from retailpulse.sources.tables import read_table

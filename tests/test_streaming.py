@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from retailpulse.operators import alerts as A
 from retailpulse.operators import extraction as X
 from retailpulse.operators import orders as O
-from retailpulse.sources.tables import read_table, symbol_universe
+from retailpulse.sources.tables import read_path, read_table, symbol_universe
 from retailpulse.streaming import jobs as J
 from tests.support import data_root
 
@@ -127,9 +127,10 @@ def test_alert_stream_fires_once_per_day_and_matches_batch(spark, work_dir):
     root = data_root(ROOT)
     base = f"{work_dir}/astream"
     parts = _split(spark, root, "mentions", f"{base}/parts")
+    read_table(spark, root, "alert_ledger").write.parquet(f"{base}/ledger")
     def start():
         return J.run_alert_stream(
-            spark, f"{base}/landing", f"{root}/portfolio.parquet", f"{root}/alert_ledger.parquet", f"{base}/fired",
+            spark, f"{base}/landing", f"{root}/portfolio.parquet", f"{base}/ledger", f"{base}/fired",
             f"{base}/ckpt", threshold=2, max_files_per_trigger=1)
     _run_in_two_parts(parts, f"{base}/landing", start)
     fired = spark.read.parquet(f"{base}/fired").collect()
@@ -143,6 +144,11 @@ def test_alert_stream_fires_once_per_day_and_matches_batch(spark, work_dir):
     assert set(keys) <= set(batch)
     assert len(set(batch) - set(keys)) <= max(2, len(batch) // 20)
     assert all(batch[(r.day, r.analyst, r.ticker)] == r.position for r in fired)
+    # The ledger now holds every fired alert once, so the daily job sends none of them again.
+    grown = read_path(spark, f"{base}/ledger", "alert_ledger")
+    assert grown.count() == led.count() + len(fired)
+    again = A.alert_history_replay(m, p, grown, "2020-08-01", "2021-03-31", threshold=2).collect()
+    assert fired and not set(keys) & {(r.day, r.analyst, r.ticker) for r in again}
 
 
 def test_daily_mention_stream_and_page_stream(spark, work_dir):
