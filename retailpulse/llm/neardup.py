@@ -125,28 +125,37 @@ def candidate_clusters(signatures: DataFrame, max_distance: int, rounds: int = 3
     return connected_components(links)
 
 
-def _links_in_block(left: list[np.ndarray], right: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
-    """Links between two lists of shingle sets, enough to connect all that are connected.
+def _common_shingles(left: list[np.ndarray], right: list[np.ndarray], at_once: int = 1 << 19) -> np.ndarray:
+    """How many shingles each set of ``left`` has in common with each of ``right``.
 
-    Counts of common shingles come from a product of membership matrices, a slice of the
-    shingles at a time.
+    Counts come from products of membership matrices.  The sets are sorted, so they are
+    read together in ranges of hash values that hold about ``at_once`` shingles each.
     """
     sets = left + right
-    every = np.concatenate(sets)
-    shingle, index = np.unique(every, return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    # Shingles with one owner are in no intersection.
-    common = np.bincount(index)[index] > 1
-    index, owner = index[common], owner[common]
-    kept, index = np.unique(index, return_inverse=True)
-    order = np.argsort(index, kind="stable")
-    index, owner = index[order], owner[order]
+    ranges = sum(map(len, sets)) // at_once + 1
+    edges = np.array([2**64 * i // ranges for i in range(1, ranges)], np.uint64)
+    cuts = np.array([[0, *np.searchsorted(s, edges), len(s)] for s in sets])
     both = np.zeros((len(left), len(right)), np.float32)
-    for low in range(0, len(kept), 4096):
-        a, b = np.searchsorted(index, [low, low + 4096])
-        member = np.zeros((len(sets), min(4096, len(kept) - low)), np.float32)
-        member[owner[a:b], index[a:b] - low] = 1
-        both += member[:len(left)] @ member[len(left):].T
+    for k in range(ranges):
+        owner = np.repeat(np.arange(len(sets)), cuts[:, k + 1] - cuts[:, k])
+        _, index = np.unique(np.concatenate([s[c[k]:c[k + 1]] for s, c in zip(sets, cuts)]), return_inverse=True)
+        # Shingles with one owner are in no intersection.
+        common = np.bincount(index)[index] > 1
+        index, owner = index[common], owner[common]
+        kept, index = np.unique(index, return_inverse=True)
+        order = np.argsort(index, kind="stable")
+        index, owner = index[order], owner[order]
+        for low in range(0, len(kept), 4096):
+            a, b = np.searchsorted(index, [low, low + 4096])
+            member = np.zeros((len(sets), min(4096, len(kept) - low)), np.float32)
+            member[owner[a:b], index[a:b] - low] = 1
+            both += member[:len(left)] @ member[len(left):].T
+    return both
+
+
+def _links_in_block(left: list[np.ndarray], right: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
+    """Links between two lists of shingle sets, enough to connect all that are connected."""
+    sets, both = left + right, _common_shingles(left, right)
     sizes = np.array([len(s) for s in sets], float)
     union = sizes[:len(left), None] + sizes[None, len(left):] - both
     linked = 100 * both.astype(float) >= similarity * union
@@ -166,13 +175,16 @@ def _links_in_block(left: list[np.ndarray], right: list[np.ndarray], similarity:
     return out
 
 
-def confirmed_links(docs: DataFrame, clusters: DataFrame, size: int, similarity: int, block: int = 1024) -> DataFrame:
+def confirmed_links(docs: DataFrame, clusters: DataFrame, size: int, similarity: int, block: int = 1024,
+                    block_shingles: int = 1 << 23) -> DataFrame:
     """(a, b): links between documents of a cluster that hold on their full shingle sets.
 
-    A cluster is cut into blocks of about ``block`` documents and every two blocks meet
-    in a task of their own; each gives at most one link for each of its documents.
+    clusters: (node, component, n_shingles).  A cluster is cut into blocks of about
+    ``block`` documents, fewer if they hold over ``block_shingles`` shingles, and every two
+    blocks meet in a task of their own; each gives at most one link for each of its documents.
     """
-    blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    parts = F.greatest(F.count("*") / block, F.sum("n_shingles") / block_shingles)
+    blocks = clusters.groupBy("component").agg(F.ceil(parts).cast("int").alias("blocks"))
     placed = clusters.join(blocks, "component").select(
         F.col("node").alias("doc_id"), "component", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("own"))
 
@@ -220,7 +232,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: int = 80, max_di
     # Documents with equal sets are one: the least id stands for all.
     same = signatures.where("n_shingles > 0").groupBy("set1", "set2").agg(F.min("doc_id").alias("same"))
     first = signatures.join(same, (signatures["doc_id"] == same["same"]) & (signatures["set1"] == same["set1"]), "left_semi")
-    clusters = cut_lineage(candidate_clusters(first.dropDuplicates(["doc_id"]), max_distance))
+    first = first.dropDuplicates(["doc_id"])
+    sizes = first.select(F.col("doc_id").alias("node"), "n_shingles")
+    clusters = cut_lineage(candidate_clusters(first, max_distance).join(sizes, "node"))
     groups = connected_components(confirmed_links(docs.dropDuplicates(["doc_id"]), clusters, size, similarity))
     component = F.coalesce("component", "same", "doc_id")
     return (signatures.select("doc_id", "n_shingles", "set1", "set2").join(same, ["set1", "set2"], "left")
