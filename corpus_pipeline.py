@@ -42,7 +42,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Tokenize and pack into sequences, with the tokenizer from the folder TOKENIZER_DIR."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), block_bytes=1 << 19)
 
 
 STAGES = [

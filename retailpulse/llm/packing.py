@@ -93,12 +93,12 @@ class WordTokenizer:
         return ids, np.diff(bounds)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, size: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, size: int, block_bytes: int = 1 << 21) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): each document's ids and a final end id, cut at ``size``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokenizer(tokenizer)
         for batch in batches:
-            for first, offsets, data in text_blocks(batch.column("text"), 1 << 19):
+            for first, offsets, data in text_blocks(batch.column("text"), block_bytes):
                 ids, lengths = words.encode(offsets, data)
                 part = batch.slice(first, len(lengths))
                 rows, at = [], 0
@@ -164,15 +164,17 @@ def fill_sequences(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarr
     return sequence, offset
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, size: int = 4096, group_pieces: int = 20_000) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, size: int = 4096, group_pieces: int = 20_000,
+                   block_bytes: int = 1 << 21) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32, sequence_id, offset) for every piece.
 
     Each document is tokenized with the tokenizer file at ``tokenizer`` and closed with
     the end id; only documents longer than ``size`` are cut.  A null or empty text is one
     piece holding the end id.  Full pieces are sequences of their own.  Repeated rows are
-    packed each.  Sequences are numbered without order or gaplessness.
+    packed each.  Sequences are numbered without order or gaplessness.  Texts are tokenized
+    in blocks of about ``block_bytes``; small ones take less memory and more time.
     """
-    pieces = cut_lineage(token_pieces(docs, tokenizer, size))
+    pieces = cut_lineage(token_pieces(docs, tokenizer, size, block_bytes))
     groups = max(1, -(-pieces.where(F.col("length") < size).count() // group_pieces))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
