@@ -23,6 +23,7 @@ from retailpulse.session import cut_lineage
 
 END_OF_TEXT = 1
 _WORDS_KEPT = 2_000_000
+_WORDS_A_TEXT = 200
 _LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 # ASCII signs that end a run of letters.  The bar is left out, as it stands in the names of
 # special tokens.
@@ -39,36 +40,52 @@ class WordTokenizer:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_file(path)
+        # Words of a-z alone need no normalizing and no splitting, which take half the time.
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = WhitespaceSplit()
         self.mark = "|"
-        [self.mark_id] = self._encode(self.mark)
+        [self.mark_id] = self._encode(self.tokenizer, [self.mark])
         self._forget()
 
-    def _encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    @staticmethod
+    def _encode(tokenizer, texts: list[str]) -> np.ndarray:
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.array([i for encoding in found for i in encoding.ids], np.uint32)
 
     def _forget(self) -> None:
         self.hashes = np.zeros(0, np.uint64)  # in order; starts and lengths go with them
         self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def _encode_words(self, tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words one after the other, and the number of ids of each."""
+        # Many words in a text, with a mark after each, as a text costs more than a word.
+        ids = self._encode(tokenizer, [f" {self.mark} ".join([*words[i:i + _WORDS_A_TEXT], ""])
+                                       for i in range(0, len(words), _WORDS_A_TEXT)])
+        marks = np.flatnonzero(ids == self.mark_id)
+        return np.delete(ids, marks), np.diff(np.concatenate([[-1], marks])) - 1
+
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Note the ids of new words, given in the order of their hashes."""
-        # One call for all, with a mark between words, as a call costs more than a word.
-        plain = [word for word in words if self.mark not in word]
-        ids = np.array(self._encode(f" {self.mark} ".join([*plain, ""])), np.uint32)
-        marks = np.flatnonzero(ids == self.mark_id)
-        ids, lengths = np.delete(ids, marks), np.diff(np.concatenate([[-1], marks])) - 1
-        if len(plain) < len(words):
-            parts = iter(np.split(ids, np.cumsum(lengths)[:-1]))
-            parts = [next(parts) if self.mark not in word else np.array(self._encode(word), np.uint32) for word in words]
-            ids, lengths = np.concatenate(parts).astype(np.uint32), np.array([len(part) for part in parts])
+        letters, marked, others = [], [], []
+        for i, word in enumerate(words):
+            (marked if self.mark in word else letters if word.isascii() and word.isalpha() else others).append(i)
+        parts = [self._encode_words(self.letters, [words[i].lower() for i in letters]),
+                 self._encode_words(self.tokenizer, [words[i] for i in others])]
+        for i in marked:
+            ids = self._encode(self.tokenizer, [words[i]])
+            parts.append((ids, np.array([len(ids)])))
+        order = np.argsort(letters + others + marked)
+        lengths = np.concatenate([n for _, n in parts])
+        starts = len(self.ids) + np.cumsum(lengths) - lengths
         at = np.searchsorted(self.hashes, hashes)
-        self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(lengths) - lengths)
-        self.lengths = np.insert(self.lengths, at, lengths)
+        self.starts = np.insert(self.starts, at, starts[order])
+        self.lengths = np.insert(self.lengths, at, lengths[order])
         self.hashes = np.insert(self.hashes, at, hashes)
-        self.ids = np.concatenate([self.ids, ids])
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in parts)])
 
     def encode(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a block one after the other, and the number of ids of each."""
@@ -93,7 +110,7 @@ class WordTokenizer:
         return ids, np.diff(bounds)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, size: int, block_bytes: int = 1 << 21) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, size: int, block_bytes: int = 1 << 19) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): each document's ids and a final end id, cut at ``size``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokenizer(tokenizer)
@@ -165,14 +182,14 @@ def fill_sequences(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarr
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, size: int = 4096, group_pieces: int = 20_000,
-                   block_bytes: int = 1 << 21) -> DataFrame:
+                   block_bytes: int = 1 << 19) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32, sequence_id, offset) for every piece.
 
     Each document is tokenized with the tokenizer file at ``tokenizer`` and closed with
     the end id; only documents longer than ``size`` are cut.  A null or empty text is one
     piece holding the end id.  Full pieces are sequences of their own.  Repeated rows are
     packed each.  Sequences are numbered without order or gaplessness.  Texts are tokenized
-    in blocks of about ``block_bytes``; small ones take less memory and more time.
+    in blocks of about ``block_bytes``, which bounds the memory of a task.
     """
     pieces = cut_lineage(token_pieces(docs, tokenizer, size, block_bytes))
     groups = max(1, -(-pieces.where(F.col("length") < size).count() // group_pieces))
