@@ -28,24 +28,21 @@ def comment_stream_dedup(spark: SparkSession, root: str, delay: str = J.DEFAULT_
     return out.select("id", "name", "body", "ups", "score", "created_utc")
 
 
-def _comment_stream(spark: SparkSession, root: str) -> str:
+def comment_mention_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Mentions stored by the comment stream: one row per (comment id, ticker)."""
     run = run_folder(spark, "comment_stream")
     src = table_path(root, "raw_comments")
     _await(J.run_comment_stream(spark, src, src, table_path(root, "symbols"), f"{run}/mentions",
                                 f"{run}/action_counts", f"{run}/messages", f"{run}/checkpoint"))
-    return run
-
-
-def comment_mention_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Mentions stored by the comment stream: one row per (comment id, ticker)."""
-    run = _comment_stream(spark, root)
     out = J.read_output(spark, f"{run}/mentions", "comment_id string, ticker string, created_utc timestamp_ntz")
     return out.select("comment_id", "ticker", "created_utc")
 
 
 def stream_action_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Daily action totals: the comment stream's per-batch deltas summed."""
-    run = _comment_stream(spark, root)
+    """Daily action totals of deduplicated comments: per-batch deltas summed."""
+    run = run_folder(spark, "stream_action_counts")
+    _await(J.run_action_count_stream(spark, table_path(root, "raw_comments"), table_path(root, "symbols"),
+                                     f"{run}/comments", f"{run}/action_counts", f"{run}/checkpoint"))
     return J.summed_action_counts(spark, f"{run}/action_counts")
 
 

@@ -193,3 +193,15 @@ def test_dedup_query_keeps_first_arrival_of_whole_table(spark):
             seen.add(r[0])
     got = [tuple(x) for x in streaming.comment_stream_dedup(spark, root).collect()]
     assert sorted(map(repr, got)) == sorted(map(repr, want))
+
+
+def test_action_count_query_equals_batch_over_first_arrivals(spark, work_dir):
+    from retailpulse import streaming
+    root = data_root("odd")
+    firsts = f"{work_dir}/firsts.parquet"
+    duckdb.connect().execute(
+        f"COPY (SELECT * EXCLUDE (file_row_number) FROM read_parquet('{root}/raw_comments.parquet', file_row_number=true) "
+        f"QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_row_number) = 1) TO '{firsts}' (FORMAT PARQUET)")
+    want = X.action_counts(read_path(spark, firsts, "raw_comments"), symbol_universe(read_table(spark, root, "symbols")))
+    got = streaming.stream_action_counts(spark, root)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
