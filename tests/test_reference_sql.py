@@ -2,7 +2,7 @@
 
 import pytest
 
-from retailpulse.plans import alerts, comments, reference_sql, reports
+from retailpulse.plans import alerts, comments, reference_sql, reports, signals
 from tests.support import data_root, diff, duck, rows_of_duck, rows_of_spark
 
 JOBS = {
@@ -27,6 +27,7 @@ JOBS = {
     "flow_mention_alignment": reports.flow_mention_alignment,
     "weekly_mention_change": reports.weekly_mention_change,
     "alert_candidates": alerts.alert_candidates,
+    "ticker_co_mentions": signals.ticker_co_mentions,
 }
 SQL = reference_sql()
 
