@@ -64,13 +64,14 @@ def _order(epoch: Column, seed: int) -> Column:
     return F.xxhash64("_id", epoch, F.lit(seed))
 
 
-def mix_sources(docs: DataFrame, levels: Sequence[str], budget_share: float = 0.5, weights: Mapping[Path, float] = TARGETS,
+def mix_sources(docs: DataFrame, levels: Sequence[str], budget_share: float = 1.0, weights: Mapping[Path, float] = TARGETS,
                 max_epochs: int = 2, seed: int = 17, tokens: Column | None = None, max_leaves: int = 100_000,
                 buckets: int = 1024) -> DataFrame:
     """The rows of ``docs`` that the mixture takes, with their ``epoch`` (from 0).
 
     levels: the columns that form the tree, from the top; nulls are a branch of their
-    own.  The budget is ``budget_share`` of all tokens.  A leaf gives at most
+    own.  The budget is ``budget_share`` of all tokens, by default as many as there are, so
+    that only weights and shortages leave text out.  A leaf gives at most
     ``max_epochs`` times its text: whole epochs, then the first documents of a further
     one, as long as their tokens fit.  tokens counts those of a row, by default the words
     of ``text``; rows without tokens are not taken.  Equal rows are taken together.

@@ -140,6 +140,12 @@ def test_mixture_follows_weights_and_repeats_epochs(spark):
     assert mix_sources(docs.limit(0), ["source"]).count() == 0
 
 
+def test_mixture_takes_everything_when_weights_match_the_text(spark):
+    docs = spark.range(400).selectExpr("id AS doc_id", "'a b c' AS text", "IF(id < 200, 'x', 'y') AS source")
+    taken = mix_sources(docs, ["source"], weights={})
+    assert sorted(r["doc_id"] for r in taken.collect()) == list(range(400))
+
+
 def test_cascade_is_exact_at_any_size(spark):
     keys = spark.range(5000).select(F.concat(F.lit("host"), "id").alias("key"), (F.col("id") % 7 == 0).alias("listed"))
     # Two bits a key let through very many others; further levels set that right.
