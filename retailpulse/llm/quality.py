@@ -88,16 +88,21 @@ def document_features(docs: DataFrame) -> DataFrame:
 
 
 def language_references(features: DataFrame, min_documents: int = 20) -> DataFrame:
-    """One row with an array of (classes, common): the mean histograms of each language.
+    """One row with an array of (classes, common, no_words), one for each language.
 
-    Languages with fewer documents are left out, so a stray label sets no reference.
+    classes and common are its mean histograms, no_words is how far a text without any
+    common word is from it: null if the language hardly uses the listed words, so that
+    they tell nothing about its texts.  Languages with fewer documents are left out, so a
+    stray label sets no reference.
     """
     sizes = (len(CHARACTER_CLASSES) + 1, len({w for own in COMMON_WORDS.values() for w in own}) + 1)
     sums = [F.sum(F.col(name)[i]).alias(f"{name}{i}") for name, n in zip(("classes", "common"), sizes) for i in range(n)]
     by_language = (features.where("lang is not null").groupBy("lang").agg(F.count("*").alias("documents"), *sums)
                    .where(F.col("documents") >= min_documents))
     shares = [_shares(F.array(*[f"{name}{i}" for i in range(n)])).alias(name) for name, n in zip(("classes", "common"), sizes)]
-    return by_language.select(F.struct(*shares).alias("r")).agg(F.collect_list("r").alias("references"))
+    none = F.array(*[F.lit(0.0)] * (sizes[1] - 1), F.lit(1.0))
+    no_words = F.when(F.col("common")[sizes[1] - 1] <= 0.95, jensen_shannon(none, F.col("common"))).alias("no_words")
+    return by_language.select(*shares).select(F.struct("classes", "common", no_words).alias("r")).agg(F.collect_list("r").alias("references"))
 
 
 def _shares(counts: Column) -> Column:
@@ -113,14 +118,16 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda s, x: s + x) / 2, F.lit(0.0)))
 
 
-def judge_quality(docs: DataFrame, max_class_distance: float = 0.25, max_word_distance: float = 0.55,
+def judge_quality(docs: DataFrame, max_class_distance: float = 0.25, max_word_share: float = 0.95,
                   min_chars: int = 300, min_words: int = 60) -> DataFrame:
     """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept, ...).
 
     A document fails the base rules with under 20 words or with over 30 % of its words in
     repeated 8-word windows.  Otherwise it is kept if, for at least one language, both
-    distances are within their limits; the class distance counts from ``min_chars``
-    characters in words on, the word distance from ``min_words`` words on.  Null texts
+    distances are within their limits: ``max_class_distance``, and ``max_word_share`` of
+    the distance that a text without any common word has.  The class distance counts from
+    ``min_chars`` characters in words on, the word distance from ``min_words`` words on and
+    only for languages that use the listed words.  Null texts
     count as empty and fail.  Repeated rows are judged each; without any labelled
     language only the base rules hold.
     """
@@ -130,11 +137,12 @@ def judge_quality(docs: DataFrame, max_class_distance: float = 0.25, max_word_di
                                      "references": references.scalar()})
     distances = F.transform("references", lambda r: F.struct(
         jensen_shannon(F.col("class_shares"), r["classes"]).alias("classes"),
-        jensen_shannon(F.col("word_shares"), r["common"]).alias("words")))
+        jensen_shannon(F.col("word_shares"), r["common"]).alias("words"), r["no_words"].alias("no_words")))
     # The nearest language is the one that exceeds its limits least.
     excess = F.transform(distances, lambda d: F.struct(
         F.greatest(F.when(F.col("word_chars") >= min_chars, d["classes"] / max_class_distance).otherwise(0.0),
-                   F.when(F.col("n_words") >= min_words, d["words"] / max_word_distance).otherwise(0.0)).alias("excess"),
+                   F.when((F.col("n_words") >= min_words) & d["no_words"].isNotNull(),
+                          d["words"] / (d["no_words"] * max_word_share)).otherwise(0.0)).alias("excess"),
         d["classes"].alias("classes"), d["words"].alias("words")))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     judged = features.withColumns({"nearest": F.array_min(excess), "base_failed": failed})
