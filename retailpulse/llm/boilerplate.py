@@ -7,33 +7,37 @@ from retailpulse.session import cut_lineage
 
 
 def site_boilerplate(docs: DataFrame, site: str, max_share: float, min_pages: int) -> DataFrame:
-    """(site, lines): hashes of the lines on over ``max_share`` of a site's pages.
+    """(site, lines): hashes of the lines on over ``max_share`` of a site's pages, and on ``min_pages``.
 
-    Lines are counted once a page.  A site has at most (lines a page) / max_share such
-    lines, however many pages it has, so the arrays stay short.
+    Lines are counted once a page, and pages of equal text as one: what only copies of a
+    page share is its content.  A site has at most (lines a page) / max_share such lines,
+    however many pages it has, so the arrays stay short.
     """
     lines = F.array_distinct(F.transform(F.split("text", "\n"), lambda line: F.xxhash64(F.trim(line))))
-    pages = docs.where(F.col(site).isNotNull() & F.col("text").isNotNull())
-    totals = pages.groupBy(site).agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+    pages = (docs.where(F.col(site).isNotNull() & F.col("text").isNotNull())
+             .select(site, F.xxhash64("text").alias("page"), lines.alias("lines")).dropDuplicates([site, "page"]))
+    pages = cut_lineage(pages)
+    totals = pages.groupBy(site).agg(F.count("*").alias("pages"))
     blank = F.xxhash64(F.lit(""))
-    counts = (pages.select(site, F.explode(lines).alias("line")).where(F.col("line") != blank)
-              .groupBy(site, "line").agg(F.count("*").alias("n")).where("n > 1"))
+    counts = (pages.select(site, F.explode("lines").alias("line")).where(F.col("line") != blank)
+              .groupBy(site, "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages))
     return (counts.join(totals, site).where(F.col("n") > F.col("pages") * max_share)
             .groupBy(site).agg(F.collect_list("line").alias("boilerplate")))
 
 
-def drop_boilerplate(docs: DataFrame, site: str = "source", max_share: float = 0.1, min_pages: int = 20,
-                     broadcast_sites: int = 100_000) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, site: str = "source", max_share: float = 0.01, min_pages: int = 5,
+                     broadcast_lines: int = 1_000_000) -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``, and a column ``dropped_lines``.
 
-    Lines are compared without surrounding blanks; blank lines stay.  Documents without a
-    site or text, and those of sites with fewer than ``min_pages`` pages, stay as they
-    are.  A document that was boilerplate alone keeps its row with an empty text.
-    Repeated rows count as pages of their own.  The lists of up to ``broadcast_sites``
-    sites are sent to every task; beyond that Spark joins them by site.
+    A line is boilerplate if it is on at least ``min_pages`` different pages of its site and
+    on over ``max_share`` of them.  Lines are compared without surrounding blanks; blank
+    lines stay.  Documents without a site or text stay as they are.  A document that was
+    boilerplate alone keeps its row with an empty text.  Lists of up to
+    ``broadcast_lines`` lines in all are sent to every task; beyond that Spark joins them
+    by site.
     """
     found = cut_lineage(site_boilerplate(docs, site, max_share, min_pages).withColumnRenamed(site, "_site"))
-    if found.count() <= broadcast_sites:
+    if (found.agg(F.sum(F.size("boilerplate"))).first()[0] or 0) <= broadcast_lines:
         found = F.broadcast(found)
     joined = docs.join(found, docs[site] == found["_site"], "left")
     lines = F.split("text", "\n")
