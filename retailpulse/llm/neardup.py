@@ -82,7 +82,8 @@ def document_signatures(docs: DataFrame, size: int) -> DataFrame:
                     sums[0, some] = np.add.reduceat(every, starts)
                     sums[1, some] = np.add.reduceat(mix(every ^ np.uint64(0x5DEECE66D)), starts)
                     n = CHUNKS * PLACES
-                    keys = _filings(np.stack([_least(every, starts, i) >> np.uint64(64 - BITS) for i in range(n)], 1))
+                    # The upper bits of a minimum are 0 for long texts, so lower ones are taken.
+                    keys = _filings(np.stack([_least(every, starts, i) >> np.uint64(24) & np.uint64(2**BITS - 1) for i in range(n)], 1))
                     for bit in range(64 * SKETCH_WORDS):
                         sketch[:, bit // 64] |= (_least(every, starts, n + bit) >> np.uint64(40) & np.uint64(1)) << np.uint64(bit % 64)
                 at = np.full(len(counts), -1)
@@ -101,9 +102,10 @@ def candidate_clusters(signatures: DataFrame, max_distance: int, rounds: int = 3
     """(node, component) of documents that share filings, through one member of each.
 
     A member is linked to its filing's first document if their sketches are within
-    ``max_distance`` bits.  Those that are not might still belong to each other, so the
-    rest of a filing is gathered in the same way.  What the last round finds is linked
-    whatever its distance: clusters may be too large, never too small.
+    ``max_distance`` bits.  Those that are not might still belong to any other member, so
+    a filing that has such members is gathered again without its first document.  What the
+    last round finds is linked whatever its distance: clusters may be too large, never too
+    small.
     """
     sketches = signatures.select("doc_id", "sketch")
     filed = signatures.select("doc_id", F.explode("keys").alias("key"))
@@ -119,9 +121,9 @@ def candidate_clusters(signatures: DataFrame, max_distance: int, rounds: int = 3
         near = F.lit(True) if last else F.col("distance") <= max_distance
         links = links.union(compared.where(near).select("doc_id", "first").distinct())
         if not last:
-            far = compared.where(~near).select("key", "doc_id", "sketch")
-            shared = far.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-            left = cut_lineage(far.join(shared, "key"))
+            mixed = (compared.groupBy("key").agg(F.count("*").alias("n"), F.max("distance").alias("farthest"))
+                     .where((F.col("n") > 1) & (F.col("farthest") > max_distance)).select("key"))
+            left = cut_lineage(compared.select("key", "doc_id", "sketch").join(mixed, "key"))
     return connected_components(links)
 
 

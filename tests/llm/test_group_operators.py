@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from retailpulse.llm.graph import connected_components
 from retailpulse.llm.mixing import mix_sources, share_out
-from retailpulse.llm.neardup import near_duplicates
+from retailpulse.llm.neardup import candidate_clusters, document_signatures, near_duplicates
 from retailpulse.llm.neighbours import cells_by_distance, nearest_vectors
 from retailpulse.llm.packing import fill_sequences, pack_documents
 from retailpulse.llm.urls import Cascade, judge_urls
@@ -55,6 +55,19 @@ def test_near_duplicates_match_all_pairs(spark, seed):
     assert got == {i: (sizes[i], groups[i], groups[i] == i) for i in range(len(texts))}
 
 
+def test_clusters_link_members_far_from_the_first(spark):
+    # 2 is within 56 bits of both 1 and 3, which are 100 bits apart.
+    sketches = [(1, [0, 0, 0, 0]), (2, [2**50 - 1, 0, 0, 0]), (3, [2**50 - 1, 2**50 - 1, 0, 0])]
+    filed = spark.createDataFrame([(i, [7], s) for i, s in sketches], "doc_id long, keys array<long>, sketch array<long>")
+    assert dict(candidate_clusters(filed, 56).collect()) == {1: 1, 2: 1, 3: 1}
+
+
+def test_long_texts_share_no_filing_by_their_length(spark):
+    texts = [" ".join(map(str, range(start, start + 200_000))) for start in (0, 500_000)]
+    keys = [set(r["keys"]) for r in document_signatures(documents(spark, texts), 5).collect()]
+    assert keys[0] and not keys[0] & keys[1]
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
     assert [r["kept"] for r in near_duplicates(documents(spark, [None, ""])).collect()] == [True, True]
