@@ -3,15 +3,16 @@
 Three patterns are strong enough to report alone.  Other strings (a user name given as
 ``user=...``, a lone 40-character base-64 word, the address of a service) are weak
 candidates: each is common in harmless text, but together they are a usable credential.
-They are found by an interval join inside each document: every part opens a scope of
-``reach`` characters, and a weak part is reported only if parts of other roles lie within
-it.
+They are found by an interval join inside each document: every weak part opens a scope of
+``reach`` characters on both sides, and it is reported only if parts of other roles reach
+into it.
 """
 
 import hashlib
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +35,7 @@ WEAK = (
     ("endpoint", re.compile(r"\b(?:jdbc:[a-z]+|https?|s3a?|ssh|ftp|postgres(?:ql)?|mysql|mongodb|redis|amqp)"
                             r"://[^\s\"'<>]{4,}")),
 )
-# What each kind contributes to a credential; a weak part needs both other roles, or a
-# secret or identifier found by a strong pattern, within its scope.
+# What each kind contributes to a credential.
 ROLES = {"assign": "secret", "access": "identifier", "hex": "secret",
          "user": "identifier", "key": "secret", "endpoint": "endpoint"}
 _ORDER = {kind: i for i, kind in enumerate(ROLES)}
@@ -62,7 +62,8 @@ def linked_spans(text: str, strong: list[Span], reach: int) -> list[Span]:
     """Weak parts with complementary parts within ``reach`` characters.
 
     An endpoint alone beside a strong secret is linked; so is an identifier beside a
-    secret, and a secret beside an identifier.  Two endpoints are not.
+    secret, and a secret beside an identifier.  Beside a weak secret an endpoint needs an
+    identifier too.  Two endpoints are not linked.
     """
     lower, longest = text.lower(), _longest_word(text)
     possible = {"user": any(w in lower for w in USER_WORDS), "key": longest >= 40, "endpoint": "://" in text}
@@ -70,23 +71,31 @@ def linked_spans(text: str, strong: list[Span], reach: int) -> list[Span]:
     if not weak:
         return []
     # A part may lie in a longer strong match; that is one finding, not two parts.
-    starts = sorted(strong)
-    weak = [w for w in weak if not _overlaps(w, starts)]
-    places: dict[str, list[int]] = {"secret": [], "identifier": [], "endpoint": []}
-    for start, _, kind in sorted(weak + strong):
-        places[ROLES[kind]].append(start)
+    taken = _by_start(strong)
+    weak = [w for w in weak if not _within(w, taken, -1)]
+    secrets, identifiers = (_by_start([s for s in weak + strong if ROLES[s[2]] == role]) for role in ("secret", "identifier"))
+    strong_secrets = _by_start([s for s in strong if ROLES[s[2]] == "secret"])
 
-    def near(span: Span, role: str) -> bool:
-        at = bisect_left(places[role], span[0] - reach)
-        return at < len(places[role]) and places[role][at] <= span[1] + reach
+    def linked(span: Span) -> bool:
+        role = ROLES[span[2]]
+        if role == "endpoint" and _within(span, strong_secrets, reach):
+            return True
+        return (role == "secret" or _within(span, secrets, reach)) and (role == "identifier" or _within(span, identifiers, reach))
 
-    needed = {"secret": ("identifier",), "identifier": ("secret",), "endpoint": ("identifier", "secret")}
-    return [w for w in weak if all(near(w, role) for role in needed[ROLES[w[2]]])]
+    return [w for w in weak if linked(w)]
 
 
-def _overlaps(span: Span, others: list[Span]) -> bool:
-    at = bisect_left(others, (span[1],))
-    return any(other[1] > span[0] for other in others[max(0, at - 3):at])
+def _by_start(spans: list[Span]) -> tuple[list[int], list[int]]:
+    """Starts in order, and the last end of all spans up to each."""
+    spans = sorted(spans)
+    return [s[0] for s in spans], list(accumulate((s[1] for s in spans), max))
+
+
+def _within(span: Span, others: tuple[list[int], list[int]], distance: int) -> bool:
+    """Whether at most ``distance`` characters lie between span and one of others (-1: they overlap)."""
+    starts, ends = others
+    at = bisect_right(starts, span[1] + distance)
+    return at > 0 and ends[at - 1] >= span[0] - distance
 
 
 def _listed(spans: list[Span]) -> str:
