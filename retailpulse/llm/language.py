@@ -81,13 +81,13 @@ def fit_mixture(counts: np.ndarray, profiles: np.ndarray, start: np.ndarray, rou
     return share, (counts * np.log(share @ profiles)).sum(1)
 
 
-def infer_languages(counts: np.ndarray, profiles: np.ndarray, most: int = 3, penalty: float = 12.0,
+def infer_languages(counts: np.ndarray, profiles: np.ndarray, penalty: float = 12.0,
                     rounds: int = 8) -> np.ndarray:
     """Proportions of the chosen language set of each text (0 for languages left out).
 
-    Sets grow in the order of the proportions found with all languages at once, up to
-    ``most`` languages; each further language must raise the log-likelihood by
-    ``penalty`` times the logarithm of the number of n-grams.
+    Sets grow in the order of the proportions found with all languages at once; each
+    further language must raise the log-likelihood by ``penalty`` times the logarithm of
+    the number of n-grams.
     """
     counts = counts.astype(float)
     everything, _ = fit_mixture(counts, profiles, np.full((len(counts), len(profiles)), 1 / len(profiles)), rounds)
@@ -96,7 +96,7 @@ def infer_languages(counts: np.ndarray, profiles: np.ndarray, most: int = 3, pen
     rows = np.arange(len(counts))
     start = np.zeros_like(everything)
     best, best_value = None, None
-    for size in range(1, min(most, len(profiles)) + 1):
+    for size in range(1, len(profiles) + 1):
         start[rows, order[:, size - 1]] = 1
         share, value = fit_mixture(counts, profiles, start / size, rounds if size > 1 else 0)
         value = value - price * size
