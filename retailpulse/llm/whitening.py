@@ -27,7 +27,7 @@ def on_grid(vectors: DataFrame, steps: int = 64, origin: int = 1_000_000, vector
     Rows whose vector is null or holds null, NaN or infinite entries are dropped.
     """
     whole = F.transform(F.col(vector).cast("array<double>"), lambda x: F.floor(x * steps).cast("long") + origin)
-    return vectors.where(F.coalesce(all_finite(vector), F.lit(False))).select("vec_id", whole.alias("vector"))
+    return vectors.select("vec_id", F.when(all_finite(vector), whole).alias("vector")).where(F.col("vector").isNotNull())
 
 
 # ---------------------------------------------------------------- eigenvalues of one matrix
