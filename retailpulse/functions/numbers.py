@@ -28,11 +28,6 @@ def num_text(col) -> Column:
     return F.when(c.rlike(_NUM_TEXT), F.trim(c).try_cast("double")).otherwise(F.lit(None).cast("double"))
 
 
-def is_unreadable(text: Column, parsed: Column) -> Column:
-    """True when text is present but could not be read."""
-    return text.isNotNull() & parsed.isNull()
-
-
 def _floor_div(x: Column, m: Column) -> Column:
     # exact integer quotient of non-negative longs, without a floating point step
     return ((x - F.pmod(x, m)) / m).cast("long")

@@ -115,8 +115,3 @@ def decode_entities(c) -> Column:
         # most pieces are plain text: one prefix test, no entity expressions
         return F.when(p.startswith("&") & (F.length(p) > 1), decoded).otherwise(p)
     return F.array_join(F.transform(parts, piece), "")
-
-
-def json_string_array(c) -> Column:
-    """An array of strings as compact JSON text, e.g. ["AMC","GME"]."""
-    return F.to_json(col_of(c))

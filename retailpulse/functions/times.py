@@ -104,9 +104,3 @@ def folder_stamp(run_time) -> str:
     """Run time as a folder name: spaces and colons replaced by '-'."""
     ts = parse_wall(run_time).strftime("%Y-%m-%d %H:%M:%S")
     return ts.replace(" ", "-").replace(":", "-")
-
-
-def day_range(start, end) -> list:
-    """Dates from start to end inclusive (for parameter grids, never data)."""
-    a, b = parse_day(start), parse_day(end)
-    return [a + _dt.timedelta(days=i) for i in range((b - a).days + 1)]

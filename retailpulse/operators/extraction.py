@@ -44,22 +44,24 @@ def comment_rows(raw: DataFrame, parents_raw: DataFrame | None = None, dedup: bo
 
     Adds row_key (a 64-bit hash of the whole row; together with comment_id it
     tells apart re-fetched rows of one id), the context text, and created
-    (stored wall time).  With dedup=True exact repeated rows are dropped here;
+    (stored wall time).  Bodies are cut where they are read, so no shuffle carries
+    a whole one.  With dedup=True exact repeated rows are dropped here;
     candidate-level callers pass dedup=False and drop repeats on the far smaller
-    candidate rows instead, avoiding a shuffle of every comment body.  Parents are
-    looked up in parents_raw (default: raw itself), e.g. the landed store for a
-    stream batch.
+    candidate rows instead.  Parents are looked up in parents_raw (default: raw
+    itself), e.g. the landed store for a stream batch.  The parent is the best row
+    of its name, chosen before its body is looked at: if that row has none, the
+    context is the comment's own text.
     """
-    rows = spread(raw.where(F.col("name").isNotNull() & F.col("body").isNotNull()))
+    rows = raw.where(F.col("name").isNotNull() & F.col("body").isNotNull()).select(
+        row_key().alias("row_key"), F.col("id").alias("comment_id"), F.col("author").alias("comment_author"),
+        comment_time("created_utc").alias("created"), "parent_id", cut("body", BODY_CHARS).alias("body"))
+    rows = spread(rows)
     if dedup:
-        rows = rows.dropDuplicates()
-    rows = rows.withColumn("row_key", row_key())
-    src = raw if parents_raw is None else parents_raw
-    parents = best_row_per_name(src.where(F.col("body").isNotNull()), ["body"])
-    j = with_parent(rows, parents, ["body"])
-    context = F.concat_ws(" ", strip_ws(cut("p_body", BODY_CHARS)), strip_ws(cut("body", BODY_CHARS)))
-    return j.select("row_key", F.col("id").alias("comment_id"), F.col("author").alias("comment_author"),
-                    comment_time("created_utc").alias("created"), context.alias("context"))
+        rows = rows.dropDuplicates(["comment_id", "row_key"])
+    src = (raw if parents_raw is None else parents_raw).select("name", "id", "score", "ups", cut("body", BODY_CHARS).alias("body"))
+    j = with_parent(rows, best_row_per_name(src, ["body"]), ["body"])
+    context = F.concat_ws(" ", strip_ws("p_body"), strip_ws("body"))
+    return j.select("row_key", "comment_id", "comment_author", "created", context.alias("context"))
 
 
 def row_key() -> Column:

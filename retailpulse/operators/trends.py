@@ -41,9 +41,6 @@ SI_COLUMNS = ["sedol", "description", "utilization_band", "demand_1d", "demand_1
               "demand_1m", "demand_3m", "demand_ytd"]
 COUNT_COLUMNS = ["post_count", "author_count", "put_count", "call_count", "pump_count", "dump_count"]
 
-# Fixed-point scale for ranks so weekly averages can be compared as exact fractions.
-_RANK_SCALE = 10_000
-
 
 # ---------------------------------------------------------------- typed daily table
 
@@ -334,11 +331,15 @@ def attention_summary(daily: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- order-flow reports
 
+_RANK_DIGITS = 8  # decimal places of a rank that count
+
+
 def _order_rows(flow: DataFrame) -> DataFrame:
-    rank_num = num_text("rank")
+    # Decimals add up exactly; the few numbers too large for them are kept as doubles.
+    exact = F.when(num_text("rank").isNotNull(), F.trim("rank").try_cast(f"decimal(18,{_RANK_DIGITS})"))
     return (flow.select(
-        "process_datetime", clean_key("symbol").alias("symbol"),
-        F.round(rank_num * _RANK_SCALE).cast("long").alias("rank_scaled"),
+        "process_datetime", clean_key("symbol").alias("symbol"), exact.alias("rank"),
+        F.when(exact.isNull(), num_text("rank")).alias("huge_rank"),
         F.col("buy_order_quantity").cast("long").alias("buy"),
         F.col("sell_order_quantity").cast("long").alias("sell"))
         .where(F.col("symbol").isNotNull()))
@@ -366,8 +367,8 @@ def _tag_orders_grid(rows: DataFrame, start, end, stop) -> DataFrame:
     """
     start, end = parse_day(start), parse_day(end)
     per_capture = rows.groupBy("symbol", "process_datetime").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum("rank_scaled").alias("rank_scaled"),
-        F.count("rank_scaled").alias("rank_n"), F.sum("buy").alias("buy"), F.sum("sell").alias("sell"))
+        F.count(F.lit(1)).alias("n_rows"), F.sum("rank").alias("rank"), F.sum("huge_rank").alias("huge_rank"),
+        F.count(F.coalesce("rank", "huge_rank")).alias("rank_n"), F.sum("buy").alias("buy"), F.sum("sell").alias("sell"))
     u = F.timestamp_add("DAY", F.lit(7), F.col("process_datetime"))
     last_cur = F.to_date(F.timestamp_add("MICROSECOND", F.lit(-1), u))
     cur_days = _clip_days(F.lit(start), last_cur, start, end)
@@ -381,8 +382,8 @@ def _tag_orders_grid(rows: DataFrame, start, end, stop) -> DataFrame:
         F.transform(prior_days, lambda d: F.struct(d.alias("d"), F.lit("prior").alias("p")))
     )).alias("tag"))
     return tagged.select(F.col("tag.d").cast("timestamp_ntz").alias("as_of"),
-                         F.col("tag.p").alias("period"), "symbol", "n_rows", "rank_scaled",
-                         "rank_n", "buy", "sell")
+                         F.col("tag.p").alias("period"), "symbol", "n_rows", "rank",
+                         "huge_rank", "rank_n", "buy", "sell")
 
 
 def round2_hundredths(n: Column, d: Column) -> Column:
@@ -396,7 +397,7 @@ def round2_hundredths(n: Column, d: Column) -> Column:
 def _order_weekly(tagged: DataFrame, keys: list[str]) -> DataFrame:
     if "n_rows" not in tagged.columns:
         tagged = (tagged.withColumn("n_rows", F.lit(1).cast("long"))
-                        .withColumn("rank_n", F.when(F.col("rank_scaled").isNotNull(), 1).otherwise(0)))
+                        .withColumn("rank_n", F.when(F.coalesce("rank", "huge_rank").isNotNull(), 1).otherwise(0)))
     cur = F.col("period") == "current"
     prior = F.col("period") == "prior"
 
@@ -404,8 +405,8 @@ def _order_weekly(tagged: DataFrame, keys: list[str]) -> DataFrame:
         return F.sum(F.when(cond, F.col(c)))
     g = tagged.groupBy(*keys).agg(
         s(cur, "n_rows").alias("cur_rows"),
-        s(cur, "rank_scaled").alias("r1"), s(cur, "rank_n").alias("c1"),
-        s(prior, "rank_scaled").alias("r0"), s(prior, "rank_n").alias("c0"),
+        s(cur, "rank").alias("r1"), s(cur, "huge_rank").alias("h1"), s(cur, "rank_n").alias("c1"),
+        s(prior, "rank").alias("r0"), s(prior, "huge_rank").alias("h0"), s(prior, "rank_n").alias("c0"),
         s(cur, "buy").alias("b1"), s(cur, "sell").alias("s1"),
         s(prior, "buy").alias("b0"), s(prior, "sell").alias("s0"))
     g = g.where(F.col("cur_rows") > 0)
@@ -413,13 +414,19 @@ def _order_weekly(tagged: DataFrame, keys: list[str]) -> DataFrame:
     t0 = F.col("b0") + F.col("s0")
     k1 = round2_hundredths(F.col("b1"), F.col("s1"))
     k0 = round2_hundredths(F.col("b0"), F.col("s0"))
-    avg1_int = F.when(F.col("c1") > 0, (F.col("r1") / (F.col("c1") * _RANK_SCALE)).cast("int"))
-    rank_num = F.col("r1") * F.col("c0") - F.col("r0") * F.col("c1")
-    rank_den = F.when(F.col("c1") > 0, F.col("r0") * F.col("c1"))
+    whole = F.expr("r1 div c1")  # cut off, not rounded
+    average = F.when(F.col("h1").isNull(), F.when(F.col("c1") > 0, whole)) \
+               .otherwise(((F.coalesce("r1", F.lit(0)) + F.col("h1")) / F.col("c1")).try_cast("int"))
+
+    def units(exact, huge):  # the sum of ranks in their last digit: a whole number, so that ties round right
+        scale = 10.0**_RANK_DIGITS
+        return F.round(F.coalesce(exact, F.lit(0)).cast("double") * scale) + F.coalesce(huge, F.lit(0.0)) * scale
+    now, before = units("r1", "h1") * F.col("c0"), units("r0", "h0") * F.col("c1")
+    rank_change = F.round(F.try_divide(now - before, before), 2)
     return g.select(
         *keys,
-        avg1_int.alias("average_rank"),
-        round2_fraction(rank_num, rank_den).alias("wow_rank_change"),
+        average.try_cast("int").alias("average_rank"),
+        F.when(F.abs(rank_change) < float("inf"), rank_change + 0.0).alias("wow_rank_change"),
         F.col("b1").alias("total_weekly_buy"), pct_change("b1", "b0").alias("wow_buy_change"),
         F.col("s1").alias("total_weekly_sell"), pct_change("s1", "s0").alias("wow_sell_change"),
         t1.alias("total_weekly_order"), pct_change(t1, t0).alias("wow_total_order_change"),

@@ -41,7 +41,7 @@ def comment_rows(raw: list[dict]) -> list[dict]:
     """Distinct rows with name and body, each with its context."""
     best = {}
     for r in raw:
-        if r["name"] is None or r["body"] is None:
+        if r["name"] is None:
             continue
         if r["name"] not in best or _key(r) > _key(best[r["name"]]):
             best[r["name"]] = r
@@ -55,7 +55,7 @@ def comment_rows(raw: list[dict]) -> list[dict]:
         seen.add(k)
         body = r["body"][:1000].strip()
         p = best.get(r["parent_id"]) if (r["parent_id"] or "").startswith("t1_") else None
-        ctx = body if p is None else p["body"][:1000].strip() + " " + body
+        ctx = body if p is None or p["body"] is None else p["body"][:1000].strip() + " " + body
         rows.append({"row": k, "comment_id": r["id"], "author": r["author"], "created": wall(r["created_utc"]),
                      "context": ctx})
     return rows

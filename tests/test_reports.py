@@ -143,3 +143,16 @@ def test_order_history_equals_single_runs_on_stored_table(spark):
         single = TR.order_flow_weekly(flow, f"{day} 00:00:00").select(*cols)
         h = hist.where(F.col("as_of") == F.lit(f"{day} 00:00:00").cast("timestamp_ntz")).select(*cols)
         assert sorted(map(tuple, single.collect()), key=repr) == sorted(map(tuple, h.collect()), key=repr), day
+
+
+def test_unusual_rank_texts_neither_stop_nor_round_the_order_report(spark):
+    rows = [("2021-02-25 10:00:00", "2.99996", "NEAR", 1, 1), ("2021-02-26 10:00:00", "2.99996", "NEAR", 1, 1),
+            ("2021-02-18 10:00:00", "1", "NEAR", 1, 1),
+            ("2021-02-25 10:00:00", "1e30", "HUGE", 1, 1), ("2021-02-26 10:00:00", "3", "HUGE", 1, 1),
+            ("2021-02-25 10:00:00", "3000000000", "WIDE", 1, 1), ("2021-02-18 10:00:00", "1e9999", "WIDE", 1, 1),
+            ("2021-02-25 10:00:00", "2.29", "TIE", 1, 1), ("2021-02-18 10:00:00", "2", "TIE", 1, 1)]
+    flow = orders(spark, rows)
+    got = {r.symbol: (r.average_rank, r.wow_rank_change) for r in TR.order_flow_weekly(flow, AS_OF).collect()}
+    assert got == {"NEAR": (2, 2.0), "HUGE": (None, None), "WIDE": (None, None), "TIE": (2, 0.15)}
+    history = TR.order_flow_weekly_history(flow, "2021-03-01", "2021-03-01").collect()
+    assert {r.symbol: (r.average_rank, r.wow_rank_change) for r in history} == got
