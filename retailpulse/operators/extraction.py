@@ -26,7 +26,7 @@ from retailpulse.functions.text import cut, strip_ws, tokens
 from retailpulse.functions.times import comment_time, day_text
 from retailpulse.operators.comments import (BODY_CHARS, RAW_COLUMNS, best_row_per_name,
                                             normalize_comments, with_parent)
-from retailpulse.session import bounded_broadcast, spread
+from retailpulse.session import bounded_broadcast, cut_lineage, spread
 
 # Trading intents, in the order they are tried.
 ACTION_KEYWORDS = ["put", "call", "pump", "dump"]
@@ -290,7 +290,12 @@ def daily_mentions_build(raw: DataFrame, universe: DataFrame, rules=CONTEXT_RULE
     one aggregation over the candidate occurrences, so the comments are tokenized
     once.
     """
-    cands = candidate_rows(raw, universe, rules).withColumn("action", action_of())
+    return daily_from_candidates(candidate_rows(raw, universe, rules))
+
+
+def daily_from_candidates(cands: DataFrame) -> DataFrame:
+    """Daily mention rows of ticker occurrences."""
+    cands = cands.withColumn("action", action_of())
     g = cands.groupBy(F.to_date("created").alias("day"), "ticker").agg(
         F.count_distinct("comment_id").alias("post_count"),
         F.count_distinct("comment_author").alias("author_count"),
@@ -450,24 +455,36 @@ SENTIMENT_WORDS = [
 ]
 
 
-def comment_sentiment(mentions: DataFrame, words=SENTIMENT_WORDS) -> DataFrame:
-    """Per mention row: (positive - negative) / (positive + negative) over the body's words.
+def text_sentiment(text, words=SENTIMENT_WORDS) -> Column:
+    """(positive - negative) / (positive + negative) over a text's words; null when none is scored.
 
-    Null when the body holds no scored word.  Word scores are an array-of-structs
-    literal (a fixed list of a few dozen words), looked up with built-in
-    higher-order functions, so scoring stays inside whole-stage code generation.
+    Word scores are a literal map of a few dozen words, looked up with built-in
+    higher-order functions, so scoring stays in the JVM.
     """
     score_map = F.create_map(*[x for w, s in words for x in (F.lit(w), F.lit(s))])
-    toks = F.transform(tokens(F.lower(F.col("comment_body"))), lambda t: F.try_element_at(score_map, t))
-    scored = F.filter(toks, lambda s: s.isNotNull())
-    pos = F.size(F.filter(scored, lambda s: s > 0))
-    n = F.size(scored)
-    return mentions.withColumn("sentiment", F.when(n > 0, (2 * pos - n) / n))
+    scored = F.filter(F.transform(tokens(F.lower(text)), lambda t: F.try_element_at(score_map, t)), lambda s: s.isNotNull())
+    # the array of one element names the scored words, so they are found once
+    return F.transform(F.array(scored), lambda s: F.when(F.size(s) > 0, F.aggregate(s, F.lit(0), lambda a, b: a + b) / F.size(s)))[0]
 
 
 def mention_sentiment_score(mentions: DataFrame, words=SENTIMENT_WORDS) -> DataFrame:
     """Average comment sentiment per day and ticker, over distinct comments with a score."""
-    s = comment_sentiment(mentions.dropDuplicates(["comment_id", "ticker"]), words)
-    return (s.groupBy(F.to_date("created_utc").alias("day"), "ticker")
+    scored = mentions.select("comment_id", "ticker", "created_utc", text_sentiment("comment_body", words).alias("sentiment"))
+    return (scored.dropDuplicates(["comment_id", "ticker"]).groupBy(F.to_date("created_utc").alias("day"), "ticker")
              .agg(F.round(F.avg("sentiment"), 4).alias("avg_sentiment_score"),
                   F.count("sentiment").alias("scored_comments")))
+
+
+def daily_mentions_with_sentiment(raw: DataFrame, universe: DataFrame, parents_raw: DataFrame, rules=CONTEXT_RULES) -> DataFrame:
+    """daily_mentions_build with avg_sentiment_score, the mean over the day's distinct comments on the ticker.
+
+    A comment is scored by its own text and counts as 0 if no word of it is scored.
+    """
+    cands = cut_lineage(candidate_rows(raw, universe, rules, parents_raw=parents_raw))
+    score = F.coalesce(text_sentiment(cut("body", BODY_CHARS)), F.lit(0.0))
+    scores = raw.where(F.col("name").isNotNull() & F.col("body").isNotNull()).select(
+        F.col("id").alias("comment_id"), row_key().alias("row_key"), score.alias("score")).distinct()
+    by_comment = (cands.select("comment_id", "row_key", "ticker", day_text(F.to_date("created")).alias("stock_match_date")).distinct()
+                  .join(scores, ["comment_id", "row_key"]).groupBy("stock_match_date", "ticker", "comment_id").agg(F.avg("score").alias("score")))
+    mean = by_comment.groupBy("stock_match_date", "ticker").agg(F.avg("score").alias("avg_sentiment_score"))
+    return daily_from_candidates(cands).join(mean, ["stock_match_date", "ticker"])

@@ -13,7 +13,7 @@ from retailpulse.functions.numbers import int_text, num_text
 from retailpulse.functions.text import (absolute_url, clean_key, decode_entities, strip_tags,
                                         strip_ws)
 from retailpulse.functions.times import ntz_lit, parse_day, text_day
-from retailpulse.session import spread
+from retailpulse.session import cut_lineage, spread
 
 TOP_ORDERS_TABLE_ID = "topOrdersTable"
 # Root of the broker site; news links on the page are site-relative.
@@ -142,7 +142,8 @@ def new_order_rows(parsed: DataFrame, existing: DataFrame) -> DataFrame:
 
     Symbols compare upper-cased and right-trimmed; a null symbol never matches, so
     such rows are always new.  Among new rows sharing a key the one from the
-    lexically first page, then lowest row position, wins; rejected rows (a non-null
+    lexically first page, then lowest row position, wins (with a column `landed`,
+    the one from the page that landed first); rejected rows (a non-null
     `reason` column, when present) never win or block a key.  One pass: an anti
     join against the stored keys (null keys never match), then row_number per key,
     where a row without a key is a group of its own so keyless rows never gather in
@@ -160,16 +161,25 @@ def new_order_rows(parsed: DataFrame, existing: DataFrame) -> DataFrame:
     group = F.when(has_key, F.struct(F.col("process_datetime").cast("string").alias("a"),
                                      F.col("symbol_key").alias("b"))) \
              .otherwise(F.struct(F.col("page_file").alias("a"), F.col("row_pos").cast("string").alias("b")))
-    w = Window.partitionBy(group).orderBy(F.col("reason").isNotNull().asc(), F.col("page_file").asc(),
+    w = Window.partitionBy(group).orderBy(F.col("reason").isNotNull().asc(),
+                                          F.col("landed" if "landed" in fresh.columns else "page_file").asc(),
                                           F.col("row_pos").asc())
     ranked = fresh.withColumn("_n", F.row_number().over(w))
     return ranked.where((F.col("_n") == 1) & F.col("reason").isNull()).drop("_n", "symbol_key", "reason")
 
 
-def order_page_ingest(pages: DataFrame, existing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows to insert with the stored table's twelve columns, rejected rows with reasons)."""
+def order_page_ingest(pages: DataFrame, existing: DataFrame, parse_once: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(rows to insert with the stored table's twelve columns, rejected rows with reasons).
+
+    With parse_once the parsed rows are checkpointed, for callers that use both results.
+    A column `landed` of the pages, if there is one, orders them by arrival.
+    """
     parsed = parse_order_rows(order_table_rows(pages))
     parsed = parsed.withColumn("reason", reject_reason(parsed))
+    if parse_once:
+        parsed = cut_lineage(parsed)
+    if "landed" in pages.columns:
+        parsed = parsed.join(pages.select("page_file", "landed"), "page_file")
     inserted = new_order_rows(parsed, existing)
     rejected = parsed.where(F.col("reason").isNotNull()).select("page_file", "row_pos", "reason")
     return inserted.select(*ORDER_FLOW_COLUMNS), rejected

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailpulse.functions.times import folder_stamp, parse_day
+from retailpulse.functions.times import folder_stamp, midnight, parse_day
 from retailpulse.operators import alerts as A
 from retailpulse.session import cut_lineage
 from retailpulse.sources.sinks import append_table, overwrite_partitions
@@ -126,3 +126,24 @@ def run_ledger_append(spark: SparkSession, mentions_path: str, portfolio_path: s
     new = cut_lineage(new)
     append_table(new, ledger_path)
     return new
+
+
+def run_alert_catch_up(spark: SparkSession, mentions_path: str, portfolio_path: str, ledger_path: str,
+                       first_day=None, last_day=None) -> DataFrame:
+    """Record what the daily alert job finds on every day of a span, in one pass.
+
+    By default the span is that of the mentions.  Alerts that the ledger holds for their
+    day, from a stream or an earlier run, are not recorded again; what comments that
+    arrived late bring over the threshold is.  Each alert carries the date of its comments.
+    """
+    mentions = read_path(spark, mentions_path, "mentions")
+    span = mentions.agg(F.min("created_utc").alias("first"), F.max("created_utc").alias("last")).first()
+    if span["first"] is None:
+        return read_path(spark, ledger_path, "alert_ledger").limit(0)
+    due = A.alert_history_replay(mentions, read_path(spark, portfolio_path, "portfolio"),
+                                 read_path(spark, ledger_path, "alert_ledger"), first_day or span["first"], last_day or span["last"])
+    new = cut_lineage(due.select(midnight("day").alias("alert_datetime"), "analyst", "position", "ticker",
+                                 F.col("ticker_count").cast("long").alias("comment_num")))
+    if not new.isEmpty():
+        append_table(new, ledger_path)
+    return new

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailpulse.functions.times import COMMENT_CLOCK_SHIFT_HOURS, comment_time, parse_day, text_day, wall_epoch
 from retailpulse.operators import comments as C
 from retailpulse.operators import extraction as X
 from retailpulse.schemas import MENTIONS_DAILY
-from retailpulse.sources.sinks import append_table, overwrite_partitions, write_keyed
-from retailpulse.sources.tables import read_path, read_table, symbol_universe as _universe
+from retailpulse.session import run_folder
+from retailpulse.sources.sinks import append_table, write_keyed, write_version
+from retailpulse.sources.tables import newest_version, read_newest, read_path, read_table, table_path
+from retailpulse.sources.tables import symbol_universe as _universe
 
 
 def _raw(spark, root):
@@ -139,26 +142,44 @@ def run_comment_mentions(spark: SparkSession, comments_path: str, symbols_path:
     cands.unpersist()
 
 
-def run_daily_mentions_build(spark: SparkSession, comments_path: str, symbols_path: str,
-                             daily_out: str) -> None:
-    """Rebuild the daily mention table for the days present in the comments.
+def run_daily_mentions_build(spark: SparkSession, comments_path: str, symbols_path: str, daily_path: str,
+                             first_day=None, last_day=None) -> None:
+    """Rebuild the days from first_day to last_day of the stored daily mention table from raw comments.
 
-    Written with the stored layout (counts as text) and partitioned by day, so only
-    the affected days are overwritten.
+    By default these are all days of the comments.  The range is replaced as a whole: a day
+    that has no mentions any more loses its rows, and all other rows stay as they are, those
+    without a readable date included.  The table has one row per day and ticker, so it is
+    small beside the comments and is written anew as its next version; a run that stops
+    midway leaves the current one in place.  Counts are stored as text.
     """
     raw = read_path(spark, comments_path, "raw_comments")
-    universe = _universe(read_path(spark, symbols_path, "symbols"))
-    b = X.daily_mentions_build(raw, universe)
-    cols = []
-    for f in MENTIONS_DAILY.fields:
-        if f.name in ("post_count", "author_count"):
-            cols.append(F.col(f.name).cast("string").alias(f.name))
-        elif f.name in b.columns:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    out = b.select(*cols, F.substring("stock_match_date", 1, 10).alias("day"))
-    overwrite_partitions(out, daily_out, ["day"])
+    if first_day is None or last_day is None:
+        span = raw.agg(F.to_date(comment_time(F.min("created_utc"))).alias("first"),
+                       F.to_date(comment_time(F.max("created_utc"))).alias("last")).first()
+        first_day, last_day = first_day or span["first"], last_day or span["last"]
+    old = read_newest(spark, daily_path, "mentions_daily") if newest_version(spark, daily_path) else spark.createDataFrame([], MENTIONS_DAILY)
+    if first_day is None:  # no comments
+        write_version(old, daily_path)
+        return
+    first, last = parse_day(first_day), parse_day(last_day)
+    # Bounds on the stored time reach the scan; parents may be older.
+    shift = COMMENT_CLOCK_SHIFT_HOURS * 3600
+    of_days = raw.where((F.col("created_utc") >= wall_epoch(first) - shift - 1) & (F.col("created_utc") < wall_epoch(last) - shift + 86401))
+    built = X.daily_mentions_with_sentiment(of_days, _universe(read_path(spark, symbols_path, "symbols")), parents_raw=raw)
+    built = built.where(text_day("stock_match_date").between(F.lit(first), F.lit(last))).select(
+        "stock_match_date", "ticker", F.col("post_count").cast("string"), F.col("author_count").cast("string"),
+        F.format_string("%.4f", "avg_sentiment_score").alias("avg_sentiment_score"), *X.ACTION_KEYWORDS)
+    kept = old.where(~F.coalesce(text_day("stock_match_date").between(F.lit(first), F.lit(last)), F.lit(False)))
+    write_version(kept.unionByName(built, allowMissingColumns=True), daily_path)
+
+
+def daily_mentions_backfill(spark: SparkSession, root: str, first_day="2021-02-01", last_day="2021-02-28") -> DataFrame:
+    """A copy of the daily mention table after the days from first_day to last_day were rebuilt."""
+    daily = f"{run_folder(spark, 'daily_mentions_backfill')}/mentions_daily"
+    write_version(read_table(spark, root, "mentions_daily"), daily)
+    run_daily_mentions_build(spark, table_path(root, "raw_comments"), table_path(root, "symbols"), daily, first_day, last_day)
+    return read_newest(spark, daily, "mentions_daily").select(
+        "stock_match_date", "ticker", "post_count", "author_count", "avg_sentiment_score", *X.ACTION_KEYWORDS)
 
 
 def publish_comments(spark: SparkSession, comments_path: str, fmt: str, options: dict | None = None,

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retailpulse.operators import network as N
 from retailpulse.operators import signals as S
+from retailpulse.operators import words as W
 from retailpulse.sources.tables import read_table, symbol_universe
 
 
@@ -31,3 +33,18 @@ def alert_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Posts and orders in the week before and the week after every alert."""
     return S.alert_outcomes(read_table(spark, root, "alert_ledger"), read_table(spark, root, "mentions_daily"),
                             read_table(spark, root, "order_flow"))
+
+
+def ticker_key_terms(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The words that most set a ticker's comments apart from those on other tickers."""
+    return W.ticker_key_terms(read_table(spark, root, "mentions"), k)
+
+
+def ambiguous_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """Listed tickers by how often people write them as ordinary words."""
+    return W.ambiguous_symbols(read_table(spark, root, "raw_comments"), symbol_universe(read_table(spark, root, "symbols")))
+
+
+def author_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Influence of every author in the reply network."""
+    return N.author_influence(read_table(spark, root, "raw_comments"))

@@ -62,13 +62,38 @@ def read_symbol_listing_csv(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.option("header", True).schema(schemas.SYMBOLS).csv(path))
 
 
+def _files(spark: SparkSession, path: str):
+    """(file system, path) as Spark's own classes see them, so any storage works."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _files(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
+def read_written(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """A job's own output with its declared schema; empty when nothing has been written yet."""
+    fs, p = _files(spark, path)
+    return spark.read.schema(ddl).parquet(path) if fs.exists(p) else spark.createDataFrame([], ddl)
+
+
+def newest_version(spark: SparkSession, path: str) -> int | None:
+    """The largest n for which <path>/version=<n> has been written to its end; None without any."""
+    fs, p = _files(spark, path)
+    if not fs.exists(p):
+        return None
+    folders = [f.getPath() for f in fs.listStatus(p) if f.getPath().getName().startswith("version=")]
+    done = [f.getName() for f in folders if fs.exists(_files(spark, f"{f}/_SUCCESS")[1])]
+    return max((int(name.removeprefix("version=")) for name in done), default=None)
+
+
+def read_newest(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The newest finished version of a table that is replaced as a whole, with the schema of table `name`."""
+    return read_path(spark, f"{path}/version={newest_version(spark, path)}", name)
+
+
 def table_stream(spark: SparkSession, path: str, name: str,
                  max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     """A stored table read as a stream of newly landed files, with its declared schema.

@@ -7,9 +7,13 @@ read back as a DataFrame.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from retailpulse.operators import trends as TR
+from retailpulse.plans.alerts import run_alert_catch_up
+from retailpulse.plans.ingest import inserted_order_rows
 from retailpulse.session import run_folder
-from retailpulse.sources.tables import read_table, table_path
+from retailpulse.sources.tables import read_path, read_table, table_path
 from retailpulse.streaming import jobs as J
 
 
@@ -64,17 +68,38 @@ def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
     return fired.select("day", "analyst", "position", "ticker", "ticker_count")
 
 
+def alert_ledger_live(spark: SparkSession, root: str) -> DataFrame:
+    """A copy of the ledger after the alert stream and then the daily job, for every day, have recorded their alerts."""
+    ledger = f"{run_folder(spark, 'alert_ledger_live')}/ledger"
+    read_table(spark, root, "alert_ledger").write.parquet(ledger)
+    mentions, portfolio = table_path(root, "mentions"), table_path(root, "portfolio")
+    _await(J.run_alert_stream(spark, mentions, portfolio, ledger, f"{ledger}-fired", f"{ledger}-checkpoint"))
+    run_alert_catch_up(spark, mentions, portfolio, ledger)
+    return read_path(spark, ledger, "alert_ledger").select(F.to_date("alert_datetime").alias("day"), "analyst", "position",
+                                                           "ticker", "comment_num")
+
+
+def _stream_pages(spark: SparkSession, root: str, run: str) -> None:
+    """Stream all saved pages into a copy of the order table at <run>/order_flow."""
+    read_table(spark, root, "order_flow").write.parquet(f"{run}/order_flow")
+    _await(J.run_order_page_stream(spark, table_path(root, "order_pages"), f"{run}/order_flow", f"{run}/quarantine",
+                                   f"{run}/journal", f"{run}/checkpoint"))
+
+
 def order_page_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Top-order rows inserted by the page stream against the stored order table."""
+    """Top-order rows that the page stream adds to a copy of the stored order table."""
     run = run_folder(spark, "order_page_stream")
-    _await(J.run_order_page_stream(spark, table_path(root, "order_pages"), table_path(root, "order_flow"),
-                                   f"{run}/inserted", f"{run}/quarantine", f"{run}/checkpoint"))
-    cols = ["process_datetime", "rank", "symbol", "buy_order_quantity", "sell_order_quantity", "buy_ratio",
-            "sell_ratio"]
-    out = J.read_output(spark, f"{run}/inserted", "process_datetime timestamp_ntz, rank string, symbol string, "
-                        "buy_order_quantity int, sell_order_quantity int, buy_ratio double, sell_ratio double")
-    return out.select(*cols)
+    _stream_pages(spark, root, run)
+    return inserted_order_rows(spark, f"{run}/journal").select(
+        "process_datetime", "rank", "symbol", "buy_order_quantity", "sell_order_quantity", "buy_ratio", "sell_ratio")
+
+
+def order_report_live(spark: SparkSession, root: str, as_of=TR.DEFAULT_AS_OF) -> DataFrame:
+    """The weekly order-flow report over the order table after all landed pages were streamed into a copy of it."""
+    run = run_folder(spark, "order_report_live")
+    _stream_pages(spark, root, run)
+    return TR.order_flow_weekly(read_path(spark, f"{run}/order_flow", "order_flow"), as_of)
 
 
 __all__ = ["comment_stream_dedup", "comment_mention_stream", "stream_action_counts",
-           "stream_daily_mentions", "stream_alerts", "order_page_stream"]
+           "stream_daily_mentions", "stream_alerts", "alert_ledger_live", "order_page_stream", "order_report_live"]

@@ -14,9 +14,12 @@ import re
 from html.parser import HTMLParser
 
 import duckdb
+import pytest
 
 from retailpulse.operators import orders as O
+from retailpulse.plans import ingest
 from retailpulse.plans.ingest import run_order_page_ingest
+from retailpulse.sources.sinks import append_table
 from retailpulse.schemas import ORDER_FLOW, ORDER_PAGES
 from retailpulse.sources.tables import read_table
 from tests.support import data_root
@@ -154,6 +157,28 @@ def test_ingest_new_rows_and_rerun(spark, work_dir):
     assert spark.read.parquet(flow).count() == 3
 
 
+@pytest.mark.parametrize("stop_at", ["order_flow", "quarantine"])
+def test_an_interrupted_load_is_completed_once(spark, work_dir, monkeypatch, stop_at):
+    wide = row(rank="<span>4</span>", sym="<span>BIG</span>").replace("12,345", "9" * 12)
+    pages = pages_df(spark, [("a.html", T0, page(row(), row(sym=""), wide))])
+    more = pages_df(spark, [("b.html", T0, page(row(rank="<span>9</span>"), row(sym="")))])
+    base = f"{work_dir}/stopped-{stop_at}"
+    spark.createDataFrame([], ORDER_FLOW).write.parquet(f"{base}/order_flow")
+    paths = [f"{base}/{name}" for name in ("order_flow", "quarantine", "journal")]
+
+    def stops(df, path):
+        if path.endswith(stop_at):
+            raise KeyboardInterrupt
+        append_table(df, path)
+    monkeypatch.setattr(ingest, "append_table", stops)
+    with pytest.raises(KeyboardInterrupt):
+        run_order_page_ingest(spark, pages, *paths)
+    monkeypatch.undo()
+    assert run_order_page_ingest(spark, pages.union(more), *paths).count() == 1  # b's row without a symbol
+    assert sorted(str(r.symbol) for r in spark.read.parquet(paths[0]).collect()) == ["GME", "None", "None"]
+    assert [(r.page_file, r.row_pos) for r in spark.read.parquet(paths[1]).collect()] == [("a.html", 2)]
+
+
 def test_entities_decode_as_html_defines_them(spark):
     names = [f"a&{name} b" for name in html5]
     odd = ["&notit; x", "&#233;&#xE9;&#xe9 &#0233;", "&#128;&#129;&#0;&#99999999999;", "& &; &# &unknown; &amp;amp;", "plain"]

@@ -28,6 +28,7 @@ JOBS = {
     "weekly_mention_change": reports.weekly_mention_change,
     "alert_candidates": alerts.alert_candidates,
     "ticker_co_mentions": signals.ticker_co_mentions,
+    "ticker_key_terms": signals.ticker_key_terms,
 }
 SQL = reference_sql()
 

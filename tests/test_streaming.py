@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from collections import Counter
 
 import duckdb
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from retailpulse.operators import alerts as A
 from retailpulse.operators import extraction as X
 from retailpulse.operators import orders as O
+from retailpulse.operators import trends as TR
+from retailpulse.plans.alerts import run_alert_catch_up
 from retailpulse.sources.tables import read_path, read_table, symbol_universe
 from retailpulse.streaming import jobs as J
 from tests.support import data_root
@@ -151,7 +154,7 @@ def test_alert_stream_fires_once_per_day_and_matches_batch(spark, work_dir):
     assert fired and not set(keys) & {(r.day, r.analyst, r.ticker) for r in again}
 
 
-def test_daily_mention_stream_and_page_stream(spark, work_dir):
+def test_daily_mention_stream(spark, work_dir):
     root = data_root(ROOT)
     base = f"{work_dir}/mstream"
     parts = _split(spark, root, "mentions", f"{base}/parts")
@@ -166,19 +169,27 @@ def test_daily_mention_stream_and_page_stream(spark, work_dir):
     assert same >= 0.95 * len(want)
     assert all(got[k][0] <= want[k][0] for k in got)
 
-    pbase = f"{work_dir}/pstream"
-    pparts = _split(spark, root, "order_pages", f"{pbase}/parts", parts=3)
-    def pstart():
-        return J.run_order_page_stream(
-            spark, f"{pbase}/landing", f"{root}/order_flow.parquet", f"{pbase}/ins", f"{pbase}/q", f"{pbase}/ckpt",
-            max_files_per_trigger=1)
-    _run_in_two_parts(pparts, f"{pbase}/landing", pstart)
-    cols = ["process_datetime", "rank", "symbol", "buy_order_quantity", "sell_order_quantity"]
-    got = sorted(map(tuple, spark.read.parquet(f"{pbase}/ins").select(*cols).collect()), key=repr)
-    want = sorted(map(tuple, O.order_page_ingest(read_table(spark, root, "order_pages"),
-                                                 read_table(spark, root, "order_flow"))[0].select(*cols).collect()),
-                  key=repr)
-    assert got == want
+
+def test_page_stream_adds_to_the_order_table_what_the_batch_load_adds(spark, work_dir):
+    root = data_root(ROOT)
+    base = f"{work_dir}/pstream"
+    parts = _split(spark, root, "order_pages", f"{base}/parts", parts=3)
+    read_table(spark, root, "order_flow").write.parquet(f"{base}/order_flow")
+
+    def start(checkpoint="ckpt"):
+        return J.run_order_page_stream(spark, f"{base}/landing", f"{base}/order_flow", f"{base}/q", f"{base}/journal",
+                                       f"{base}/{checkpoint}", max_files_per_trigger=1)
+
+    def stored():
+        return Counter(map(tuple, read_path(spark, f"{base}/order_flow", "order_flow").collect()))
+    _run_in_two_parts(parts, f"{base}/landing", start)
+    existing = read_table(spark, root, "order_flow")
+    inserted, rejected = O.order_page_ingest(read_table(spark, root, "order_pages"), existing)
+    want = Counter(map(tuple, existing.unionByName(inserted).collect()))
+    assert stored() == want and inserted.count() > 0
+    assert spark.read.parquet(f"{base}/q").count() == rejected.count()
+    start("another").awaitTermination()  # the same pages arrive again, in a new stream
+    assert stored() == want
 
 
 def test_dedup_query_keeps_first_arrival_of_whole_table(spark):
@@ -205,3 +216,36 @@ def test_action_count_query_equals_batch_over_first_arrivals(spark, work_dir):
     want = X.action_counts(read_path(spark, firsts, "raw_comments"), symbol_universe(read_table(spark, root, "symbols")))
     got = streaming.stream_action_counts(spark, root)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_alert_stream_and_daily_job_share_one_ledger(spark, work_dir):
+    root = data_root(ROOT)
+    mentions, portfolio, old = (read_table(spark, root, name) for name in ("mentions", "portfolio", "alert_ledger"))
+    base = f"{work_dir}/shared-ledger"
+    old.write.parquet(f"{base}/ledger")
+    parts = _split(spark, root, "mentions", f"{base}/parts", parts=2)
+    paths = f"{base}/landing", f"{root}/portfolio.parquet", f"{base}/ledger"
+
+    def ledger():
+        return Counter((r.alert_datetime.date(), r.analyst, r.ticker, r.position, r.comment_num) for r in read_path(spark, paths[2], "alert_ledger").collect())
+    _run_in_two_parts(parts, paths[0], lambda: J.run_alert_stream(spark, *paths, f"{base}/fired", f"{base}/ckpt", max_files_per_trigger=1))
+    streamed = ledger()
+    run_alert_catch_up(spark, *paths)
+    due = {(r.day, r.analyst, r.ticker, r.position): r.ticker_count
+           for r in A.alert_history_replay(mentions, portfolio, old, "2020-08-01", "2021-03-31").collect()}
+    before = Counter((r.alert_datetime.date(), r.analyst, r.ticker, r.position, r.comment_num) for r in old.collect())
+    added = ledger() - before
+    assert not before - ledger() and before < streamed
+    assert {k[:4] for k in added} == set(due) and sum(added.values()) == len(due)
+    assert all(5 <= k[4] <= due[k[:4]] for k in added)
+    assert run_alert_catch_up(spark, *paths).count() == 0 and ledger() == before + added
+
+
+def test_live_order_report_reads_streamed_rows(spark):
+    from retailpulse import streaming
+    root = data_root("odd")
+    flow = read_table(spark, root, "order_flow")
+    inserted, _ = O.order_page_ingest(read_table(spark, root, "order_pages").withColumn("landed", F.col("process_datetime")), flow)
+    want = TR.order_flow_weekly(flow.unionByName(inserted)).collect()
+    got = streaming.order_report_live(spark, root).collect()
+    assert [r.symbol for r in got] == [r.symbol for r in want] and got != TR.order_flow_weekly(flow).collect()

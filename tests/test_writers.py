@@ -2,14 +2,17 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from retailpulse.operators import comments as C
 from retailpulse.operators import extraction as X
 from retailpulse.operators import trends as TR
+from retailpulse.plans import comments
 from retailpulse.plans.comments import publish_comments, run_comment_mentions, run_daily_mentions_build
 from retailpulse.schemas import COMMENT_RECORD, MENTIONS
-from retailpulse.sources.tables import read_table, symbol_universe
+from retailpulse.sources.sinks import write_version
+from retailpulse.sources.tables import read_newest, read_table, symbol_universe
 from tests.support import data_root
 
 
@@ -33,13 +36,44 @@ def test_daily_rebuild_feeds_the_reports(spark, work_dir):
     out = f"{work_dir}/writers/daily"
     run_daily_mentions_build(spark, f"{root}/raw_comments.parquet", f"{root}/symbols.parquet", out)
     run_daily_mentions_build(spark, f"{root}/raw_comments.parquet", f"{root}/symbols.parquet", out)
-    daily = spark.read.parquet(out)
+    daily = read_newest(spark, out, "mentions_daily")
     built = X.daily_mentions_build(read_table(spark, root, "raw_comments"),
                                    symbol_universe(read_table(spark, root, "symbols")))
     assert daily.count() == built.count()
-    typed = TR.typed_mentions_daily(daily.drop("day"))
+    typed = TR.typed_mentions_daily(daily)
     assert typed.where(F.size("bad_fields") > 0).count() == 0
-    assert TR.weekly_mention_change(daily.drop("day"), "2021-02-01 00:00:00").count() > 0
+    assert TR.weekly_mention_change(daily, "2021-02-01 00:00:00").count() > 0
+
+
+def daily_rows(df):
+    return Counter(map(tuple, df.select("stock_match_date", "ticker", "post_count", "author_count", "put", "call", "pump", "dump").collect()))
+
+
+def test_repair_replaces_a_range_of_days(spark, work_dir, monkeypatch):
+    root, daily = data_root("odd"), f"{work_dir}/writers/repaired"
+    paths = [f"{root}/raw_comments.parquet", f"{root}/symbols.parquet", daily]
+    old = read_table(spark, root, "mentions_daily")
+    emptied = old.limit(1).withColumn("stock_match_date", F.lit("2021-02-10 00:00:00.0000000")).withColumn("ticker", F.lit("GONE"))
+    write_version(old.union(emptied), daily)
+
+    def stops(df, path):  # as if the job ended while it wrote the new version
+        df.limit(3).write.parquet(f"{path}/version=2/_temporary/0")
+        raise KeyboardInterrupt
+    monkeypatch.setattr(comments, "write_version", stops)
+    with pytest.raises(KeyboardInterrupt):
+        run_daily_mentions_build(spark, *paths, "2021-02-01", "2021-02-28")
+    monkeypatch.undo()
+    assert daily_rows(read_newest(spark, daily, "mentions_daily")) == daily_rows(old.union(emptied))
+
+    in_range = F.coalesce(F.substring("stock_match_date", 1, 10).between("2021-02-01", "2021-02-28"), F.lit(False))
+    built = X.daily_mentions_build(read_table(spark, root, "raw_comments"), symbol_universe(read_table(spark, root, "symbols")))
+    text = built.withColumns({c: F.col(c).cast("string") for c in ("post_count", "author_count")})
+    want = daily_rows(old.where(~in_range)) + daily_rows(text.where(in_range))
+    for _ in range(2):
+        run_daily_mentions_build(spark, *paths, "2021-02-01", "2021-02-28")
+        assert daily_rows(read_newest(spark, daily, "mentions_daily")) == want
+    scores = [float(r[0]) for r in read_newest(spark, daily, "mentions_daily").where(in_range).select("avg_sentiment_score").collect()]
+    assert min(scores) < 0 < max(scores) and -1 <= min(scores) and max(scores) <= 1
 
 
 def test_publish_keyed_messages(spark, work_dir):
