@@ -1,11 +1,16 @@
 """Removing boilerplate lines: those that a large share of a site's pages have in common."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailpulse.session import cut_lineage
 
 
+def _line_hash(line: Column) -> Column:
+    """Hash of a line without surrounding blanks, tabs and carriage returns."""
+    return F.xxhash64(F.btrim(line, F.lit(" \t\r\x0b\x0c")))
+
+
 def site_boilerplate(docs: DataFrame, site: str, max_share: float, min_pages: int) -> DataFrame:
     """(site, lines): hashes of the lines on over ``max_share`` of a site's pages, and on ``min_pages``.
 
@@ -13,7 +18,7 @@ def site_boilerplate(docs: DataFrame, site: str, max_share: float, min_pages: in
     page share is its content.  A site has at most (lines a page) / max_share such lines,
     however many pages it has, so the arrays stay short.
     """
-    lines = F.array_distinct(F.transform(F.split("text", "\n"), lambda line: F.xxhash64(F.trim(line))))
+    lines = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
     pages = (docs.where(F.col(site).isNotNull() & F.col("text").isNotNull())
              .select(site, F.xxhash64("text").alias("page"), lines.alias("lines")).dropDuplicates([site, "page"]))
     pages = cut_lineage(pages)
@@ -27,7 +32,7 @@ def site_boilerplate(docs: DataFrame, site: str, max_share: float, min_pages: in
 
 def drop_boilerplate(docs: DataFrame, site: str = "source", max_share: float = 0.01, min_pages: int = 5,
                      broadcast_lines: int = 1_000_000) -> DataFrame:
-    """``docs`` with boilerplate lines cut from ``text``, and a column ``dropped_lines``.
+    """``docs`` with boilerplate lines cut from ``text``, and a column ``dropped_lines``, in place of one of that name.
 
     A line is boilerplate if it is on at least ``min_pages`` different pages of its site and
     on over ``max_share`` of them.  Lines are compared without surrounding blanks; blank
@@ -36,17 +41,19 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", max_share: float = 0
     ``broadcast_lines`` lines in all are sent to every task; beyond that Spark joins them
     by site.
     """
-    found = cut_lineage(site_boilerplate(docs, site, max_share, min_pages).withColumnRenamed(site, "_site"))
+    found = cut_lineage(site_boilerplate(docs, site, max_share, min_pages))
     if (found.agg(F.sum(F.size("boilerplate"))).first()[0] or 0) <= broadcast_lines:
         found = F.broadcast(found)
-    joined = docs.join(found, docs[site] == found["_site"], "left")
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains("boilerplate", F.xxhash64(F.trim(line))))
-    cut = F.col("boilerplate").isNotNull() & F.col("text").isNotNull()
-    out = joined.withColumn("_kept", F.when(cut, kept))
-    return out.select(*[F.when(cut, F.array_join("_kept", "\n")).otherwise(F.col("text")).alias("text") if c == "text"
-                        else F.col(c) for c in docs.columns],
-                      F.when(cut, F.size(lines) - F.size("_kept")).otherwise(0).cast("long").alias("dropped_lines"))
+    # As one column, the input can have columns of any name.
+    joined = docs.select(F.struct(*docs.columns).alias("doc")).join(found, F.col(f"doc.{site}") == F.col(site), "left")
+    text = F.col("doc.text")
+    lines = F.split(text, "\n")
+    kept = F.filter(lines, lambda line: ~F.array_contains("boilerplate", _line_hash(line)))
+    cut = F.col("boilerplate").isNotNull() & text.isNotNull()
+    out = joined.select("doc", F.when(cut, kept).alias("kept"), F.when(cut, F.size(lines)).alias("lines"))
+    return out.select(*[F.when(F.col("kept").isNotNull(), F.array_join("kept", "\n")).otherwise(text).alias("text") if c == "text"
+                        else F.col(f"doc.{c}").alias(c) for c in docs.columns if c != "dropped_lines"],
+                      F.coalesce(F.col("lines") - F.size("kept"), F.lit(0)).cast("long").alias("dropped_lines"))
 
 
 def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:

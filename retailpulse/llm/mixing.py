@@ -67,7 +67,7 @@ def _order(epoch: Column, seed: int) -> Column:
 def mix_sources(docs: DataFrame, levels: Sequence[str], budget_share: float = 1.0, weights: Mapping[Path, float] = TARGETS,
                 max_epochs: int = 2, seed: int = 17, tokens: Column | None = None, max_leaves: int = 100_000,
                 buckets: int = 1024) -> DataFrame:
-    """The rows of ``docs`` that the mixture takes, with their ``epoch`` (from 0).
+    """The rows of ``docs`` that the mixture takes, with their ``epoch`` (from 0), in place of a column of that name.
 
     levels: the columns that form the tree, from the top; nulls are a branch of their
     own.  The budget is ``budget_share`` of all tokens, by default as many as there are, so
@@ -78,7 +78,8 @@ def mix_sources(docs: DataFrame, levels: Sequence[str], budget_share: float = 1.
     More than ``max_leaves`` leaves raise ValueError: sources need grouping then.
     """
     names = [f"_level{i}" for i in range(len(levels))]
-    count = F.size(F.split(F.trim(F.col("text")), r"\s+")) if tokens is None else tokens
+    docs = docs.drop(*{"epoch"} - set(levels))
+    count = F.size(F.array_remove(F.split("text", r"\s+"), "")) if tokens is None else tokens
     small = cut_lineage(docs.select(
         *[F.col(level).cast("string").alias(name) for level, name in zip(levels, names)], "doc_id",
         F.when(F.coalesce(F.length(F.trim("text")), F.lit(0)) > 0, count).otherwise(0).cast("long").alias("_tokens"))

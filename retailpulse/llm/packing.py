@@ -92,7 +92,12 @@ class WordTokenizer:
         # Tokens never go on from a letter to a sign, so "end." is "end" and ".".
         signs = np.flatnonzero(_SIGN[data[1:]] & _LETTER[data[:-1]]) + 1
         starts, ends = word_spans(offsets, data, signs)
-        hashes, first, word = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        found = word_hashes(data, starts, ends)
+        # A bar may belong to a special token, whose name depends on the case of its letters.
+        for i in np.unique(np.searchsorted(starts, np.flatnonzero(data == ord(self.mark)), "right") - 1):
+            if ends[i] - starts[i] > 1 and (own := data[starts[i]:ends[i]].tobytes()) != own.lower():
+                found[i] ^= np.uint64(zlib.crc32(own) << 31 | 1)
+        hashes, first, word = np.unique(found, return_index=True, return_inverse=True)
         if len(self.hashes) > _WORDS_KEPT:
             self._forget()
         at = np.searchsorted(self.hashes, hashes)
@@ -134,14 +139,26 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, block_bytes: int =
         cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
 
 
-def fill_sequences(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _take(places: list[int], owners: list, inside: set) -> int | None:
+    """Take out the last place whose owner isn't inside yet, and note it there."""
+    for k in range(len(places) - 1, -1, -1):
+        if owners[places[k]] not in inside:
+            inside.add(owners[places[k]])
+            return places.pop(k)
+    return None
+
+
+def fill_sequences(lengths: np.ndarray, size: int, owners: list | None = None) -> tuple[np.ndarray, np.ndarray]:
     """(sequence, offset) of each piece, filling one sequence after the other.
 
+    Pieces of one owner never share a sequence; by default each piece has its own.
+
     The subset-sum table is an integer whose bit t says that total t can be reached.  The
     lengths go in from the longest, each as often as it is there and fits, until the
     table reaches ``size`` itself or all lengths are in; the states in between give the
     way back from the fullest total to its pieces.
     """
+    owners = owners or list(range(len(lengths)))
     waiting: dict[int, list[int]] = {}
     for i in np.argsort(-lengths, kind="stable").tolist():
         waiting.setdefault(int(lengths[i]), []).append(i)
@@ -168,11 +185,12 @@ def fill_sequences(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarr
             if not before >> total & 1:
                 taken.append(length)
                 total -= length
-        at = 0
+        at, inside = 0, set()
         for length in taken:
-            i = waiting[length].pop()
-            sequence[i], offset[i] = number, at
-            at += length
+            i = _take(waiting[length], owners, inside)
+            if i is not None:  # else only copies of what is inside have this length; they wait
+                sequence[i], offset[i] = number, at
+                at += length
         for length in set(taken):
             if not waiting[length]:
                 del waiting[length]
@@ -188,19 +206,20 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 4096, group_piec
     Each document is tokenized with the tokenizer file at ``tokenizer`` and closed with
     the end id; only documents longer than ``size`` are cut.  A null or empty text is one
     piece holding the end id.  Full pieces are sequences of their own.  Repeated rows are
-    packed each.  Sequences are numbered without order or gaplessness.  Texts are tokenized
+    packed each, and no sequence holds a document twice.  Sequences are numbered without order or gaplessness.  Texts are tokenized
     in blocks of about ``block_bytes``, which bounds the memory of a task.
     """
     pieces = cut_lineage(token_pieces(docs, tokenizer, size, block_bytes))
     groups = max(1, -(-pieces.where(F.col("length") < size).count() // group_pieces))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
-        sequence, offset = fill_sequences(group["length"].to_numpy(), size)
+        sequence, offset = fill_sequences(group["length"].to_numpy(), size, group["doc_id"].tolist())
         return group.assign(sequence_id=sequence * groups + group["g"], offset=offset).drop(columns="g")
 
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
     dealt = (pieces.where(F.col("length") < size)
-             .withColumn("g", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups))))
+             # Row numbers, fixed by the checkpoint, deal copies of a row into different groups.
+             .withColumn("g", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))))
     packed = dealt.groupBy("g").applyInPandas(pack, f"{kinds}, sequence_id long, offset long")
     # Numbers of full pieces are negative, so they meet no packed sequence.
     full = (pieces.where(F.col("length") == size)

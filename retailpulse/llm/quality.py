@@ -88,7 +88,7 @@ def document_features(docs: DataFrame) -> DataFrame:
 
 
 def language_references(features: DataFrame, min_documents: int = 20) -> DataFrame:
-    """One row with an array of (classes, common, no_words), one for each language.
+    """One row with an array of (lang, classes, common, no_words), one for each language.
 
     classes and common are its mean histograms, no_words is how far a text without any
     common word is from it: null if the language hardly uses the listed words, so that
@@ -102,7 +102,7 @@ def language_references(features: DataFrame, min_documents: int = 20) -> DataFra
     shares = [_shares(F.array(*[f"{name}{i}" for i in range(n)])).alias(name) for name, n in zip(("classes", "common"), sizes)]
     none = F.array(*[F.lit(0.0)] * (sizes[1] - 1), F.lit(1.0))
     no_words = F.when(F.col("common")[sizes[1] - 1] <= 0.95, jensen_shannon(none, F.col("common"))).alias("no_words")
-    return by_language.select(*shares).select(F.struct("classes", "common", no_words).alias("r")).agg(F.collect_list("r").alias("references"))
+    return by_language.select("lang", *shares).select(F.struct("lang", "classes", "common", no_words).alias("r")).agg(F.collect_list("r").alias("references"))
 
 
 def _shares(counts: Column) -> Column:
@@ -127,9 +127,10 @@ def judge_quality(docs: DataFrame, max_class_distance: float = 0.25, max_word_sh
     distances are within their limits: ``max_class_distance``, and ``max_word_share`` of
     the distance that a text without any common word has.  The class distance counts from
     ``min_chars`` characters in words on, the word distance from ``min_words`` words on and
-    only for languages that use the listed words.  Null texts
-    count as empty and fail.  Repeated rows are judged each; without any labelled
-    language only the base rules hold.
+    only for languages that use the listed words.  Texts labelled with a language that has
+    too few documents for a reference are judged by the base rules alone: the references of
+    other languages say nothing about them.  Null texts count as empty and fail.  Repeated
+    rows are judged each; without any labelled language only the base rules hold.
     """
     features = cut_lineage(document_features(docs))
     references = cut_lineage(language_references(features))
@@ -144,8 +145,9 @@ def judge_quality(docs: DataFrame, max_class_distance: float = 0.25, max_word_sh
                    F.when((F.col("n_words") >= min_words) & d["no_words"].isNotNull(),
                           d["words"] / (d["no_words"] * max_word_share)).otherwise(0.0)).alias("excess"),
         d["classes"].alias("classes"), d["words"].alias("words")))
+    measured = F.col("lang").isNull() | F.exists("references", lambda r: r["lang"] == F.col("lang"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    judged = features.withColumns({"nearest": F.array_min(excess), "base_failed": failed})
+    judged = features.withColumns({"nearest": F.when(measured, F.array_min(excess)), "base_failed": failed})
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.coalesce(F.col("nearest.excess"), F.lit(0.0)) <= 1)).alias("kept"),

@@ -125,6 +125,24 @@ def test_packing_round_trip(spark):
         assert [o for o, _ in own] == [sum(n for _, n in own[:k]) for k in range(len(own))] and sum(n for _, n in own) <= 128
 
 
+def test_special_tokens_keep_their_case(spark):
+    from tokenizers import Tokenizer
+
+    texts = ["<|endoftext|> <|ENDOFTEXT|> A|b a|B", "<|ENDOFTEXT|> <|endoftext|>", "a|b"]
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    want = [zlib.crc32(np.array([*tokenizer.encode(t, add_special_tokens=False).ids, 1], "<u4").tobytes()) for t in texts]
+    got = pack_documents(documents(spark, texts).coalesce(1), TOKENIZER).collect()
+    assert [r["ids_crc32"] for r in sorted(got)] == want
+
+
+def test_no_sequence_holds_a_document_twice(spark):
+    rng = random.Random(8)
+    once = documents(spark, ["word " * rng.randint(1, 90) for _ in range(60)])
+    packed = pack_documents(once.union(once), TOKENIZER, size=128).collect()
+    assert len(packed) == 120 == len({(r["sequence_id"], r["doc_id"]) for r in packed})
+    assert len({r["sequence_id"] for r in packed}) <= 1.05 * sum(r["length"] for r in packed) / 128 + 1
+
+
 def test_fullest_combination_fills_sequences():
     lengths = np.array([7, 6, 5, 4, 3, 3, 2])  # 10 + 10 + 10 is possible
     sequence, offset = fill_sequences(lengths, 10)
