@@ -129,7 +129,7 @@ def run_ledger_append(spark: SparkSession, mentions_path: str, portfolio_path: s
 
 
 def run_alert_catch_up(spark: SparkSession, mentions_path: str, portfolio_path: str, ledger_path: str,
-                       first_day=None, last_day=None) -> DataFrame:
+                       first_day=None, last_day=None, threshold: int = A.ALERT_THRESHOLD) -> DataFrame:
     """Record what the daily alert job finds on every day of a span, in one pass.
 
     By default the span is that of the mentions.  Alerts that the ledger holds for their
@@ -141,7 +141,7 @@ def run_alert_catch_up(spark: SparkSession, mentions_path: str, portfolio_path:
     if span["first"] is None:
         return read_path(spark, ledger_path, "alert_ledger").limit(0)
     due = A.alert_history_replay(mentions, read_path(spark, portfolio_path, "portfolio"),
-                                 read_path(spark, ledger_path, "alert_ledger"), first_day or span["first"], last_day or span["last"])
+                                 read_path(spark, ledger_path, "alert_ledger"), first_day or span["first"], last_day or span["last"], threshold)
     new = cut_lineage(due.select(midnight("day").alias("alert_datetime"), "analyst", "position", "ticker",
                                  F.col("ticker_count").cast("long").alias("comment_num")))
     if not new.isEmpty():

@@ -228,24 +228,24 @@ def test_alert_stream_and_daily_job_share_one_ledger(spark, work_dir):
 
     def ledger():
         return Counter((r.alert_datetime.date(), r.analyst, r.ticker, r.position, r.comment_num) for r in read_path(spark, paths[2], "alert_ledger").collect())
-    _run_in_two_parts(parts, paths[0], lambda: J.run_alert_stream(spark, *paths, f"{base}/fired", f"{base}/ckpt", max_files_per_trigger=1))
+    _run_in_two_parts(parts, paths[0], lambda: J.run_alert_stream(spark, *paths, f"{base}/fired", f"{base}/ckpt", 2, max_files_per_trigger=1))
     streamed = ledger()
-    run_alert_catch_up(spark, *paths)
+    run_alert_catch_up(spark, *paths, threshold=2)
     due = {(r.day, r.analyst, r.ticker, r.position): r.ticker_count
-           for r in A.alert_history_replay(mentions, portfolio, old, "2020-08-01", "2021-03-31").collect()}
+           for r in A.alert_history_replay(mentions, portfolio, old, "2020-08-01", "2021-03-31", 2).collect()}
     before = Counter((r.alert_datetime.date(), r.analyst, r.ticker, r.position, r.comment_num) for r in old.collect())
     added = ledger() - before
     assert not before - ledger() and before < streamed
-    assert {k[:4] for k in added} == set(due) and sum(added.values()) == len(due)
-    assert all(5 <= k[4] <= due[k[:4]] for k in added)
-    assert run_alert_catch_up(spark, *paths).count() == 0 and ledger() == before + added
+    assert due and {k[:4] for k in added} == set(due) and sum(added.values()) == len(due)
+    assert all(2 <= k[4] <= due[k[:4]] for k in added)
+    assert run_alert_catch_up(spark, *paths, threshold=2).count() == 0 and ledger() == before + added
 
 
 def test_live_order_report_reads_streamed_rows(spark):
     from retailpulse import streaming
-    root = data_root("odd")
+    root, as_of = data_root("odd"), "2021-01-05 00:00:00"
     flow = read_table(spark, root, "order_flow")
     inserted, _ = O.order_page_ingest(read_table(spark, root, "order_pages").withColumn("landed", F.col("process_datetime")), flow)
-    want = TR.order_flow_weekly(flow.unionByName(inserted)).collect()
-    got = streaming.order_report_live(spark, root).collect()
-    assert [r.symbol for r in got] == [r.symbol for r in want] and got != TR.order_flow_weekly(flow).collect()
+    want = TR.order_flow_weekly(flow.unionByName(inserted), as_of).collect()
+    got = streaming.order_report_live(spark, root, as_of).collect()
+    assert [r.symbol for r in got] == [r.symbol for r in want] and got != TR.order_flow_weekly(flow, as_of).collect()
