@@ -311,3 +311,28 @@ def attention_vs_flow(flow: DataFrame, daily: DataFrame, start="2020-12-16",
                   _agreed("sell_order_quantity").alias("sell_order_quantity"),
                   F.sum("post_count").alias("post_count"), F.sum("call").alias("call_count"),
                   F.sum("put").alias("put_count")))
+
+
+def mention_order_context(mentions: DataFrame, flow: DataFrame) -> DataFrame:
+    """Every mention with its ticker's latest broker capture at that moment.
+
+    A capture holds from its own time to the symbol's next one.  That period is laid out
+    over the days it covers, so mentions find it by ticker and day: a much-discussed ticker
+    is spread over its days.  on_list says whether the capture was the newest of all.
+    """
+    clean = order_flow_clean(flow)
+    # One row for each capture time of the whole list, a few a day.
+    times = clean.select("process_datetime").distinct()
+    newest = times.withColumn("newest_until", F.lead("process_datetime").over(Window.orderBy("process_datetime")))
+    held = (clean.join(F.broadcast(newest), "process_datetime")
+            .withColumn("until", F.lead("process_datetime").over(Window.partitionBy("symbol").orderBy("process_datetime"))))
+    last_day = F.lit(mentions.agg(F.to_date(F.max("created_utc"))).first()[0]).cast("date")
+    first, last = F.to_date("process_datetime"), F.coalesce(F.to_date("until"), last_day)
+    by_day = held.where(first <= last).withColumn("day", F.explode(F.sequence(first, last)))
+    m = mentions.select("comment_id", "ticker", "created_utc")
+    at = ((clean_key(m["ticker"]) == by_day["symbol"]) & (F.to_date(m["created_utc"]) == by_day["day"])
+          & (by_day["process_datetime"] <= m["created_utc"]) & (by_day["until"].isNull() | (m["created_utc"] < by_day["until"])))
+    on_list = F.col("process_datetime").isNotNull() & (F.col("newest_until").isNull() | (F.col("created_utc") < F.col("newest_until")))
+    return m.join(by_day, at, "left").select(
+        "comment_id", "ticker", "created_utc", F.col("process_datetime").alias("captured_at"), F.col("rank_num").alias("order_rank"),
+        F.col("buy_order_quantity").alias("buy_quantity"), F.col("sell_order_quantity").alias("sell_quantity"), on_list.alias("on_list"))

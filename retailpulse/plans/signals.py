@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retailpulse.operators import audience as AU
 from retailpulse.operators import network as N
+from retailpulse.operators import orders as O
 from retailpulse.operators import signals as S
 from retailpulse.operators import words as W
+from retailpulse.session import run_folder
 from retailpulse.sources.tables import read_table, symbol_universe
 
 
@@ -48,3 +51,15 @@ def ambiguous_symbols(spark: SparkSession, root: str) -> DataFrame:
 def author_influence(spark: SparkSession, root: str) -> DataFrame:
     """Influence of every author in the reply network."""
     return N.author_influence(read_table(spark, root, "raw_comments"))
+
+
+def weekly_authors(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Distinct people who discussed a ticker in the week that ends with each day, from stored daily sketches."""
+    stored = f"{run_folder(spark, 'weekly_authors')}/daily_authors"
+    AU.daily_author_sketches(read_table(spark, root, "mentions")).write.parquet(stored)
+    return AU.authors_per_span(spark.read.parquet(stored), days)
+
+
+def mention_order_context(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored mention with its ticker's latest broker capture at that moment."""
+    return O.mention_order_context(read_table(spark, root, "mentions"), read_table(spark, root, "order_flow"))

@@ -46,10 +46,17 @@ def stream_action_counts(spark: SparkSession, root: str) -> DataFrame:
     """Daily action totals of deduplicated comments: per-batch deltas summed."""
     run = run_folder(spark, "stream_action_counts")
     _await(J.run_action_count_stream(spark, table_path(root, "raw_comments"), table_path(root, "symbols"),
-                                     f"{run}/comments", f"{run}/action_counts", f"{run}/checkpoint"))
+                                     f"{run}/comments", f"{run}/parents", f"{run}/action_counts", f"{run}/checkpoint"))
     return J.summed_action_counts(spark, f"{run}/action_counts")
 
 
+def parent_store(spark: SparkSession, root: str) -> DataFrame:
+    """The comment store after all landed comments were streamed into it: one current record per name."""
+    run = run_folder(spark, "parent_store")
+    _await(J.run_parent_store(spark, table_path(root, "raw_comments"), f"{run}/store", f"{run}/checkpoint"))
+    return J.stored_parents(spark, f"{run}/store")
+
+
 def stream_daily_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Daily distinct comments and authors per ticker, kept current from the mention stream."""
     run = run_folder(spark, "stream_daily_mentions")
@@ -101,5 +108,5 @@ def order_report_live(spark: SparkSession, root: str, as_of=TR.DEFAULT_AS_OF) ->
     return TR.order_flow_weekly(read_path(spark, f"{run}/order_flow", "order_flow"), as_of)
 
 
-__all__ = ["comment_stream_dedup", "comment_mention_stream", "stream_action_counts",
+__all__ = ["comment_stream_dedup", "comment_mention_stream", "stream_action_counts", "parent_store",
            "stream_daily_mentions", "stream_alerts", "alert_ledger_live", "order_page_stream", "order_report_live"]

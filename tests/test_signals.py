@@ -6,7 +6,9 @@ from decimal import ROUND_HALF_UP, Decimal
 from statistics import correlation, fmean, pstdev
 
 import pytest
+from pyspark.sql import functions as F
 
+from retailpulse.operators.orders import order_flow_clean
 from retailpulse.plans import comments, reports, signals
 from retailpulse.sources.tables import read_table
 from tests.support import data_root
@@ -117,3 +119,33 @@ def test_mention_leaderboard_by_thread(spark, scale):
     for rows in ranked.values():
         assert [r[0] for r in rows] == list(range(1, len(rows) + 1))
         assert [r[1:] for r in rows] == sorted(r[1:] for r in rows)
+
+
+def test_weekly_authors_are_close_to_the_exact_count(spark):
+    rows = read_table(spark, data_root("odd"), "mentions").select(F.to_date("created_utc"), "ticker", "comment_author").collect()
+    last, exact = max(day for day, _, _ in rows), defaultdict(set)
+    for day, ticker, author in rows:
+        for k in range(7):
+            if day + dt.timedelta(days=k) <= last:
+                exact[day + dt.timedelta(days=k), ticker].add(author)
+    got = {(r.day, r.ticker): r.author_count for r in signals.weekly_authors(spark, data_root("odd")).collect()}
+    assert set(got) == set(exact)
+    for key, authors in exact.items():
+        n = len(authors - {None})
+        assert abs(got[key] - n) <= (0.05 * n if n >= 100 else 2)
+
+
+def test_mentions_meet_the_latest_capture_before_them(spark):
+    root = data_root("odd")
+    captures = defaultdict(dict)
+    for r in order_flow_clean(read_table(spark, root, "order_flow")).collect():
+        captures[r.symbol][r.process_datetime] = (r.rank_num, r.buy_order_quantity, r.sell_order_quantity)
+    times = {t for own in captures.values() for t in own}
+    want = Counter()
+    for m in read_table(spark, root, "mentions").collect():
+        own = captures[m.ticker.rstrip().upper()]
+        at = max((t for t in own if t <= m.created_utc), default=None)
+        on_list = at is not None and at == max(t for t in times if t <= m.created_utc)
+        want[m.comment_id, m.ticker, m.created_utc, at, *(own[at] if at else (None, None, None)), on_list] += 1
+    got = Counter(map(tuple, signals.mention_order_context(spark, root).collect()))
+    assert got == want and {k[-1] for k in got} == {True, False}

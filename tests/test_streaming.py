@@ -249,3 +249,23 @@ def test_live_order_report_reads_streamed_rows(spark):
     want = TR.order_flow_weekly(flow.unionByName(inserted), as_of).collect()
     got = streaming.order_report_live(spark, root, as_of).collect()
     assert [r.symbol for r in got] == [r.symbol for r in want] and got != TR.order_flow_weekly(flow, as_of).collect()
+
+
+def test_parent_store_finds_old_comments_in_few_parts(spark, work_dir):
+    root, base = data_root("odd"), f"{work_dir}/parents"
+    parts = _split(spark, root, "raw_comments", f"{base}/parts", parts=2)
+    _run_in_two_parts(parts, f"{base}/landing", lambda: J.run_parent_store(spark, f"{base}/landing", f"{base}/store", f"{base}/ckpt", max_files_per_trigger=1))
+    best = {}
+    for r in read_table(spark, root, "raw_comments").where("name is not null").collect():
+        key = [(v is not None, v) for v in (r.score, r.ups, r.id, r.body)]
+        if r.name not in best or key > best[r.name][0]:
+            best[r.name] = key, (r.name, r.id, r.body and r.body[:1000], r.ups, r.score)
+    assert sorted(map(tuple, J.stored_parents(spark, f"{base}/store").collect())) == sorted(v for _, v in best.values())
+
+    rows = spark.createDataFrame([(f"t1_{n}", n, "x", 1, 1) for n in ("100001", "100002", "200001", "300001")], J.PARENT)
+    for batch_id, name in enumerate(["t1_100001", "t1_200001", "t1_300001", "t1_100002"]):
+        J.store_parents(rows.where(F.col("name") == name), f"{base}/small", batch_id)
+    found = J.stored_parents(spark, f"{base}/small", rows.where("id < '2'"))
+    assert {r.name for r in found.collect()} == {"t1_100001", "t1_100002"}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "part#" in plan.split("PartitionFilters: [")[1].split("]")[0]
