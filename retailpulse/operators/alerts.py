@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from retailpulse.functions.text import clean_key, cut, html_escape
 from retailpulse.functions.times import ntz_lit, parse_day, parse_wall
-from retailpulse.session import bounded_broadcast
+from retailpulse.session import bounded_broadcast, cut_lineage
 
 # Tickers that are also everyday words and never alert.
 ALERT_STOP_SYMBOLS = ["TV", "RH"]
@@ -226,7 +226,8 @@ def mention_alerts(mentions: DataFrame, portfolio: DataFrame, ledger: DataFrame,
     (the alert is kept).
     """
     as_of = as_of or f"{parse_day(day)} 23:59:59"
-    alerts = suppress_alerted(mentions, portfolio, ledger, day, threshold)
+    # a few rows, used for the messages and to pick their evidence
+    alerts = cut_lineage(suppress_alerted(mentions, portfolio, ledger, day, threshold))
     msgs = alert_messages(alerts, mentions, analysts, day, k)
     recipients = F.when(F.col("email").isNotNull(), F.array(F.col("email"))) \
                   .otherwise(F.array().cast("array<string>"))

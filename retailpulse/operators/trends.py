@@ -6,10 +6,9 @@ Design
   and summed with conditional aggregates in a single groupBy, instead of two
   scans joined back together.  A ticker needs a current-week row to appear,
   which is what the left join of current to prior week means.
-* A report for many ``as_of`` days (a backfill) reuses the same aggregation:
-  each pre-aggregated (key, day) row is exploded onto the as_of days whose
-  windows contain it (a ``sequence`` of dates, no join), then grouped by
-  (as_of, key).  The work grows with keys x days, never with a cross product.
+* A report for many ``as_of`` days (a backfill) takes both weeks' sums from running
+  sums over each key's days (``_sums_per_as_of``), so its work grows with keys times
+  days, as its result does.
 * Counts are exact integers; changes and ratios are rounded half away from zero
   on the exact fraction (see ``functions.numbers``).
 * Dimension tables (portfolio, short interest) are joined after aggregation and
@@ -117,38 +116,30 @@ def _tag_mentions_single(rows: DataFrame, as_of, blackout) -> DataFrame:
                 .withColumn("as_of", ntz_lit(a)))
 
 
-def _clip_days(lo: Column, hi: Column, start: _dt.date, end: _dt.date) -> Column:
-    lo2 = F.greatest(lo, F.lit(start))
-    hi2 = F.least(hi, F.lit(end))
-    return F.when(lo2 <= hi2, F.sequence(lo2, hi2, F.expr("INTERVAL 1 DAY"))).otherwise(F.array())
+_DAY = 86_400_000_000  # microseconds
 
 
-def _tag_mentions_grid(rows: DataFrame, start, end, blackout) -> DataFrame:
-    """Rows tagged for every midnight as_of in [start, end] whose weeks contain them.
+def _sums_per_as_of(totals: DataFrame, key: str, start, end, edge_counts: bool, current: list[str], prior: list[str]) -> DataFrame:
+    """Sums of both weeks for every midnight as_of from start to end and every key with a current row.
 
-    With T = as_of - 7d: the row's day is current for as_of <= day + 7d (the
-    current week has no upper bound) and prior for day + 7d < as_of <= day + 14d.
-    Rows are first summed per (ticker, day) so the explode fans out daily totals only.
+    totals: (key, at, n_rows, ...) rows with a wall time ``at``.  The as_of times join the
+    rows of their key, and running sums in order of time give the current week, which has no
+    upper bound, and the seven days before it.  So the work grows with keys times days, as
+    the report does.  edge_counts tells whether a row at exactly as_of - 7d is current.
+    Returns (as_of, key, cur_<c> for c in current, prior_<c> for c in prior).
     """
     start, end = parse_day(start), parse_day(end)
-    sums = [F.sum(c).alias(c) for c in COUNT_COLUMNS]
-    per_day = rows.groupBy("ticker", "day").agg(F.count(F.lit(1)).alias("n_rows"), *sums)
-    cur_days = _clip_days(F.lit(start), F.date_add("day", 7), start, end)
-    if blackout:
-        cur_days = F.when(F.col("day").isin(*_date_lits(blackout)), F.array()).otherwise(cur_days)
-    prior_days = _clip_days(F.date_add("day", 8), F.date_add("day", 14), start, end)
-    tagged = per_day.select(
-        "*", F.explode(F.concat(
-            F.transform(cur_days, lambda d: F.struct(d.alias("d"), F.lit("current").alias("p"))),
-            F.transform(prior_days, lambda d: F.struct(d.alias("d"), F.lit("prior").alias("p")))
-        )).alias("tag"))
-    return tagged.select(
-        F.col("tag.d").cast("timestamp_ntz").alias("as_of"), F.col("tag.p").alias("period"),
-        "ticker", "day", "n_rows", *COUNT_COLUMNS)
-
-
-def _with_row_count(rows: DataFrame) -> DataFrame:
-    return rows if "n_rows" in rows.columns else rows.withColumn("n_rows", F.lit(1).cast("long"))
+    last = F.least(F.to_date(F.timestamp_add("DAY", F.lit(7), F.max("at"))), F.lit(end))
+    times = totals.groupBy(key).agg(last.alias("last")).where(F.col("last") >= F.lit(start)).select(
+        key, F.explode(F.transform(F.sequence(F.lit(start), "last"), lambda day: day.cast("timestamp_ntz"))).alias("as_of"))
+    rows = totals.unionByName(times.withColumn("at", F.col("as_of")), allowMissingColumns=True)
+    rows = rows.withColumn("back", -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("at")))
+    by_time = Window.partitionBy(key).orderBy("back")
+    this_week = by_time.rangeBetween(Window.unboundedPreceding, 7 * _DAY - (not edge_counts))
+    week_before = by_time.rangeBetween(7 * _DAY + 1, 14 * _DAY)
+    sums = rows.select("as_of", key, *[F.sum(c).over(this_week).alias(f"cur_{c.removeprefix('now_')}") for c in current],
+                       *[F.sum(c).over(week_before).alias(f"prior_{c}") for c in prior])
+    return sums.where(F.col("as_of").isNotNull() & (F.col("cur_n_rows") > 0))
 
 
 # ---------------------------------------------------------------- mention reports
@@ -159,7 +150,7 @@ def weekly_mentions(daily: DataFrame, as_of=DEFAULT_AS_OF, blackout=BLACKOUT_DAY
     One row per (ticker, period) with at least one row; a sum is null when all of
     its values are null.  No stop list or threshold.
     """
-    tagged = _with_row_count(_tag_mentions_single(_report_rows(daily, _prior_start(as_of)), as_of, blackout))
+    tagged = _tag_mentions_single(_report_rows(daily, _prior_start(as_of)), as_of, blackout)
     return (tagged.groupBy("ticker", "period")
                   .agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS]))
 
@@ -179,10 +170,9 @@ def _change_columns(g: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _fused_change(tagged: DataFrame, keys: list[str]) -> DataFrame:
-    tagged = _with_row_count(tagged)
     is_cur = F.col("period") == "current"
     is_prior = F.col("period") == "prior"
-    aggs = [F.sum(F.when(is_cur, F.col("n_rows"))).alias("cur_rows")]
+    aggs = [F.count_if(is_cur).alias("cur_rows")]
     for c in ["post_count", "put_count", "call_count", "pump_count", "dump_count"]:
         aggs.append(F.sum(F.when(is_cur, F.col(c))).alias(f"cur_{c}"))
     for c in ["post_count", "put_count", "call_count"]:
@@ -202,9 +192,15 @@ def weekly_mention_change(daily: DataFrame, as_of=DEFAULT_AS_OF, blackout=BLACKO
 
 def weekly_mention_change_grid(daily: DataFrame, start, end, blackout=BLACKOUT_DAYS) -> DataFrame:
     """weekly_mention_change for every midnight as_of from start to end, keyed by as_of."""
-    first = parse_day(start) - _dt.timedelta(days=14)
-    return _fused_change(_tag_mentions_grid(_report_rows(daily, first), start, end, blackout),
-                         ["as_of", "ticker"])
+    rows = _report_rows(daily, parse_day(start) - _dt.timedelta(days=14))
+    counted = ~F.col("day").isin(*_date_lits(blackout)) if blackout else F.lit(True)
+    counts = ["post_count", "put_count", "call_count", "pump_count", "dump_count"]
+    totals = rows.groupBy("ticker", "day").agg(F.count(F.lit(1)).alias("n_rows"), *[F.sum(c).alias(c) for c in counts])
+    # a blackout day is missing from the current week only
+    totals = totals.select("ticker", F.col("day").cast("timestamp_ntz").alias("at"), *counts,
+                           *[F.when(counted, F.col(c)).alias(f"now_{c}") for c in ["n_rows", *counts]])
+    sums = _sums_per_as_of(totals, "ticker", start, end, True, [f"now_{c}" for c in ["n_rows", *counts]], counts[:3])
+    return _change_columns(sums.withColumnRenamed("cur_n_rows", "cur_rows"), ["as_of", "ticker"])
 
 
 def _short_interest_side(si: DataFrame) -> DataFrame:
@@ -359,33 +355,6 @@ def _tag_orders_single(rows: DataFrame, as_of, stop) -> DataFrame:
                 .where(F.col("period").isNotNull()).withColumn("as_of", ntz_lit(a)))
 
 
-def _tag_orders_grid(rows: DataFrame, start, end, stop) -> DataFrame:
-    """Capture rows tagged for every midnight as_of in [start, end].
-
-    With u = time + 7d: current when midnight(as_of) < u, prior when
-    u < midnight(as_of) <= time + 14d.  Rows are summed per (symbol, capture time) first.
-    """
-    start, end = parse_day(start), parse_day(end)
-    per_capture = rows.groupBy("symbol", "process_datetime").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum("rank").alias("rank"), F.sum("huge_rank").alias("huge_rank"),
-        F.count(F.coalesce("rank", "huge_rank")).alias("rank_n"), F.sum("buy").alias("buy"), F.sum("sell").alias("sell"))
-    u = F.timestamp_add("DAY", F.lit(7), F.col("process_datetime"))
-    last_cur = F.to_date(F.timestamp_add("MICROSECOND", F.lit(-1), u))
-    cur_days = _clip_days(F.lit(start), last_cur, start, end)
-    if stop:
-        cur_days = F.when(F.col("symbol").isin(*stop), F.array()).otherwise(cur_days)
-    prior_days = _clip_days(F.date_add(F.to_date(u), 1),
-                            F.to_date(F.timestamp_add("DAY", F.lit(14), F.col("process_datetime"))),
-                            start, end)
-    tagged = per_capture.select("*", F.explode(F.concat(
-        F.transform(cur_days, lambda d: F.struct(d.alias("d"), F.lit("current").alias("p"))),
-        F.transform(prior_days, lambda d: F.struct(d.alias("d"), F.lit("prior").alias("p")))
-    )).alias("tag"))
-    return tagged.select(F.col("tag.d").cast("timestamp_ntz").alias("as_of"),
-                         F.col("tag.p").alias("period"), "symbol", "n_rows", "rank",
-                         "huge_rank", "rank_n", "buy", "sell")
-
-
 def round2_hundredths(n: Column, d: Column) -> Column:
     """n / d in hundredths, rounded half away from zero, as a long; null when d is 0 or null."""
     a = F.abs(n).cast("long")
@@ -394,22 +363,26 @@ def round2_hundredths(n: Column, d: Column) -> Column:
     return F.when(d != 0, (F.signum(n) * F.signum(d)).cast("long") * q)
 
 
+def _rank_counts(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"n_rows": F.lit(1), "rank_n": F.when(F.coalesce("rank", "huge_rank").isNotNull(), 1).otherwise(0)})
+
+
+_ORDER_SUMS = {"rank": "r", "huge_rank": "h", "rank_n": "c", "buy": "b", "sell": "s"}
+
+
 def _order_weekly(tagged: DataFrame, keys: list[str]) -> DataFrame:
-    if "n_rows" not in tagged.columns:
-        tagged = (tagged.withColumn("n_rows", F.lit(1).cast("long"))
-                        .withColumn("rank_n", F.when(F.coalesce("rank", "huge_rank").isNotNull(), 1).otherwise(0)))
-    cur = F.col("period") == "current"
-    prior = F.col("period") == "prior"
-
-    def s(cond, c):
-        return F.sum(F.when(cond, F.col(c)))
-    g = tagged.groupBy(*keys).agg(
-        s(cur, "n_rows").alias("cur_rows"),
-        s(cur, "rank").alias("r1"), s(cur, "huge_rank").alias("h1"), s(cur, "rank_n").alias("c1"),
-        s(prior, "rank").alias("r0"), s(prior, "huge_rank").alias("h0"), s(prior, "rank_n").alias("c0"),
-        s(cur, "buy").alias("b1"), s(cur, "sell").alias("s1"),
-        s(prior, "buy").alias("b0"), s(prior, "sell").alias("s0"))
-    g = g.where(F.col("cur_rows") > 0)
+    def s(period, c):
+        return F.sum(F.when(F.col("period") == period, F.col(c)))
+    g = _rank_counts(tagged).groupBy(*keys).agg(
+        s("current", "n_rows").alias("cur_n_rows"), *[s("current", c).alias(f"cur_{c}") for c in _ORDER_SUMS],
+        *[s("prior", c).alias(f"prior_{c}") for c in _ORDER_SUMS])
+    return _order_changes(g.where(F.col("cur_n_rows") > 0), keys)
+
+
+def _order_changes(g: DataFrame, keys: list[str]) -> DataFrame:
+    """The report's columns from both weeks' sums."""
+    g = g.select(*keys, *[F.col(f"cur_{c}").alias(f"{short}1") for c, short in _ORDER_SUMS.items()],
+                 *[F.col(f"prior_{c}").alias(f"{short}0") for c, short in _ORDER_SUMS.items()])
     t1 = F.col("b1") + F.col("s1")
     t0 = F.col("b0") + F.col("s0")
     k1 = round2_hundredths(F.col("b1"), F.col("s1"))
@@ -449,8 +422,12 @@ def order_flow_weekly(flow: DataFrame, as_of=DEFAULT_AS_OF, stop=STOP_SYMBOLS) -
 def order_flow_weekly_history(flow: DataFrame, start="2020-09-15", end="2021-03-01",
                               stop=STOP_SYMBOLS) -> DataFrame:
     """order_flow_weekly at midnight of every day from start to end, keyed by as_of."""
-    tagged = _tag_orders_grid(_order_rows(flow), start, end, stop)
-    return _order_weekly(tagged, ["as_of", "symbol"]).select(
+    rows = _rank_counts(_order_rows(flow).where(F.col("process_datetime") >= ntz_lit(parse_day(start) - _dt.timedelta(days=14))))
+    if stop:
+        rows = rows.where(~F.col("symbol").isin(*stop))
+    totals = rows.groupBy("symbol", F.col("process_datetime").alias("at")).agg(*[F.sum(c).alias(c) for c in ["n_rows", *_ORDER_SUMS]])
+    sums = _sums_per_as_of(totals, "symbol", start, end, False, ["n_rows", *_ORDER_SUMS], list(_ORDER_SUMS))
+    return _order_changes(sums, ["as_of", "symbol"]).select(
         "as_of", "symbol", "average_rank", "wow_rank_change", "total_weekly_buy",
         "total_weekly_sell", "buy_sell_ratio", "wow_buy_sell_ratio_change")
 

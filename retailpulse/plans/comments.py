@@ -150,16 +150,16 @@ def run_daily_mentions_build(spark: SparkSession, comments_path: str, symbols_pa
     that has no mentions any more loses its rows, and all other rows stay as they are, those
     without a readable date included.  The table has one row per day and ticker, so it is
     small beside the comments and is written anew as its next version; a run that stops
-    midway leaves the current one in place.  Counts are stored as text.
+    midway leaves the current one in place.  Counts are stored as text, and versions are
+    partitioned by day.
     """
     raw = read_path(spark, comments_path, "raw_comments")
     if first_day is None or last_day is None:
         span = raw.agg(F.to_date(comment_time(F.min("created_utc"))).alias("first"),
                        F.to_date(comment_time(F.max("created_utc"))).alias("last")).first()
         first_day, last_day = first_day or span["first"], last_day or span["last"]
-    old = read_newest(spark, daily_path, "mentions_daily") if newest_version(spark, daily_path) else spark.createDataFrame([], MENTIONS_DAILY)
+    old = read_newest(spark, daily_path, "mentions_daily").select(MENTIONS_DAILY.names) if newest_version(spark, daily_path) else spark.createDataFrame([], MENTIONS_DAILY)
     if first_day is None:  # no comments
-        write_version(old, daily_path)
         return
     first, last = parse_day(first_day), parse_day(last_day)
     # Bounds on the stored time reach the scan; parents may be older.
@@ -170,7 +170,7 @@ def run_daily_mentions_build(spark: SparkSession, comments_path: str, symbols_pa
         "stock_match_date", "ticker", F.col("post_count").cast("string"), F.col("author_count").cast("string"),
         F.format_string("%.4f", "avg_sentiment_score").alias("avg_sentiment_score"), *X.ACTION_KEYWORDS)
     kept = old.where(~F.coalesce(text_day("stock_match_date").between(F.lit(first), F.lit(last)), F.lit(False)))
-    write_version(kept.unionByName(built, allowMissingColumns=True), daily_path)
+    write_version(kept.unionByName(built, allowMissingColumns=True).withColumn("day", text_day("stock_match_date")), daily_path, "day")
 
 
 def daily_mentions_backfill(spark: SparkSession, root: str, first_day="2021-02-01", last_day="2021-02-28") -> DataFrame:

@@ -36,7 +36,7 @@ def test_daily_rebuild_feeds_the_reports(spark, work_dir):
     out = f"{work_dir}/writers/daily"
     run_daily_mentions_build(spark, f"{root}/raw_comments.parquet", f"{root}/symbols.parquet", out)
     run_daily_mentions_build(spark, f"{root}/raw_comments.parquet", f"{root}/symbols.parquet", out)
-    daily = read_newest(spark, out, "mentions_daily")
+    daily = read_newest(spark, out, "mentions_daily").drop("day")
     built = X.daily_mentions_build(read_table(spark, root, "raw_comments"),
                                    symbol_universe(read_table(spark, root, "symbols")))
     assert daily.count() == built.count()
@@ -56,7 +56,7 @@ def test_repair_replaces_a_range_of_days(spark, work_dir, monkeypatch):
     emptied = old.limit(1).withColumn("stock_match_date", F.lit("2021-02-10 00:00:00.0000000")).withColumn("ticker", F.lit("GONE"))
     write_version(old.union(emptied), daily)
 
-    def stops(df, path):  # as if the job ended while it wrote the new version
+    def stops(df, path, partition_by):  # as if the job ended while it wrote the new version
         df.limit(3).write.parquet(f"{path}/version=2/_temporary/0")
         raise KeyboardInterrupt
     monkeypatch.setattr(comments, "write_version", stops)
