@@ -36,7 +36,8 @@ def comment_mention_stream(spark: SparkSession, root: str) -> DataFrame:
     """Mentions stored by the comment stream: one row per (comment id, ticker)."""
     run = run_folder(spark, "comment_stream")
     src = table_path(root, "raw_comments")
-    _await(J.run_comment_stream(spark, src, src, table_path(root, "symbols"), f"{run}/mentions",
+    _await(J.run_parent_store(spark, src, f"{run}/store", f"{run}/store-checkpoint"))
+    _await(J.run_comment_stream(spark, src, f"{run}/store", table_path(root, "symbols"), f"{run}/mentions",
                                 f"{run}/action_counts", f"{run}/messages", f"{run}/checkpoint"))
     out = J.read_output(spark, f"{run}/mentions", "comment_id string, ticker string, created_utc timestamp_ntz")
     return out.select("comment_id", "ticker", "created_utc")
@@ -54,7 +55,7 @@ def parent_store(spark: SparkSession, root: str) -> DataFrame:
     """The comment store after all landed comments were streamed into it: one current record per name."""
     run = run_folder(spark, "parent_store")
     _await(J.run_parent_store(spark, table_path(root, "raw_comments"), f"{run}/store", f"{run}/checkpoint"))
-    return J.stored_parents(spark, f"{run}/store")
+    return J.stored_parents(spark, f"{run}/store").select("name", "id", "body", "ups", "score")
 
 
 def stream_daily_mentions(spark: SparkSession, root: str) -> DataFrame:

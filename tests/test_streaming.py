@@ -65,7 +65,8 @@ def test_comment_stream_equals_batch(spark, work_dir):
     root = data_root(ROOT)
     base = f"{work_dir}/cstream"
     parts = _split(spark, root, "raw_comments", f"{base}/parts")
-    store = f"{root}/raw_comments.parquet"
+    store = f"{base}/store"
+    J.run_parent_store(spark, f"{root}/raw_comments.parquet", store, f"{base}/store-ckpt").awaitTermination()
     def start():
         return J.run_comment_stream(
             spark, f"{base}/landing", store, f"{root}/symbols.parquet", f"{base}/mentions", f"{base}/counts",
@@ -260,9 +261,10 @@ def test_parent_store_finds_old_comments_in_few_parts(spark, work_dir):
         key = [(v is not None, v) for v in (r.score, r.ups, r.id, r.body)]
         if r.name not in best or key > best[r.name][0]:
             best[r.name] = key, (r.name, r.id, r.body and r.body[:1000], r.ups, r.score)
-    assert sorted(map(tuple, J.stored_parents(spark, f"{base}/store").collect())) == sorted(v for _, v in best.values())
+    store = J.stored_parents(spark, f"{base}/store").select("name", "id", "body", "ups", "score")
+    assert sorted(map(tuple, store.collect())) == sorted(v for _, v in best.values())
 
-    rows = spark.createDataFrame([(f"t1_{n}", n, "x", 1, 1) for n in ("100001", "100002", "200001", "300001")], J.PARENT)
+    rows = spark.createDataFrame([(f"t1_{n}", n, "x", 1, 1, 0, None, "/x") for n in ("100001", "100002", "200001", "300001")], J.PARENT)
     for batch_id, name in enumerate(["t1_100001", "t1_200001", "t1_300001", "t1_100002"]):
         J.store_parents(rows.where(F.col("name") == name), f"{base}/small", batch_id)
     found = J.stored_parents(spark, f"{base}/small", rows.where("id < '2'"))
