@@ -22,14 +22,19 @@ def epoch_to_wall(col, shift_hours: float = 0) -> Column:
     return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_NTZ))
 
 
+def wall_micros(col) -> Column:
+    """A TIMESTAMP_NTZ wall time as microseconds since 1970-01-01 00:00 on the same clock."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), c)
+
+
 def event_time(col) -> Column:
     """A TIMESTAMP_NTZ wall time as a TIMESTAMP instant with the same UTC reading.
 
     Streaming watermarks and windows need TIMESTAMP; this conversion does not
     depend on the session time zone, so 1-day windows align with wall-time days.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), c))
+    return F.timestamp_micros(wall_micros(col))
 
 
 def local_time(col, zone: str = "America/Los_Angeles") -> Column:

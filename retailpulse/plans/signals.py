@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from retailpulse.operators import audience as AU
+from retailpulse.operators import authors as P
+from retailpulse.operators import feeds as FE
+from retailpulse.operators import forecast as FO
 from retailpulse.operators import network as N
 from retailpulse.operators import orders as O
 from retailpulse.operators import signals as S
@@ -63,3 +66,25 @@ def weekly_authors(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
 def mention_order_context(spark: SparkSession, root: str) -> DataFrame:
     """Every stored mention with its ticker's latest broker capture at that moment."""
     return O.mention_order_context(read_table(spark, root, "mentions"), read_table(spark, root, "order_flow"))
+
+
+def author_track_record(spark: SparkSession, root: str) -> DataFrame:
+    """Who names tickers before retail orders arrive, beside what all authors' hits would give."""
+    return P.author_track_record(read_table(spark, root, "mentions"), read_table(spark, root, "order_flow"))
+
+
+def coordinated_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of accounts that repeatedly name the same ticker within an hour of each other."""
+    return P.coordinated_authors(read_table(spark, root, "mentions"))
+
+
+def daily_feed_audit(spark: SparkSession, root: str, first_day="2020-09-01", last_day="2021-02-28") -> DataFrame:
+    """What every feed delivered on each day, so that reports can leave out incomplete days by evidence."""
+    return FE.daily_feed_audit(*[read_table(spark, root, t) for t in ("raw_comments", "threads", "mentions", "mentions_daily", "order_flow")],
+                               first_day, last_day)
+
+
+def order_list_forecast(spark: SparkSession, root: str, first_day="2021-01-01") -> DataFrame:
+    """How likely each ticker is to stand on the broker's list of each day, judged by what came before."""
+    return FO.order_list_forecast(read_table(spark, root, "mentions_daily"), read_table(spark, root, "order_flow"),
+                                  symbol_universe(read_table(spark, root, "symbols")), first_day)

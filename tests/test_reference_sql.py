@@ -29,6 +29,9 @@ JOBS = {
     "alert_candidates": alerts.alert_candidates,
     "ticker_co_mentions": signals.ticker_co_mentions,
     "ticker_key_terms": signals.ticker_key_terms,
+    "author_track_record": signals.author_track_record,
+    "coordinated_authors": signals.coordinated_authors,
+    "daily_feed_audit": signals.daily_feed_audit,
 }
 SQL = reference_sql()
 

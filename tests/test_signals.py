@@ -8,9 +8,11 @@ from statistics import correlation, fmean, pstdev
 import pytest
 from pyspark.sql import functions as F
 
+from retailpulse.operators.authors import coordinated_authors
+from retailpulse.operators.forecast import order_list_forecast
 from retailpulse.operators.orders import order_flow_clean
 from retailpulse.plans import comments, reports, signals
-from retailpulse.sources.tables import read_table
+from retailpulse.sources.tables import read_table, symbol_universe
 from tests.support import data_root
 
 SCALES = pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -149,3 +151,37 @@ def test_mentions_meet_the_latest_capture_before_them(spark):
         want[m.comment_id, m.ticker, m.created_utc, at, *(own[at] if at else (None, None, None)), on_list] += 1
     got = Counter(map(tuple, signals.mention_order_context(spark, root).collect()))
     assert got == want and {k[-1] for k in got} == {True, False}
+
+
+@SCALES
+def test_order_list_forecast_beats_the_usual_share_and_looks_only_back(spark, scale):
+    root = data_root(scale)
+    daily, flow = read_table(spark, root, "mentions_daily"), read_table(spark, root, "order_flow")
+    universe = symbol_universe(read_table(spark, root, "symbols"))
+    rows = order_list_forecast(daily, flow, universe, first_day="2020-09-01").collect()
+    lists = {(r.process_datetime.date(), r.symbol) for r in order_flow_clean(flow).collect()}
+    symbols = {r.symbol.upper() for r in universe.collect()}
+    assert {(r.day, r.ticker) for r in rows} == {(d, s) for d, _ in lists for s in symbols} and len(rows) == len({r[:2] for r in rows})
+    assert all(r.listed == ((r.day, r.ticker) in lists) and 0 <= r.probability <= 1 for r in rows)
+
+    start = dt.date(2021, 1, 1)
+    usual = fmean(r.listed for r in rows if r.day < start)
+    judged = [r for r in rows if r.day >= start]
+    error = fmean((r.probability - r.listed) ** 2 for r in judged)
+    assert error <= 0.9 * fmean((usual - r.listed) ** 2 for r in judged)
+
+    # Without anything dated from the last list on, but for one symbol that names the day, its forecast is the same.
+    day = max(r.day for r in judged)
+    kept = flow.where((F.to_date("process_datetime") < F.lit(day)) | (F.col("symbol") == "ZNTX"))
+    past = order_list_forecast(daily.where(F.col("stock_match_date") < str(day)), kept, universe, first_day=day).collect()
+    assert {(r.ticker, r.probability) for r in past} == {(r.ticker, r.probability) for r in judged if r.day == day}
+
+
+def test_authors_an_hour_apart_are_together(spark):
+    at = lambda day, minutes, us=0: dt.datetime(2021, 1, day, 10, 30) + dt.timedelta(minutes=minutes, microseconds=us)
+    rows = [("b", "X", at(1, 0)), ("a", "X", at(1, 60)), ("c", "X", at(1, 60, 1)),
+            ("a", "Y", at(2, 0)), ("b", "Y", at(2, 10)), ("c", "Y", at(2, 71)), ("b", "Y", at(2, 10)), ("b", "Z", at(3, 0)),
+            ("[deleted]", "X", at(1, 0)), ("[deleted]", "Y", at(2, 0)), (None, "Y", at(2, 0))]
+    mentions = spark.createDataFrame(rows, "comment_author string, ticker string, created_utc timestamp_ntz")
+    assert [tuple(r) for r in coordinated_authors(mentions).collect()] == [
+        ("a", "b", 2, 2, dt.date(2021, 1, 1), dt.date(2021, 1, 2), 2, 3, 2 / 3)]
