@@ -65,6 +65,13 @@ def stream_daily_mentions(spark: SparkSession, root: str) -> DataFrame:
     return J.latest_counts(spark, f"{run}/out")
 
 
+def attention_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's bursts of discussion, from first to last mention, kept current from the mention stream."""
+    run = run_folder(spark, "attention_episodes")
+    _await(J.run_episode_stream(spark, table_path(root, "mentions"), f"{run}/seen", f"{run}/episodes", f"{run}/checkpoint"))
+    return J.current_episodes(spark, f"{run}/episodes")
+
+
 def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts fired by the streaming alert job over the stored mentions, with a copy of the ledger."""
     run = run_folder(spark, "stream_alerts")
@@ -110,4 +117,4 @@ def order_report_live(spark: SparkSession, root: str, as_of=TR.DEFAULT_AS_OF) ->
 
 
 __all__ = ["comment_stream_dedup", "comment_mention_stream", "stream_action_counts", "parent_store",
-           "stream_daily_mentions", "stream_alerts", "alert_ledger_live", "order_page_stream", "order_report_live"]
+           "stream_daily_mentions", "attention_episodes", "stream_alerts", "alert_ledger_live", "order_page_stream", "order_report_live"]

@@ -1,16 +1,19 @@
 """Streaming jobs equal their batch counterparts across several micro-batches and a restart."""
 
+import datetime as dt
 import os
 import shutil
-from collections import Counter
+from collections import Counter, defaultdict
 
 import duckdb
 from pyspark.sql import functions as F
 
+from retailpulse import streaming
 from retailpulse.operators import alerts as A
 from retailpulse.operators import extraction as X
 from retailpulse.operators import orders as O
 from retailpulse.operators import trends as TR
+from retailpulse.operators.episodes import episode_changes
 from retailpulse.plans.alerts import run_alert_catch_up
 from retailpulse.sources.tables import read_path, read_table, symbol_universe
 from retailpulse.streaming import jobs as J
@@ -171,6 +174,50 @@ def test_daily_mention_stream(spark, work_dir):
     assert all(got[k][0] <= want[k][0] for k in got)
 
 
+def _plain_episodes(rows):
+    """(ticker, start, end, comments, authors) of mentions in time order, cut at silences over six hours."""
+    by_ticker, out = defaultdict(list), set()
+    for r in sorted(rows, key=lambda r: r.created_utc):
+        own = by_ticker[r.ticker]
+        if not own or r.created_utc - own[-1][-1].created_utc > dt.timedelta(hours=6):
+            own.append([])
+        own[-1].append(r)
+    for ticker, episodes in by_ticker.items():
+        for e in episodes:
+            out.add((ticker, e[0].created_utc, e[-1].created_utc, len({r.comment_id for r in e}), len({r.comment_author for r in e} - {None})))
+    return out
+
+
+def test_episode_stream_joins_episodes_as_late_mentions_arrive(spark, work_dir):
+    root = data_root("odd")
+    base = f"{work_dir}/estream"
+    os.makedirs(f"{base}/parts")
+    # Every file spans all days, so each batch lengthens and joins episodes of those before it.
+    paths = []
+    for i in range(4):
+        paths.append(f"{base}/parts/part-{i}.parquet")
+        duckdb.connect().execute(f"COPY (SELECT * FROM read_parquet('{root}/mentions.parquet') WHERE hash(comment_id) % 3 = {i % 3}) "
+                                 f"TO '{paths[-1]}' (FORMAT PARQUET)")  # the last file repeats the first one's rows
+
+    def start():
+        return J.run_episode_stream(spark, f"{base}/landing", f"{base}/seen", f"{base}/episodes", f"{base}/ckpt", max_files_per_trigger=1)
+    _run_in_two_parts(paths, f"{base}/landing", start)
+    want = _plain_episodes(read_table(spark, root, "mentions").where("ticker is not null and created_utc is not null").collect())
+    got = [tuple(r) for r in J.current_episodes(spark, f"{base}/episodes").collect()]
+    assert len(got) == len(want) and set(got) == want
+    assert spark.read.parquet(f"{base}/episodes").where("joined").count() > 0
+    assert {tuple(r) for r in streaming.attention_episodes(spark, root).collect()} == want
+
+
+def test_episodes_take_in_a_silence_of_exactly_the_gap(spark):
+    at = lambda h, us=0: dt.datetime(2021, 1, 1) + dt.timedelta(hours=h, microseconds=us)
+    new = spark.createDataFrame([("A", at(6)), ("A", at(24, 1))], "ticker string, created_utc timestamp_ntz")
+    known = spark.createDataFrame([("A", at(0), at(0)), ("A", at(12), at(18)), ("B", at(6), at(6))],
+                                  "ticker string, episode_start timestamp_ntz, episode_end timestamp_ntz")
+    assert {tuple(r) for r in episode_changes(new, known).collect()} == {
+        ("A", at(0), at(18), False), ("A", at(12), at(18), True), ("A", at(24, 1), at(24, 1), False)}
+
+
 def test_page_stream_adds_to_the_order_table_what_the_batch_load_adds(spark, work_dir):
     root = data_root(ROOT)
     base = f"{work_dir}/pstream"
@@ -194,7 +241,6 @@ def test_page_stream_adds_to_the_order_table_what_the_batch_load_adds(spark, wor
 
 
 def test_dedup_query_keeps_first_arrival_of_whole_table(spark):
-    from retailpulse import streaming
     root = data_root(ROOT)
     rows = duckdb.connect().execute(
         f"SELECT id, name, body, ups, score, created_utc FROM read_parquet('{root}/raw_comments.parquet')").fetchall()
@@ -208,7 +254,6 @@ def test_dedup_query_keeps_first_arrival_of_whole_table(spark):
 
 
 def test_action_count_query_equals_batch_over_first_arrivals(spark, work_dir):
-    from retailpulse import streaming
     root = data_root("odd")
     firsts = f"{work_dir}/firsts.parquet"
     duckdb.connect().execute(
@@ -243,7 +288,6 @@ def test_alert_stream_and_daily_job_share_one_ledger(spark, work_dir):
 
 
 def test_live_order_report_reads_streamed_rows(spark):
-    from retailpulse import streaming
     root, as_of = data_root("odd"), "2021-01-05 00:00:00"
     flow = read_table(spark, root, "order_flow")
     inserted, _ = O.order_page_ingest(read_table(spark, root, "order_pages").withColumn("landed", F.col("process_datetime")), flow)
