@@ -135,14 +135,10 @@ def parse_comment_message(value) -> F.Column:
 def thread_roots(raw: DataFrame) -> DataFrame:
     """For every comment name, the post (or missing id) at the root of its reply chain.
 
-    Links name -> parent_id are followed by pointer doubling: each round joins the
-    current (target, depth) of every unfinished chain with the (target, depth)
-    of its target, so a chain of length L needs about log2(L) rounds.  A chain is
-    finished when its target is a post ('t3_') or names no comment.  Cycles are
-    then resolved exactly: cycle members are the nodes reachable from themselves,
-    each cycle's length is counted, and a chain into a cycle stops at its entry
-    after its tail plus one lap (complete=false).  Each round cuts lineage with a
-    reliable checkpoint so a lost executor does not replay earlier rounds.
+    A chain of length L takes about log2(L) rounds (see ``_follow``).  A chain is finished
+    when its target is a post ('t3_') or names no comment.  One longer than the number of
+    names runs into a cycle; it stops at the cycle's first member on its way, after one lap
+    (complete=false).
     """
     # a name stored under several rows links through its smallest parent id
     links = (raw.where(F.col("name").isNotNull()).groupBy("name")
@@ -150,66 +146,60 @@ def thread_roots(raw: DataFrame) -> DataFrame:
     names = links.select(F.col("name").alias("n"))
     cap = names.count()
     # one link from every name; finished when the target is terminal
-    cur = cut_lineage(links.join(names, links["parent_id"] == names["n"], "left")
-                      .select("name", F.col("parent_id").alias("target"),
-                              F.lit(1).cast("long").alias("depth"),
-                              (F.col("n").isNull()).alias("done")))
+    cur = _follow(links.join(names, links["parent_id"] == names["n"], "left")
+                  .select("name", F.col("parent_id").alias("target"), F.lit(1).cast("long").alias("depth"),
+                          F.col("n").isNull().alias("done")), cap)
+    roots = cur.where(F.col("depth") <= cap).select(
+        "name", F.col("target").alias("root_id"), F.col("depth").cast("int").alias("depth"),
+        F.coalesce(F.col("target").startswith(POST_PREFIX), F.lit(False)).alias("complete"))
+    cyclic = cur.where(F.col("depth") > cap).select("name", "target")
+    return roots if cyclic.isEmpty() else roots.unionByName(_cycle_roots(links, cyclic, cap))
+
+
+def _follow(cur: DataFrame, cap: int) -> DataFrame:
+    """Follow (name, target, depth, done) until every chain is done or deeper than cap.
+
+    Each round joins every open chain with that of its target, which doubles its depth.
+    Lineage is cut after each, so a lost executor does not replay earlier rounds.
+    """
+    cur = cut_lineage(cur)
     while not cur.where(~F.col("done")).isEmpty():
         other = cur.select(F.col("name").alias("b_name"), F.col("target").alias("b_target"),
                            F.col("depth").alias("b_depth"), F.col("done").alias("b_done"))
         # finished chains stay out of the join: many end at the same post
-        nxt = cur.where(~F.col("done")).join(other, F.col("target") == F.col("b_name"), "left")
-        depth = F.col("depth") + F.coalesce(F.col("b_depth"), F.lit(0))
-        cur = cut_lineage(nxt.select(
-            "name",
-            F.when(F.col("b_name").isNotNull(), F.col("b_target")).otherwise(F.col("target")).alias("target"),
-            depth.alias("depth"),
-            # a chain longer than the number of names has entered a cycle
-            (F.coalesce(F.col("b_done"), F.lit(False)) | (depth > cap)).alias("done"))
-            .unionByName(cur.where("done")))
-    finished = cur.where(F.col("depth") <= cap)
-    roots = finished.select("name", F.col("target").alias("root_id"),
-                            F.col("depth").cast("int").alias("depth"),
-                            F.coalesce(F.col("target").startswith(POST_PREFIX), F.lit(False)).alias("complete"))
-    cyclic = cur.where(F.col("depth") > cap).select("name", "target")
-    return roots.unionByName(_cycle_roots(links, cyclic))
+        depth = F.col("depth") + F.col("b_depth")
+        longer = cur.where(~F.col("done")).join(other, F.col("target") == F.col("b_name")).select(
+            "name", F.col("b_target").alias("target"), depth.alias("depth"), (F.col("b_done") | (depth > cap)).alias("done"))
+        cur = cut_lineage(longer.unionByName(cur.where("done")))
+    return cur
+
 
+def _cycle_roots(links: DataFrame, cyclic: DataFrame, cap: int) -> DataFrame:
+    """Root and depth of chains that run into a cycle, which end where they enter it.
 
-def _cycle_roots(links: DataFrame, cyclic: DataFrame) -> DataFrame:
-    """Root and depth of chains that run into a cycle: they stop at the cycle entry.
+    All these chains were followed equally far, past every tail, so their targets are
+    exactly the members of the cycles.  Each member then learns the smallest name on its
+    cycle, from twice as many members in each round, and the members that share it give the
+    cycle's length.  What leads into a cycle is followed to its first member.
 
-    Targets of cyclic chains after doubling lie on their cycles; walking each cycle
-    once from them (one link per round, rounds = cycle length) finds every member
-    and the cycle length.  Tail nodes then walk to their first member (rounds = tail
-    length); depth = tail + cycle length, the step at which an id repeats.
+    Both start from links by semi-joins alone: Spark estimates other joins at the product of
+    their sides, a number whose digits double in each round and would go on from before.
     """
-    spark = links.sparkSession
-    edges = links.select(F.col("name").alias("e_from"), F.col("parent_id").alias("e_to"))
-    seeds = cyclic.select(F.col("target").alias("seed")).distinct()
-    walk = seeds.join(edges, F.col("seed") == F.col("e_from")).select(
-        "seed", F.col("e_to").alias("at"), F.lit(1).alias("k"))
-    visited = seeds.select(F.col("seed").alias("member"), "seed")
-    lengths = spark.createDataFrame([], "seed string, cycle_len int")
-    while walk.limit(1).count() > 0:
-        lengths = cut_lineage(lengths.unionByName(
-            walk.where(F.col("at") == F.col("seed")).select("seed", F.col("k").cast("int").alias("cycle_len"))))
-        walk = walk.where(F.col("at") != F.col("seed"))
-        visited = cut_lineage(visited.unionByName(walk.select(F.col("at").alias("member"), "seed")))
-        walk = cut_lineage(walk.join(edges, F.col("at") == F.col("e_from"))
-                           .select("seed", F.col("e_to").alias("at"), (F.col("k") + 1).alias("k")))
-    members = (visited.join(lengths, "seed").groupBy("member")
-               .agg(F.min("cycle_len").alias("cycle_len")))
-    members = cut_lineage(members)
-    out = members.select(F.col("member").alias("name"), F.col("member").alias("root_id"),
-                         F.col("cycle_len").alias("depth"))
-    tail = (cyclic.join(members, cyclic["name"] == members["member"], "left_anti")
-            .join(edges, F.col("name") == F.col("e_from"))
-            .select("name", F.col("e_to").alias("at"), F.lit(1).alias("k")))
-    while tail.limit(1).count() > 0:
-        hit = tail.join(members, tail["at"] == members["member"])
-        out = cut_lineage(out.unionByName(hit.select(
-            "name", F.col("at").alias("root_id"), (F.col("k") + F.col("cycle_len")).alias("depth"))))
-        rest = tail.join(members, tail["at"] == members["member"], "left_anti")
-        tail = cut_lineage(rest.join(edges, F.col("at") == F.col("e_from"))
-                           .select("name", F.col("e_to").alias("at"), (F.col("k") + 1).alias("k")))
-    return out.select("name", "root_id", F.col("depth").cast("int"), F.lit(False).alias("complete"))
+    on_cycle = cut_lineage(cyclic.select(F.col("target").alias("name")).distinct())
+    ring = cut_lineage(links.join(on_cycle, "name", "left_semi").select(
+        "name", F.col("parent_id").alias("target"), F.col("name").alias("low"), F.lit(True).alias("moved")))
+    while not ring.where("moved").isEmpty():
+        other = ring.select(F.col("name").alias("b_name"), F.col("target").alias("b_target"), F.col("low").alias("b_low"))
+        ring = cut_lineage(ring.join(other, F.col("target") == F.col("b_name")).select(
+            "name", F.col("b_target").alias("target"), F.least("low", "b_low").alias("low"), (F.col("b_low") < F.col("low")).alias("moved")))
+    members = cut_lineage(ring.join(ring.groupBy("low").agg(F.count("*").alias("lap")), "low").select(F.col("name").alias("member"), "lap"))
+
+    tails = links.join(cyclic, "name", "left_semi").join(on_cycle, "name", "left_anti").select(
+        "name", F.col("parent_id").alias("target"), F.lit(1).cast("long").alias("depth"))
+    entry = on_cycle.select(F.col("name").alias("target"))
+    tails = _follow(tails.join(entry, "target", "left_semi").withColumn("done", F.lit(True))
+                    .unionByName(tails.join(entry, "target", "left_anti").withColumn("done", F.lit(False))), cap)
+    ends = tails.unionByName(members.select(F.col("member").alias("name"), F.col("member").alias("target"),
+                                            F.lit(0).cast("long").alias("depth"), F.lit(True).alias("done")))
+    return ends.join(members, F.col("target") == F.col("member")).select(
+        "name", F.col("target").alias("root_id"), (F.col("depth") + F.col("lap")).cast("int").alias("depth"), F.lit(False).alias("complete"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from retailpulse.operators import comments as C
 from retailpulse.operators import extraction as X
 from retailpulse.schemas import COMMENT_RECORD, RAW_COMMENTS
+from retailpulse.session import cut_lineage
 from retailpulse.sources.tables import read_table
 from tests.bruteforce import _key, wall
 from tests.support import data_root
@@ -86,6 +87,17 @@ def test_thread_roots_with_cycle(spark):
         "t1_t": ("t1_x", 3, False), "t1_u": ("t1_x", 4, False), "t1_s": ("t1_s", 1, False)}
 
 
+def test_long_cycle_takes_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(C, "cut_lineage", lambda df: rounds.append(1) or cut_lineage(df))
+    # made-up replies: 600 comments in a circle, and 100 that lead into it
+    rows = [(f"t1_{i}", f"t1_{(i + 1) % 600}") for i in range(600)] + [(f"t1_{i}", f"t1_{i + 1 if i < 699 else 7}") for i in range(600, 700)]
+    got = {r.name: tuple(r)[1:] for r in C.thread_roots(spark.createDataFrame(rows, "name string, parent_id string")).collect()}
+    assert got == ({f"t1_{i}": (f"t1_{i}", 600, False) for i in range(600)}
+                   | {f"t1_{i}": ("t1_7", 600 + 700 - i, False) for i in range(600, 700)})
+    assert len(rounds) < 40
+
+
 def test_thread_roots_match_walk(spark):
     root = data_root("odd")
     rows = _rows(root)
