@@ -9,6 +9,7 @@ from retailpulse.operators import forecast as FO
 from retailpulse.operators import network as N
 from retailpulse.operators import orders as O
 from retailpulse.operators import signals as S
+from retailpulse.operators import topics as T
 from retailpulse.operators import words as W
 from retailpulse.session import run_folder
 from retailpulse.sources.tables import read_table, symbol_universe
@@ -88,3 +89,8 @@ def order_list_forecast(spark: SparkSession, root: str, first_day="2021-01-01")
     """How likely each ticker is to stand on the broker's list of each day, judged by what came before."""
     return FO.order_list_forecast(read_table(spark, root, "mentions_daily"), read_table(spark, root, "order_flow"),
                                   symbol_universe(read_table(spark, root, "symbols")), first_day)
+
+
+def comment_topics(spark: SparkSession, root: str) -> DataFrame:
+    """What the forum talks about: recurring topics with their typical words and weekly shares."""
+    return T.comment_topics(read_table(spark, root, "raw_comments"))

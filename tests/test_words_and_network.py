@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from retailpulse.operators.network import author_influence
+from retailpulse.operators.topics import comment_topics
 from retailpulse.operators.words import ambiguous_symbols, ticker_key_terms
 from retailpulse.sources.tables import read_table, symbol_universe
 from tests.bruteforce import clean_tokens
@@ -80,3 +81,15 @@ def test_author_influence_solves_the_equations(spark, shape):
     assert set(got) == set(want)
     assert all(got[a].influence == pytest.approx(v, rel=1e-3) for a, v in want.items())
     assert {a: r.reply_count for a, r in got.items()} == {a: sum(c for (_, b), c in links.items() if b == a) for a in want}
+
+
+def test_topics_of_made_up_comments(spark):
+    rng = np.random.default_rng(8)
+    themes = [["rocket", "moon", "launch", "orbit"], ["bread", "flour", "oven", "yeast"], ["goal", "keeper", "match", "league"]]
+    rows = [(str(i), " ".join(rng.choice(themes[i % 3], 12)), 1, 1, 1.6e9 + 7 * 86400 * (i % 2)) for i in range(300)]
+    rows += [rows[0], ("x", "the of an it", 1, 1, 1.6e9), ("y", "[deleted]", 1, 1, 1.6e9), ("z", None, 1, 1, 1.6e9), (None, "moon", 1, 1, 1.6e9)]
+    raw = spark.createDataFrame(rows, "id string, body string, score long, ups long, created_utc double")
+    got = comment_topics(raw, topics=3, typical_words=4, max_share=0.5).collect()
+    assert {frozenset(r.words) for r in got} == {frozenset(t) for t in themes}
+    assert len(got) == 6 and all(r.comment_count == 50 and r.share == pytest.approx(1 / 3, abs=0.05) for r in got)
+    assert comment_topics(raw.limit(0)).collect() == []
