@@ -29,11 +29,11 @@ def best_row_per_name(raw: DataFrame, cols: list[str]) -> DataFrame:
     """One row per non-null name: the one with the largest score, then largest ups.
 
     Remaining ties (different rows stored under one name) go to the largest id,
-    then body, so the choice is the same on every run.  Returned columns are
+    then body, then the other columns, so the choice is the same on every run.  Returned columns are
     prefixed 'p_' and keyed by p_name.
     """
-    pick = F.max_by(F.struct(*[F.col(c) for c in cols]),
-                    F.struct(F.col("score"), F.col("ups"), F.col("id"), F.col("body")))
+    order = ["score", "ups", "id", "body"]
+    pick = F.max(F.struct(*order, *[c for c in cols if c not in order]))  # one struct, so that each body is shuffled once
     g = raw.where(F.col("name").isNotNull()).groupBy("name").agg(pick.alias("p"))
     return g.select(F.col("name").alias("p_name"), *[F.col(f"p.{c}").alias(f"p_{c}") for c in cols])
 

@@ -91,6 +91,15 @@ def token_rows(rows: DataFrame, with_neighbours: bool = True, keep=None) -> Data
     explode (positions and neighbours are already fixed), so tokens that cannot
     matter never become rows.
     """
+    rows, structs = _token_structs(rows, with_neighbours, keep)
+    extra = [c for c in ["rule_ok"] if c in rows.columns]
+    ex = rows.select("row_key", "comment_id", "comment_author", "created", *extra,
+                     F.explode(structs).alias("t"))
+    return ex.select("row_key", "comment_id", "comment_author", "created", *extra, "t.*")
+
+
+def _token_structs(rows: DataFrame, with_neighbours: bool, keep) -> tuple[DataFrame, Column]:
+    """rows with the columns that tokens are read from, and the array of token structs over them."""
     rows = rows.withColumn("toks", tokens("context"))
     if with_neighbours:
         rows = rows.withColumn("low", F.transform("toks", F.lower))
@@ -102,13 +111,8 @@ def token_rows(rows: DataFrame, with_neighbours: bool = True, keep=None) -> Data
             fields += [F.get(low, i + 1).alias("n1"), F.get(low, i - 1).alias("m1"),
                        F.get(low, i - 2).alias("m2")]
         return F.struct(*fields)
-    extra = [c for c in ["rule_ok"] if c in rows.columns]
     structs = F.transform("toks", entry)
-    if keep is not None:
-        structs = F.filter(structs, keep)
-    ex = rows.select("row_key", "comment_id", "comment_author", "created", *extra,
-                     F.explode(structs).alias("t"))
-    return ex.select("row_key", "comment_id", "comment_author", "created", *extra, "t.*")
+    return rows, structs if keep is None else F.filter(structs, keep)
 
 
 def comment_tokens(raw: DataFrame) -> DataFrame:
@@ -148,16 +152,47 @@ def candidate_rows(raw: DataFrame, universe: DataFrame, rules=CONTEXT_RULES,
     t = token_rows(rows, keep=could_be_listed(universe))
     if token_filter is not None:
         t = token_filter(t)
+    # exact repeated rows give identical candidates: keep one per (comment, row, position)
+    return _listed(t, universe, rules).dropDuplicates(["comment_id", "row_key", "pos"])
+
+
+def _listed(t: DataFrame, universe: DataFrame, rules) -> DataFrame:
+    """Rows of t whose token names a listed symbol, after the context rules; the token becomes the ticker."""
     u = _universe_side(universe)
     ruled = _rule_symbols(rules)
     m = t.join(u, t["token"] == u["u_symbol"], "inner").drop("u_symbol")
     if ruled:
         m = m.where(~F.col("token").isin(*ruled) | F.array_contains("rule_ok", F.col("token")))
-    # exact repeated rows give identical candidates: keep one per (comment, row, position)
-    m = m.dropDuplicates(["comment_id", "row_key", "pos"])
     return m.withColumnRenamed("token", "ticker").drop("rule_ok")
 
 
+def with_possible_tickers(records: DataFrame, universe: DataFrame, rules=CONTEXT_RULES) -> DataFrame:
+    """Comment records with `possible`, the tokens of their context that may name a listed symbol, and `rule_ok`.
+
+    The context is that of ``comment_rows``: the parent's body, which the record holds, and its own.
+    """
+    context = F.concat_ws(" ", strip_ws("submission_body"), strip_ws("comment_body"))
+    rows = records.withColumn("context", context).withColumn("rule_ok", _rule_allowed(F.col("context"), rules))
+    rows, structs = _token_structs(rows, True, could_be_listed(universe))
+    return rows.withColumn("possible", structs).drop("context", "toks", "low")
+
+
+def candidates_of_records(records: DataFrame, universe: DataFrame, rules=CONTEXT_RULES) -> DataFrame:
+    """``candidate_rows`` of records from ``with_possible_tickers``."""
+    t = records.select("row_key", "comment_id", "comment_author", F.col("created_utc").alias("created"), "rule_ok", F.explode("possible").alias("t"))
+    t = t.select("row_key", "comment_id", "comment_author", "created", "rule_ok", "t.*")
+    return _listed(t, universe, rules).dropDuplicates(["comment_id", "row_key", "pos"])
+
+
+def mentions_of_records(records: DataFrame, universe: DataFrame, rules=CONTEXT_RULES) -> DataFrame:
+    """Mention records, one per record and distinct ticker, of records from ``with_possible_tickers``.
+
+    Tickers are made distinct within their record, so no text is shuffled.
+    """
+    t = records.withColumn("token", F.explode(F.array_distinct(F.col("possible.token")))).drop("possible")
+    return _listed(t, universe, rules)
+
+
 def action_of(n1="n1", m1="m1", m2="m2", keywords=ACTION_KEYWORDS) -> Column:
     """First keyword held (as a substring) by the token after, before or two before."""
     out = F.lit(None).cast("string")

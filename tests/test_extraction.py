@@ -85,3 +85,17 @@ def test_daily_mentions_build(case):
             for (d, t), ids in posts.items()}
     got = {tuple(r) for r in X.daily_mentions_build(raw, uni).collect()}
     assert got == want
+
+
+def test_mention_records_take_their_tickers_without_shuffling_text(spark):
+    # comments made up for the test
+    rows = [(1, "a", "buy puts on GME", "AMC and GME, GME calls"), (2, "b", None, "RH is cheap"), (3, "c", "$5", "RH"), (4, "d", None, "nothing")]
+    records = spark.createDataFrame([(k, i, "x", None, p, b) for k, i, p, b in rows],
+                                    "row_key long, comment_id string, comment_author string, created_utc timestamp_ntz, submission_body string, comment_body string")
+    universe = spark.createDataFrame([("GME",), ("AMC",), ("RH",)], "symbol string")
+    records = X.with_possible_tickers(records, universe)
+    got = X.mentions_of_records(records, universe)
+    assert sorted((r["comment_id"], r["ticker"]) for r in got.collect()) == [("a", "AMC"), ("a", "GME"), ("c", "RH")]
+    assert "hashpartitioning" not in got._jdf.queryExecution().executedPlan().toString()
+    found = X.candidates_of_records(records, universe).collect()
+    assert sorted((r["comment_id"], r["ticker"]) for r in found) == [("a", "AMC")] + [("a", "GME")] * 3 + [("c", "RH")]
