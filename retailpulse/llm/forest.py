@@ -1,10 +1,15 @@
 """Near copies among embeddings, by a forest of random projection trees.
 
-Each tree cuts the vectors again and again at a threshold along a random direction, the same
-one for all cells of a level.  Vectors close to a threshold go to both sides, so near ones
-are seldom parted, and hardly ever in all trees.  Vectors that share a leaf are compared;
+The root of a tree has many random directions and deals each vector to the one along which
+it reaches farthest.  Cells that are still large are cut again and again at a threshold along
+a random direction, the same one for all cells of a level.  Vectors about as far along several
+root directions go to all of these, and vectors close to a threshold to both sides, so near
+ones are seldom parted, and hardly ever in all trees.  Vectors that share a leaf are compared;
 the links found give the groups.
 
+One root replaces up to eleven levels of thresholds, each of which would part some near
+vectors and copy others, so copies of a vector hardly grow in number with the table.
+
 Cells are cut only where that saves comparisons, so a crowd of near copies stays whole.
 Crowds are met beforehand: vectors within half the permitted angle of one hub are all linked
 to each other and need no comparison.  What is left of a large leaf is compared in blocks.
@@ -21,9 +26,12 @@ from pyspark.sql import functions as F
 from retailpulse.llm.graph import connected_components
 from retailpulse.llm.neighbours import usable_vectors
 from retailpulse.llm.vectors import usual_length
-from retailpulse.session import cut_lineage
+from retailpulse.session import bounded_broadcast, cut_lineage
 
 LEVELS = 7  # of a tree that are grown at a time
+MOST_BRANCHES = 2048  # of a root
+ROOT_ROWS = 1024  # of all vectors, from which the number of branches is set
+MOST_CELLS = 4  # that a root deals a vector to, on average
 
 
 def _matrix(packed: pd.Series) -> np.ndarray:
@@ -55,6 +63,26 @@ def find_hubs(sample: np.ndarray, similarity: float, least: int = 8) -> np.ndarr
 
 # ---------------------------------------------------------------- trees
 
+def branches(tree: int, count: int, length: int) -> np.ndarray:
+    """The random unit directions of a tree's root, as columns."""
+    found = np.random.default_rng([tree]).standard_normal((length, count))
+    return (found / np.linalg.norm(found, axis=0)).astype(np.float32)
+
+
+def farthest(units: np.ndarray, along: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
+    """(row, branch) for each branch along which a vector reaches as far as along any, or less by two margins at most."""
+    reach = units.astype(np.float32) @ along
+    return np.divmod(np.flatnonzero(reach >= reach.max(1, keepdims=True) - np.float32(2 * margin)), along.shape[1])
+
+
+def count_branches(sample: np.ndarray, wanted: float, margin: float) -> int:
+    """How many branches a root gets: about ``wanted``, fewer if vectors lie so close together that most go to many."""
+    count = 2 ** int(np.log2(min(max(wanted, 1), MOST_BRANCHES)))
+    while count > 1 and len(farthest(sample, branches(0, count, sample.shape[1]), margin)[0]) > MOST_CELLS * len(sample):
+        count //= 2
+    return count
+
+
 def directions(tree: int, turn: int, length: int) -> np.ndarray:
     """The random unit directions of a tree's next levels, as columns."""
     found = np.random.default_rng([tree, turn]).standard_normal((length, LEVELS))
@@ -94,10 +122,12 @@ def descend(along: np.ndarray, cuts: np.ndarray, margin: float) -> tuple[np.ndar
     return row, node
 
 
-def leaves_of_forest(units: DataFrame, length: int, trees: int, margin: float, leaf_rows: int, sample_rows: int) -> DataFrame:
+def leaves_of_forest(units: DataFrame, length: int, trees: int, margin: float, leaf_rows: int, sample_rows: int,
+                     roots: int, centre: np.ndarray) -> DataFrame:
     """(vec_id, leaf): the leaves that each vector lies in, one or more in every tree.
 
-    A turn adds LEVELS levels to the cells with over ``leaf_rows`` rows, with thresholds from
+    Roots have ``roots`` branches and see vectors from ``centre``.  Only vectors in cells of
+    over twice ``leaf_rows`` rows go on from there.  A turn adds LEVELS levels to the cells with over ``leaf_rows`` rows, with thresholds from
     about ``sample_rows`` of each cell's rows.
     """
     def plant(sample: pd.DataFrame) -> pd.DataFrame:
@@ -112,13 +142,25 @@ def leaves_of_forest(units: DataFrame, length: int, trees: int, margin: float, l
                 row, node = descend(_matrix(part["unit"]) @ directions(tree, turn, length), np.stack(part["cuts"].to_numpy()), margin)
                 yield part[["tree", "cell", "vec_id", "unit"]].iloc[row].assign(node=node)
 
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forest = [branches(tree, roots, length) for tree in range(trees)]
+        for batch in batches:
+            for start in range(0, len(batch), 256):  # few enough for the processor's cache
+                part = batch.iloc[start:start + 256]
+                seen = _matrix(part["unit"]) - centre
+                for tree, along in enumerate(forest):
+                    row, branch = farthest(seen, along, margin)
+                    yield pd.DataFrame({"tree": tree, "cell": branch, "vec_id": part["vec_id"].to_numpy()[row]})
+
     where = ["tree", "cell"]
-    cells = units.select(F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"), F.lit(0).cast("long").alias("cell"), "vec_id", "unit")
-    done = []
+    dealt = cut_lineage(units.mapInPandas(deal, "tree int, cell long, vec_id long"))
+    large = bounded_broadcast(dealt.groupBy(*where).count().where(F.col("count") > 2 * leaf_rows).select(*where))
+    done = [dealt.join(large, where, "left_anti").select("vec_id", F.xxhash64(*where).alias("leaf"))]
+    cells = cut_lineage(dealt.join(large, where, "left_semi").join(units, "vec_id").select(*where, "vec_id", "unit"))
     for turn in itertools.count():
         large = cells.groupBy(*where).agg(F.count("*").alias("size")).where(F.col("size") > leaf_rows)
-        dealt = F.pmod(F.xxhash64("vec_id", F.lit(turn)), F.lit(1 << 20)) * F.col("size") < F.lit(sample_rows << 20)
-        sample = cells.join(large, where).where(dealt).withColumn("turn", F.lit(turn))
+        drawn = F.pmod(F.xxhash64("vec_id", F.lit(turn)), F.lit(1 << 20)) * F.col("size") < F.lit(sample_rows << 20)
+        sample = cells.join(bounded_broadcast(large), where).where(drawn).withColumn("turn", F.lit(turn))
         cuts = cut_lineage(sample.groupBy(*where).applyInPandas(plant, "tree int, cell long, turn int, cuts array<double>"))
         done.append(cells.join(cuts, where, "left_anti").select("vec_id", F.xxhash64(*where).alias("leaf")))
         if cuts.isEmpty():
@@ -150,12 +192,16 @@ def compare(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
     Links that count in an earlier leaf are left out, and those of one hub, which are counted as a whole.
     """
     units, block = _matrix(group["unit"]), group["block"].to_numpy()
-    linked = units @ units.T >= similarity
-    np.fill_diagonal(linked, False)
-    if (block != block[0]).any():
-        linked &= block[:, None] != block
-    some = np.flatnonzero(linked.any(1))
-    linked, group = linked[np.ix_(some, some)], group.iloc[some]
+    short = units.astype(np.float32)
+    linked = short @ short.T >= np.float32(similarity - 1e-5)  # all that may be linked
+    for exact in (False, True):
+        if exact:
+            linked = units @ units.T >= similarity
+        np.fill_diagonal(linked, False)
+        if len(block) and (block != block[0]).any():
+            linked &= block[:, None] != block
+        some = np.flatnonzero(linked.any(1))
+        linked, units, block, group = linked[np.ix_(some, some)], units[some], block[some], group.iloc[some]
     ids, hub, copies = (group[c].to_numpy() for c in ("vec_id", "hub", "copies"))
     least = ids.copy()
     while len(ids) and ((next_ := np.minimum(least, np.where(linked, least, np.iinfo(np.int64).max).min(1))) != least).any():
@@ -172,7 +218,7 @@ def _meetings(table: DataFrame, leaf_rows: int) -> DataFrame:
     """
     hubs = table.groupBy("leaf", "hub").agg(F.count("*").alias("size"))
     large = hubs.groupBy("leaf").agg(F.sum("size").alias("rows"), F.collect_list(F.struct("hub", F.ceil(F.col("size") / leaf_rows).cast("int").alias("blocks"))).alias("parts"))
-    table = table.join(large.where(F.col("rows") > 2 * leaf_rows).drop("rows"), "leaf", "left")
+    table = table.join(bounded_broadcast(large.where(F.col("rows") > 2 * leaf_rows).drop("rows"), 10_000), "leaf", "left")
     own = F.filter("parts", lambda x: x["hub"] == F.col("hub"))[0]["blocks"]
     table = table.withColumn("block", F.when(F.col("parts").isNull(), 0).otherwise(F.xxhash64("hub", F.pmod(F.xxhash64("vec_id"), own))))
     others = F.filter("parts", lambda x: (x["hub"] != F.col("hub")) | (x["hub"] < 0))
@@ -181,7 +227,7 @@ def _meetings(table: DataFrame, leaf_rows: int) -> DataFrame:
             .withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other")).drop("other"))
 
 
-def similar_groups(vectors: DataFrame, similarity: float = 0.95, trees: int = 6, overlap: float = 0.5,
+def similar_groups(vectors: DataFrame, similarity: float = 0.95, trees: int = 4, overlap: float = 0.5,
                    leaf_rows: int = 1024, sample_rows: int = 8192, hub_rows: int = 2048) -> DataFrame:
     """(vec_id, n_links, component_id, kept): the vectors with a cosine of at least ``similarity`` to others, grouped.
 
@@ -205,9 +251,9 @@ def similar_groups(vectors: DataFrame, similarity: float = 0.95, trees: int = 6,
     distinct = units.groupBy("unit").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
 
     angle = np.arccos(similarity)
-    sample = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(hub_rows).select("unit").toPandas()["unit"]
+    drawn = _matrix(distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max(hub_rows, ROOT_ROWS)).select("unit").toPandas()["unit"])
     inner = np.cos(angle / 2) + 1e-9
-    hubs = find_hubs(_matrix(sample), inner)
+    hubs = find_hubs(drawn[:hub_rows], inner)
 
     def nearest_hub(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -217,8 +263,10 @@ def similar_groups(vectors: DataFrame, similarity: float = 0.95, trees: int = 6,
 
     distinct = cut_lineage(distinct.mapInPandas(nearest_hub, "unit binary, vec_id long, copies long, hub int"))
     margin = overlap * 2 * np.sin(angle / 2) / np.sqrt(length)
-    leaves = leaves_of_forest(distinct.select("vec_id", "unit"), length, trees, margin, leaf_rows, sample_rows)
-    filed = distinct.join(leaves.groupBy("vec_id").agg(F.collect_list("leaf").alias("leaves")), "vec_id").withColumn("leaf", F.explode("leaves"))
+    centre = drawn.mean(0) if len(drawn) else np.zeros(length)
+    roots = count_branches(drawn - centre, MOST_CELLS * distinct.count() / leaf_rows, margin)
+    leaves = leaves_of_forest(distinct.select("vec_id", "unit"), length, trees, margin, leaf_rows, sample_rows, roots, centre)
+    filed = cut_lineage(distinct.join(leaves.groupBy("vec_id").agg(F.collect_list("leaf").alias("leaves")), "vec_id")).withColumn("leaf", F.explode("leaves"))
     found = cut_lineage(_meetings(filed, leaf_rows).groupBy("leaf", "first", "second")
                         .applyInPandas(lambda group: compare(group, similarity), "vec_id long, least long, links long"))
 

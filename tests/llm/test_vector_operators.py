@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from retailpulse.llm.forest import best_cut, similar_groups
+from retailpulse.llm.forest import MOST_CELLS, best_cut, branches, count_branches, farthest, similar_groups
 from retailpulse.llm.negatives import BoundedScores, hard_negatives, spanning_tree
 from retailpulse.llm.whitening import eigenvalue_counter, fit_whitening, leading_eigenpairs, on_grid, whiten_vectors
 
@@ -104,6 +104,22 @@ def test_cells_are_cut_only_where_it_saves_work():
     assert best_cut(np.concatenate([spread, crowd]), 0.05) < 0.25  # beside the crowd, not through it
 
 
+def test_roots_keep_near_vectors_together_with_few_copies():
+    rng = np.random.default_rng(5)
+    rows = rng.standard_normal((1000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    aside = rng.standard_normal(rows.shape)
+    aside -= (aside * rows).sum(1, keepdims=True) * rows
+    near = 0.95 * rows + np.sqrt(1 - 0.95**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    margin = np.sin(np.arccos(0.95) / 2) / 8
+    count = count_branches(rows, 1500, margin)
+    assert count == 1024
+    cells = [set(zip(*(x.tolist() for x in farthest(side, branches(0, count, 64), margin)))) for side in (rows, near)]
+    assert len(cells[0]) <= MOST_CELLS * len(rows)
+    assert len({row for row, _ in cells[0] & cells[1]}) > 0.94 * len(rows)
+    assert count_branches(rows[:1] + 1e-6 * rows, 1500, 1.0) == 4  # all along: no more branches than copies allowed
+
+
 # ---------------------------------------------------------------- hard negatives
 
 def plain_negatives(rows, anchors, positives, negatives):
