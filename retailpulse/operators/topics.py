@@ -39,12 +39,16 @@ def comment_topics(raw: DataFrame, topics: int = 12, typical_words: int = 10, mi
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     counts = cut_lineage(counter.transform(kept).select("week_start", "features"))
-    model = LDA(k=topics, maxIter=rounds, seed=seed, subsamplingRate=0.2).fit(counts)
+    held = counts.select("features").persist()  # every round reads them
+    model = LDA(k=topics, maxIter=rounds, seed=seed, subsamplingRate=0.2).fit(held)
+    held.unpersist()
     named = model.describeTopics(typical_words).collect()  # one row a topic
     names = F.array(*[F.array(*[F.lit(vocabulary[i]) for i in row["termIndices"]]) for row in sorted(named, key=lambda r: r["topic"])])
 
     parts = vector_to_array("topicDistribution")
     mixed = model.transform(counts).select("week_start", parts.alias("parts")).select("week_start", F.array_max("parts").alias("most"), F.posexplode("parts").alias("topic", "part"))
-    mixed = mixed.where("most > 0")  # a comment without known words has no part in any topic
-    return (mixed.groupBy("week_start", "topic").agg(F.count_if(F.col("part") == F.col("most")).alias("comment_count"), F.avg("part").alias("share"))
+    # A comment without known words has no part in any topic.  Left out only here, as a filter would work out the mixtures once more.
+    known = F.col("most") > 0
+    return (mixed.groupBy("week_start", "topic").agg(F.count_if(known & (F.col("part") == F.col("most"))).alias("comment_count"), F.avg(F.when(known, F.col("part"))).alias("share"))
+            .where(F.col("share").isNotNull())
             .select("week_start", "topic", F.get(names, F.col("topic")).alias("words"), "comment_count", "share"))

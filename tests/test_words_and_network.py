@@ -93,3 +93,10 @@ def test_topics_of_made_up_comments(spark):
     assert {frozenset(r.words) for r in got} == {frozenset(t) for t in themes}
     assert len(got) == 6 and all(r.comment_count == 50 and r.share == pytest.approx(1 / 3, abs=0.05) for r in got)
     assert comment_topics(raw.limit(0)).collect() == []
+
+
+def test_leaving_out_comments_without_known_words_needs_no_further_mixtures(spark):
+    rows = [(str(i), "rocket launch orbit" if i % 2 else "bread flour oven", 1, 1, 1.6e9) for i in range(20)]  # made up for the test
+    raw = spark.createDataFrame(rows, "id string, body string, score long, ups long, created_utc double")
+    plan = comment_topics(raw, topics=2, max_share=0.6, rounds=1)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("UDF(") <= 4
